@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import catalog, customers, funnel, logistics, payments, reviews
-from mercato.sources.tables import TableSet
+from mercato.operators import constraints, keys, profiles, rules
+from mercato.plans import approx, catalog, customers, funnel, logistics, marts, payments, reviews, scorecards, star
+from mercato.session import new_output_dir
+from mercato.sources.schemas import SPECS
+from mercato.sources.tables import FUNNEL_TABLES, MARKETPLACE_TABLES, TableSet
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -239,3 +242,177 @@ def staged_orphan_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.lookup_seller(_t(spark, tables_dir).sellers)
+
+
+# Profiles
+
+
+def _tables(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
+    t = _t(spark, tables_dir)
+    return {n: getattr(t, n) for n in names}
+
+
+def profile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_row_counts(_tables(spark, tables_dir, MARKETPLACE_TABLES + FUNNEL_TABLES))
+
+
+def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_nulls(
+        _tables(spark, tables_dir, MARKETPLACE_TABLES + FUNNEL_TABLES), profiles.FUNNEL_NULL_COLUMNS
+    )
+
+
+def profile_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.profile_duplicate_keys(_tables(spark, tables_dir, tuple(profiles.DUPLICATE_KEYS)))
+
+
+def profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profiles.profile_cardinality(t.buyers, t.sellers)
+
+
+def profile_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profiles.profile_ranges(t.leads_raw, t.deals_raw)
+
+
+def profile_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profiles.profile_frequencies(t.leads_raw, t.deals_raw)
+
+
+def items_sold_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.items_sold_per_product(_t(spark, tables_dir).order_items)
+
+
+def distinct_payment_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.distinct_payment_types(_t(spark, tables_dir).payments)
+
+
+def multi_payment_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.multi_payment_orders(_t(spark, tables_dir).payments)
+
+
+def geo_repeated_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.geo_repeated_locations(_t(spark, tables_dir).geolocation)
+
+
+def declared_revenue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.declared_revenue_coverage(_t(spark, tables_dir).deals_raw)
+
+
+# Rules and constraints
+
+PRIMARY_KEYS = constraints.PRIMARY_KEYS
+RELATIONS = constraints.RELATIONS
+CONTRACT_TABLES = constraints.CONTRACT_TABLES
+
+
+def validate_marketplace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.validate_marketplace(_tables(spark, tables_dir, MARKETPLACE_TABLES))
+
+
+def validate_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.validate_funnel(t.leads_raw, t.deals_raw, t.sellers)
+
+
+def flag_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = tuple(n for n in MARKETPLACE_TABLES if n != "category_translation")
+    return rules.flag_bad_rows(_tables(spark, tables_dir, names))
+
+
+def enforce_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.enforce_primary_key(_tables(spark, tables_dir, tuple(PRIMARY_KEYS)), PRIMARY_KEYS)
+
+
+def enforce_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = tuple({n for r in RELATIONS for n in (r.child, r.parent)})
+    return constraints.enforce_foreign_key(_tables(spark, tables_dir, names), RELATIONS)
+
+
+def enforce_column_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    specs = {n: SPECS[n] for n in CONTRACT_TABLES}
+    return constraints.enforce_column_contract(_tables(spark, tables_dir, CONTRACT_TABLES), specs)
+
+
+def assign_review_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys.assign_review_key(_t(spark, tables_dir).reviews)
+
+
+# Star and funnel models
+
+
+def fact_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.fact_order_items(t.order_items, t.purchase_orders, t.payments, t.reviews)
+
+
+def fact_order_items_expanded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.fact_order_items_expanded(t.order_items, t.purchase_orders, t.payments, t.reviews)
+
+
+def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return star.dim_products(t.products, t.category_translation)
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star under a fresh folder of the shared folder; report row counts."""
+    return star.build_star_schema(_tables(spark, tables_dir, MARKETPLACE_TABLES), new_output_dir(spark, "star"))
+
+
+def build_funnel_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the funnel table under a fresh folder of the shared folder; return the stored rows."""
+    t = _t(spark, tables_dir)
+    path = new_output_dir(spark, "funnel") + "/funnel_model"
+    funnel.funnel_model(t.leads_raw, t.deals_raw).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# Reporting tables and scorecards
+
+
+def mart_marketplace_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return marts.mart_marketplace_kpis(t.order_items, t.purchase_orders, t.buyers, t.products)
+
+
+def mart_funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return marts.mart_funnel_dropoff(t.leads_raw, t.deals_raw, t.sellers, t.order_items)
+
+
+def acquired_seller_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return marts.acquired_seller_outcomes(t.leads_raw, t.deals_raw, t.order_items, t.purchase_orders, t.reviews)
+
+
+def review_score_vs_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return marts.review_score_vs_repeat(t.buyers, t.purchase_orders, t.reviews)
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return scorecards.seller_scorecard(t.order_items, t.purchase_orders, t.reviews, t.sellers)
+
+
+def category_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return scorecards.category_scorecard(t.order_items, t.products, t.category_translation, t.purchase_orders, t.reviews)
+
+
+def state_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return scorecards.state_scorecard(t.buyers, t.purchase_orders, t.order_items)
+
+
+def approx_people_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_people_by_state(_t(spark, tables_dir).buyers)
+
+
+def approx_delivery_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return approx.approx_delivery_quantiles(t.buyers, t.purchase_orders)

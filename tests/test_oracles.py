@@ -8,7 +8,8 @@ import os
 import pytest
 
 from mercato import jobs
-from mercato.plans import catalog, customers, funnel, logistics, payments, reviews
+from mercato.operators import constraints, profiles, rules
+from mercato.plans import catalog, customers, funnel, logistics, marts, payments, reviews, scorecards, star
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -57,6 +58,29 @@ CASES = [
     (jobs.deals_with_seller_flag, funnel.DEALS_WITH_SELLER_FLAG_SQL, False),
     (jobs.staged_orphan_sellers, funnel.STAGED_ORPHAN_SELLERS_SQL, False),
     (jobs.lookup_seller, funnel.LOOKUP_SELLER_SQL, False),
+    (jobs.profile_row_counts, profiles.PROFILE_ROW_COUNTS_SQL, False),
+    (jobs.profile_nulls, profiles.PROFILE_NULLS_SQL, False),
+    (jobs.profile_duplicate_keys, profiles.PROFILE_DUPLICATE_KEYS_SQL, False),
+    (jobs.profile_cardinality, profiles.PROFILE_CARDINALITY_SQL, False),
+    (jobs.profile_ranges, profiles.PROFILE_RANGES_SQL, False),
+    (jobs.profile_frequencies, profiles.PROFILE_FREQUENCIES_SQL, True),
+    (jobs.items_sold_per_product, profiles.ITEMS_SOLD_PER_PRODUCT_SQL, True),
+    (jobs.distinct_payment_types, profiles.DISTINCT_PAYMENT_TYPES_SQL, False),
+    (jobs.multi_payment_orders, profiles.MULTI_PAYMENT_ORDERS_SQL, True),
+    (jobs.geo_repeated_locations, profiles.GEO_REPEATED_LOCATIONS_SQL, False),
+    (jobs.declared_revenue_coverage, profiles.DECLARED_REVENUE_COVERAGE_SQL, False),
+    (jobs.validate_funnel, rules.VALIDATE_FUNNEL_SQL, False),
+    (jobs.enforce_primary_key, constraints.ENFORCE_PRIMARY_KEY_SQL, False),
+    (jobs.enforce_foreign_key, constraints.ENFORCE_FOREIGN_KEY_SQL, False),
+    (jobs.enforce_column_contract, constraints.ENFORCE_COLUMN_CONTRACT_SQL, False),
+    (jobs.fact_order_items, star.FACT_ORDER_ITEMS_SQL, False),
+    (jobs.fact_order_items_expanded, star.FACT_ORDER_ITEMS_EXPANDED_SQL, False),
+    (jobs.dim_products, star.DIM_PRODUCTS_SQL, False),
+    (jobs.mart_marketplace_kpis, marts.MART_MARKETPLACE_KPIS_SQL, False),
+    (jobs.review_score_vs_repeat, marts.REVIEW_SCORE_VS_REPEAT_SQL, True),
+    (jobs.seller_scorecard, scorecards.SELLER_SCORECARD_SQL, False),
+    (jobs.category_scorecard, scorecards.CATEGORY_SCORECARD_SQL, False),
+    (jobs.state_scorecard, scorecards.STATE_SCORECARD_SQL, False),
 ]
 
 
