@@ -416,3 +416,14 @@ def approx_people_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_delivery_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return approx.approx_delivery_quantiles(t.buyers, t.purchase_orders)
+
+
+# Loading
+
+
+def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage, type and store the lead and deal exports under a fresh folder of the shared folder."""
+    from mercato.sources.ingest import ingest_funnel as load_funnel
+
+    t = _t(spark, tables_dir)
+    return load_funnel(t.leads_raw, t.deals_raw, t.sellers, new_output_dir(spark, "funnel-ingest"))

@@ -174,7 +174,8 @@ def check_batch(
         if parents is None or ref.parent not in parents:
             continue
         n_orphans += orphans(batch, ref.column, parents[ref.parent], ref.parent_column).count()
-    contract = column_contract(batch, spec)
+    # NULL keys are already counted above; count the remaining column rules.
+    contract = column_contract(batch, spec).where(~((F.col("rule") == "not_null") & F.col("column_name").isin(*key)))
     breaches = int(contract.agg(F.coalesce(F.sum("breaches"), F.lit(0))).first()[0])
     return BatchCheck(null_keys, repeated, existing, n_orphans, breaches)
 

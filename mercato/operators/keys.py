@@ -55,3 +55,12 @@ REVIEW_KEY_ORDER = (
 def assign_review_key(reviews: DataFrame) -> DataFrame:
     """Reviews with ``review_key`` first, then the seven review columns."""
     return assign_surrogate_key(reviews.select(*REVIEW_KEY_ORDER), REVIEW_KEY_ORDER, "review_key")
+
+
+ASSIGN_REVIEW_KEY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY review_id NULLS LAST, order_id NULLS LAST, review_score NULLS LAST,
+    review_comment_title NULLS LAST, review_comment_message NULLS LAST, review_creation_date NULLS LAST,
+    review_answer_timestamp NULLS LAST) AS BIGINT) AS review_key,
+  review_id, order_id, review_score, review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp
+FROM reviews
+"""
