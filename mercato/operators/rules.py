@@ -205,13 +205,16 @@ def violations(df: DataFrame, rule_name: str) -> DataFrame:
     return df.where(RULES_BY_NAME[rule_name].predicate())
 
 
-def count_row_rules(df: DataFrame, table: str) -> DataFrame:
+def count_row_rules(df: DataFrame, table: str, with_nulls: bool = False) -> DataFrame:
     """``table_name``, ``check_name``, ``flagged`` for every row rule of a table
-    and its row count, from one aggregate over one scan."""
+    and its row count (and, with ``with_nulls``, a ``nulls:<column>`` count
+    per column), all from one aggregate over one scan."""
     rules = rules_for(table)
-    wide = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(r.predicate()).alias(r.name) for r in rules])
-    names = ["rows"] + [r.name for r in rules]
-    return wide.unpivot([], names, "check_name", "flagged").select(
+    measures = [F.count(F.lit(1)).alias("rows"), *[F.count_if(r.predicate()).alias(r.name) for r in rules]]
+    if with_nulls:
+        measures += [F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in df.columns]
+    wide = df.agg(*measures)
+    return wide.unpivot([], wide.columns, "check_name", "flagged").select(
         F.lit(table).alias("table_name"), "check_name", F.col("flagged").cast("bigint")
     )
 
@@ -368,15 +371,11 @@ def validate_marketplace(tables: Mapping[str, DataFrame]) -> DataFrame:
     Output: ``table_name``, ``check_name``, ``flagged``. Rows are only counted,
     never removed.
     """
-    from mercato.operators.profiles import DUPLICATE_KEYS, null_counts, repeated_keys
+    from mercato.operators.profiles import DUPLICATE_KEYS, repeated_keys
 
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(count_row_rules(df, name))
-        nulls = null_counts(df, name).select(
-            "table_name", F.concat(F.lit("nulls:"), F.col("column_name")).alias("check_name"), F.col("nulls").alias("flagged")
-        )
-        parts.append(nulls)
+        parts.append(count_row_rules(df, name, with_nulls=True))
         if name in DUPLICATE_KEYS:
             rk = repeated_keys(df, name, DUPLICATE_KEYS[name])
             parts.append(
