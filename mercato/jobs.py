@@ -427,3 +427,192 @@ def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     return load_funnel(t.leads_raw, t.deals_raw, t.sellers, new_output_dir(spark, "funnel-ingest"))
+
+
+# Quality rules, one query each: the rows a rule flags.
+
+
+def _row_rule(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    rule = rules.RULES_BY_NAME[name]
+    return rules.violations(getattr(_t(spark, tables_dir), rule.table), name)
+
+
+def customer_state_too_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "customer_state_too_long")
+
+
+def customer_city_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "customer_city_malformed")
+
+
+def approved_before_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "approved_before_purchase")
+
+
+def carrier_before_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "carrier_before_approval")
+
+
+def delivered_after_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "delivered_after_estimate")
+
+
+def delivered_before_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "delivered_before_carrier")
+
+
+def delivered_without_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "delivered_without_date")
+
+
+def canceled_with_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "canceled_with_delivery")
+
+
+def item_amount_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "item_amount_nonpositive")
+
+
+def freight_exceeds_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "freight_exceeds_price")
+
+
+def product_weight_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_weight_nonpositive")
+
+
+def product_dimension_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_dimension_nonpositive")
+
+
+def product_overweight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_overweight")
+
+
+def product_oversized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_oversized")
+
+
+def product_category_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_category_missing")
+
+
+def product_name_short(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_name_short")
+
+
+def product_without_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "product_without_photos")
+
+
+def seller_state_too_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "seller_state_too_long")
+
+
+def seller_city_leading_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "seller_city_leading_digit")
+
+
+def payment_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "payment_nonpositive")
+
+
+def payment_outlier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "payment_outlier")
+
+
+def installments_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "installments_negative")
+
+
+def installments_zero_noncredit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "installments_zero_noncredit")
+
+
+def payment_type_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "payment_type_unknown")
+
+
+def geo_city_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "geo_city_numeric")
+
+
+def geo_out_of_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "geo_out_of_bounds")
+
+
+def geo_state_bad_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "geo_state_bad_length")
+
+
+def review_score_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "review_score_out_of_range")
+
+
+def answer_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "answer_before_review")
+
+
+def review_message_short(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "review_message_short")
+
+
+def review_message_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "review_message_long")
+
+
+def category_name_has_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "category_name_has_digit")
+
+
+def category_english_has_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "category_english_has_digit")
+
+
+def category_name_padded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_rule(spark, tables_dir, "category_name_padded")
+
+
+def shipping_limit_before_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.shipping_limit_before_purchase(t.order_items, t.purchase_orders)
+
+
+def review_before_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.review_before_purchase(t.reviews, t.purchase_orders)
+
+
+def review_before_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.review_before_delivery(t.reviews, t.purchase_orders)
+
+
+def review_without_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.review_without_order(t.reviews, t.purchase_orders)
+
+
+def translation_unused(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.translation_unused(t.category_translation, t.products)
+
+
+def category_untranslated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.category_untranslated(t.products, t.category_translation)
+
+
+def deals_missing_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.missing_seller_links(funnel.normalize_deals_table(t.deals_raw), t.sellers)
+
+
+def deal_won_before_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.deal_won_before_contact(funnel.normalize_deals_table(t.deals_raw), funnel.normalize_leads_table(t.leads_raw))
+
+
+def leads_without_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return rules.mqls_without_deals(funnel.normalize_leads_table(t.leads_raw), funnel.normalize_deals_table(t.deals_raw))

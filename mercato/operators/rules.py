@@ -243,16 +243,22 @@ def shipping_limit_before_purchase(order_items: DataFrame, purchase_orders: Data
 
 def review_before_purchase(reviews: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Reviews created before their order's purchase, with the purchase time."""
-    return reviews.join(_orders_times(purchase_orders).drop("order_delivered_customer_date"), "order_id").where(
-        F.col("review_creation_date") < F.col("order_purchase_timestamp")
+    return (
+        reviews.join(_orders_times(purchase_orders).drop("order_delivered_customer_date"), "order_id")
+        .where(F.col("review_creation_date") < F.col("order_purchase_timestamp"))
+        .select(*reviews.columns, "order_purchase_timestamp")
     )
 
 
 def review_before_delivery(reviews: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Reviews created before their delivered order reached the customer."""
-    return reviews.join(_orders_times(purchase_orders).drop("order_purchase_timestamp"), "order_id").where(
-        F.col("order_delivered_customer_date").isNotNull()
-        & (F.col("review_creation_date") < F.col("order_delivered_customer_date"))
+    return (
+        reviews.join(_orders_times(purchase_orders).drop("order_purchase_timestamp"), "order_id")
+        .where(
+            F.col("order_delivered_customer_date").isNotNull()
+            & (F.col("review_creation_date") < F.col("order_delivered_customer_date"))
+        )
+        .select(*reviews.columns, "order_delivered_customer_date")
     )
 
 
@@ -433,3 +439,77 @@ def flag_bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def missing_seller_links(deals: DataFrame, sellers: DataFrame) -> DataFrame:
+    """One row: ``missing_seller_links``, the deals whose seller is NULL or unknown."""
+    return deals_missing_seller(deals, sellers).agg(F.count(F.lit(1)).alias("missing_seller_links"))
+
+
+def mqls_without_deals(leads: DataFrame, deals: DataFrame) -> DataFrame:
+    """One row: ``mqls_without_deals``, the lead rows that never closed."""
+    return leads_without_deal(leads, deals).agg(F.count(F.lit(1)).alias("mqls_without_deals"))
+
+
+# DuckDB SQL of each rule: the rows it flags.
+CUSTOMER_STATE_TOO_LONG_SQL = "SELECT * FROM buyers WHERE length(customer_state) > 2"
+CUSTOMER_CITY_MALFORMED_SQL = r"""SELECT * FROM buyers WHERE customer_city IS NULL OR customer_city = ''
+  OR regexp_matches(customer_city, '^[0-9]') OR regexp_matches(customer_city, '[0-9]\z')
+  OR regexp_matches(customer_city, '\pL[0-9]') OR regexp_matches(customer_city, '[0-9]\pL')
+  OR regexp_matches(customer_city, '[^\pLÀ-ÿ 0-9\-'']') OR regexp_matches(customer_city, '^\s') OR regexp_matches(customer_city, '\s\z')"""
+APPROVED_BEFORE_PURCHASE_SQL = "SELECT * FROM purchase_orders WHERE order_approved_at < order_purchase_timestamp"
+CARRIER_BEFORE_APPROVAL_SQL = "SELECT * FROM purchase_orders WHERE order_delivered_carrier_date < order_approved_at"
+DELIVERED_AFTER_ESTIMATE_SQL = "SELECT * FROM purchase_orders WHERE order_delivered_customer_date > order_estimated_delivery_date"
+DELIVERED_BEFORE_CARRIER_SQL = "SELECT * FROM purchase_orders WHERE order_delivered_customer_date < order_delivered_carrier_date"
+DELIVERED_WITHOUT_DATE_SQL = "SELECT * FROM purchase_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL"
+CANCELED_WITH_DELIVERY_SQL = "SELECT * FROM purchase_orders WHERE order_status = 'canceled' AND order_delivered_customer_date IS NOT NULL"
+ITEM_AMOUNT_NONPOSITIVE_SQL = "SELECT * FROM order_items WHERE price <= 0 OR freight_value <= 0"
+FREIGHT_EXCEEDS_PRICE_SQL = "SELECT * FROM order_items WHERE freight_value > price"
+PRODUCT_WEIGHT_NONPOSITIVE_SQL = "SELECT * FROM products WHERE product_weight_g <= 0"
+PRODUCT_DIMENSION_NONPOSITIVE_SQL = "SELECT * FROM products WHERE product_height_cm <= 0 OR product_width_cm <= 0 OR product_length_cm <= 0"
+PRODUCT_OVERWEIGHT_SQL = "SELECT * FROM products WHERE product_weight_g > 30000"
+PRODUCT_OVERSIZED_SQL = "SELECT * FROM products WHERE product_height_cm > 200 OR product_width_cm > 200 OR product_length_cm > 200"
+PRODUCT_CATEGORY_MISSING_SQL = "SELECT * FROM products WHERE product_category_name IS NULL"
+PRODUCT_NAME_SHORT_SQL = "SELECT * FROM products WHERE product_name_length < 10"
+PRODUCT_WITHOUT_PHOTOS_SQL = "SELECT * FROM products WHERE product_photos_qty = 0"
+SELLER_STATE_TOO_LONG_SQL = "SELECT * FROM sellers WHERE length(seller_state) > 2"
+SELLER_CITY_LEADING_DIGIT_SQL = "SELECT * FROM sellers WHERE regexp_matches(seller_city, '^[0-9]')"
+PAYMENT_NONPOSITIVE_SQL = "SELECT * FROM payments WHERE payment_value <= 0"
+PAYMENT_OUTLIER_SQL = "SELECT * FROM payments WHERE payment_value > 5000"
+INSTALLMENTS_NEGATIVE_SQL = "SELECT * FROM payments WHERE payment_installments < 0"
+INSTALLMENTS_ZERO_NONCREDIT_SQL = "SELECT * FROM payments WHERE payment_installments = 0 AND payment_type IN ('boleto', 'voucher', 'debit_card')"
+PAYMENT_TYPE_UNKNOWN_SQL = "SELECT * FROM payments WHERE payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')"
+GEO_CITY_NUMERIC_SQL = r"SELECT * FROM geolocation WHERE regexp_matches(geolocation_city, '^[0-9]+\z')"
+GEO_OUT_OF_BOUNDS_SQL = "SELECT * FROM geolocation WHERE geolocation_lat NOT BETWEEN -34 AND 5 OR geolocation_lng NOT BETWEEN -74 AND -34"
+GEO_STATE_BAD_LENGTH_SQL = "SELECT * FROM geolocation WHERE length(geolocation_state) <> 2"
+REVIEW_SCORE_OUT_OF_RANGE_SQL = "SELECT * FROM reviews WHERE review_score NOT BETWEEN 1 AND 5"
+ANSWER_BEFORE_REVIEW_SQL = "SELECT * FROM reviews WHERE review_answer_timestamp < review_creation_date"
+REVIEW_MESSAGE_SHORT_SQL = "SELECT * FROM reviews WHERE length(review_comment_message) < 5"
+REVIEW_MESSAGE_LONG_SQL = "SELECT * FROM reviews WHERE length(review_comment_message) > 500"
+CATEGORY_NAME_HAS_DIGIT_SQL = "SELECT * FROM category_translation WHERE regexp_matches(product_category_name, '[0-9]')"
+CATEGORY_ENGLISH_HAS_DIGIT_SQL = "SELECT * FROM category_translation WHERE regexp_matches(product_category_name_english, '[0-9]')"
+CATEGORY_NAME_PADDED_SQL = """SELECT * FROM category_translation WHERE starts_with(product_category_name, ' ') OR ends_with(product_category_name, ' ')
+  OR starts_with(product_category_name_english, ' ') OR ends_with(product_category_name_english, ' ')"""
+SHIPPING_LIMIT_BEFORE_PURCHASE_SQL = """SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price, i.freight_value, o.order_purchase_timestamp
+FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id WHERE i.shipping_limit_date < o.order_purchase_timestamp"""
+REVIEW_BEFORE_PURCHASE_SQL = """SELECT r.*, o.order_purchase_timestamp FROM reviews r JOIN purchase_orders o ON r.order_id = o.order_id
+WHERE r.review_creation_date < o.order_purchase_timestamp"""
+REVIEW_BEFORE_DELIVERY_SQL = """SELECT r.*, o.order_delivered_customer_date FROM reviews r JOIN purchase_orders o ON r.order_id = o.order_id
+WHERE o.order_delivered_customer_date IS NOT NULL AND r.review_creation_date < o.order_delivered_customer_date"""
+REVIEW_WITHOUT_ORDER_SQL = "SELECT * FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.order_id = r.order_id)"
+TRANSLATION_UNUSED_SQL = """SELECT DISTINCT product_category_name FROM category_translation t
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_category_name = t.product_category_name)"""
+CATEGORY_UNTRANSLATED_SQL = """SELECT DISTINCT product_category_name FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM category_translation t WHERE t.product_category_name = p.product_category_name)"""
+DEALS_MISSING_SELLER_SQL = """SELECT CAST(count(*) AS BIGINT) AS missing_seller_links FROM deals_raw d
+WHERE NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = d.seller_id)"""
+LEADS_WITHOUT_DEAL_SQL = """SELECT CAST(count(*) AS BIGINT) AS mqls_without_deals FROM leads_raw l
+WHERE NOT EXISTS (SELECT 1 FROM deals_raw d WHERE d.mql_id = l.mql_id)"""
+DEAL_WON_BEFORE_CONTACT_SQL = """WITH l AS (SELECT mql_id, CAST(first_contact_date AS DATE) AS first_contact_date, landing_page_id, origin FROM leads_raw),
+d AS (SELECT mql_id, seller_id, sdr_id, sr_id, CAST(CAST(won_date AS TIMESTAMP) AS DATE) AS won_date, business_segment, business_type, lead_type,
+  lead_behaviour_profile,
+  CASE WHEN lower(has_company) IN ('true','yes','1') THEN true WHEN lower(has_company) IN ('false','no','0') THEN false END AS has_company,
+  CASE WHEN lower(has_gtin) IN ('true','yes','1') THEN true WHEN lower(has_gtin) IN ('false','no','0') THEN false END AS has_gtin,
+  average_stock, CAST(nullif(declared_product_catalog_size, '') AS DECIMAL(20,4)) AS declared_product_catalog_size,
+  CAST(nullif(declared_monthly_revenue, '') AS DECIMAL(20,4)) AS declared_monthly_revenue FROM deals_raw)
+SELECT d.*, l.first_contact_date, l.landing_page_id, l.origin FROM d JOIN l ON d.mql_id = l.mql_id WHERE d.won_date < l.first_contact_date"""

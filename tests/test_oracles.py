@@ -83,6 +83,19 @@ CASES = [
     (jobs.state_scorecard, scorecards.STATE_SCORECARD_SQL, False),
 ]
 
+RULE_QUERIES = [r.name for r in rules.ROW_RULES] + [
+    "shipping_limit_before_purchase",
+    "review_before_purchase",
+    "review_before_delivery",
+    "review_without_order",
+    "translation_unused",
+    "category_untranslated",
+    "deals_missing_seller",
+    "deal_won_before_contact",
+    "leads_without_deal",
+]
+CASES += [(getattr(jobs, n), getattr(rules, n.upper() + "_SQL"), False) for n in RULE_QUERIES]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
