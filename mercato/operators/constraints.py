@@ -64,12 +64,21 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row, ``orphans``: child rows whose non-NULL ``column`` matches no
+    parent key. Child rows are counted per distinct value first, so a value
+    held by a large share of the rows never makes one large join partition."""
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return per_value.join(keys, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"))
+
+
 def enforce_foreign_key(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
     """``relation`` and ``orphans`` (a count, 0 when none) for every relation."""
     parts = [
-        orphans(tables[r.child], r.column, tables[r.parent], r.parent_column)
-        .agg(F.count(F.lit(1)).alias("orphans"))
-        .select(F.lit(r.name).alias("relation"), "orphans")
+        orphan_count(tables[r.child], r.column, tables[r.parent], r.parent_column).select(
+            F.lit(r.name).alias("relation"), "orphans"
+        )
         for r in relations
     ]
     out = parts[0]
@@ -173,7 +182,7 @@ def check_batch(
             continue
         if parents is None or ref.parent not in parents:
             continue
-        n_orphans += orphans(batch, ref.column, parents[ref.parent], ref.parent_column).count()
+        n_orphans += int(orphan_count(batch, ref.column, parents[ref.parent], ref.parent_column).first()[0])
     # NULL keys are already counted above; count the remaining column rules.
     contract = column_contract(batch, spec).where(~((F.col("rule") == "not_null") & F.col("column_name").isin(*key)))
     breaches = int(contract.agg(F.coalesce(F.sum("breaches"), F.lit(0))).first()[0])

@@ -26,3 +26,17 @@ def rank_by(df: DataFrame, measure: str, key: str, descending: bool) -> DataFram
     """Sort by a measure, ties by the key, NULL keys last."""
     order = F.col(measure).desc() if descending else F.col(measure).asc()
     return df.orderBy(order, F.col(key).asc_nulls_last())
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, buckets: int = 32, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` when one key value may hold a large
+    share of ``big``'s rows.
+
+    ``big`` rows get a salt from a hash of ``spread_by`` and ``small`` rows are
+    repeated once per salt value, so a hot key is spread over ``buckets``
+    join partitions instead of one. ``small`` grows ``buckets`` times, so it
+    should be small relative to ``big``.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or, percent
+from mercato.plans.common import salted_join
 from mercato.plans.funnel import UNKNOWN_ORIGIN, funnel_model
 from mercato.plans.reviews import reviews_per_order
 from mercato.plans.star import latest_review_score
@@ -179,50 +180,41 @@ def acquired_seller_outcomes(
         .distinct()
     )
     origins = acquired.select("origin").distinct()
-    delivered = purchase_orders.select(
-        "order_id",
-        F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
-        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
-    )
-    per_order_seller = order_items.groupBy("order_id", "seller_id").agg(
-        F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue")
+    outcomes = (
+        order_items.groupBy("order_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue"))
+        .join(
+            purchase_orders.select(
+                "order_id",
+                F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
+                (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+            ),
+            "order_id",
+        )
+        .join(reviews_per_order(reviews), "order_id", "left")
     )
-    scored = per_order_seller.join(delivered, "order_id").join(reviews_per_order(reviews), "order_id", "left")
-    per_origin_order = (
-        scored.join(acquired, "seller_id")
-        .groupBy("origin", "order_id")
+    rows = F.col("item_rows")
+    # A seller may hold a large share of all item rows: spread it over the join by order.
+    per_origin = (
+        salted_join(outcomes, acquired, "seller_id", spread_by="order_id")
+        .groupBy("origin")
         .agg(
+            F.count_distinct("seller_id").alias("sellers"),
+            F.count_distinct("order_id").alias("orders"),
             F.sum("revenue").alias("revenue"),
-            F.sum(F.when(F.col("delivered"), F.col("item_rows")).otherwise(0)).alias("delivered_rows"),
-            F.sum(F.when(F.col("delivered") & F.col("late"), F.col("item_rows")).otherwise(0)).alias("late_rows"),
-            F.sum(F.col("item_rows") * F.coalesce(F.col("score_sum"), F.lit(0))).alias("score_sum"),
-            F.sum(F.col("item_rows") * F.coalesce(F.col("score_n"), F.lit(0))).alias("score_n"),
+            F.sum(F.when(F.col("delivered"), rows)).alias("delivered_rows"),
+            F.sum(F.when(F.col("delivered") & F.col("late"), rows)).alias("late_rows"),
+            F.sum(F.col("score_sum") * rows).alias("score_sum"),
+            F.sum(F.col("score_n") * rows).alias("score_n"),
         )
     )
-    per_origin = per_origin_order.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("delivered_rows").alias("delivered_rows"),
-        F.sum("late_rows").alias("late_rows"),
-        F.sum("score_sum").alias("score_sum"),
-        F.sum("score_n").alias("score_n"),
-    )
-    active = (
-        acquired.join(order_items.join(purchase_orders.select("order_id"), "order_id").select("seller_id").distinct(), "seller_id")
-        .groupBy("origin")
-        .agg(F.count(F.lit(1)).alias("sellers"))
-    )
-    return (
-        origins.join(active, "origin", "left")
-        .join(per_origin, "origin", "left")
-        .select(
-            "origin",
-            F.coalesce("sellers", F.lit(0)).cast("bigint").alias("sellers"),
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-            F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-            percent(F.col("late_rows"), F.col("delivered_rows")).alias("late_item_pct"),
-            exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_score"),
-        )
+    return origins.join(per_origin, "origin", "left").select(
+        "origin",
+        F.coalesce("sellers", F.lit(0)).cast("bigint").alias("sellers"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        percent(F.coalesce("late_rows", F.lit(0)), F.col("delivered_rows")).alias("late_item_pct"),
+        exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_score"),
     )
 
 

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from mercato.functions.metrics import (
     MICROS_PER_SECOND,
+    dec0,
     exact_mean_from_parts,
+    is_late,
+    micros_between,
     percent,
     truncated_mean_from_parts,
 )
-from mercato.plans.catalog import sales_per_category
 from mercato.plans.common import CATEGORY, ENGLISH, product_categories
-from mercato.plans.customers import order_revenue, orders_with_buyer
-from mercato.plans.logistics import delivered_orders, delivery_per_product, items_per_order_key, shipping_per_seller
-from mercato.plans.reviews import category_pair_scores, pair_scores_per_key
+from mercato.plans.customers import order_revenue
+from mercato.plans.reviews import reviews_per_order
 
 
 def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -36,42 +37,78 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def seller_scorecard(
-    order_items: DataFrame, purchase_orders: DataFrame, reviews: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Per seller in ``order_items``: state, items, orders, revenue, mean
-    shipping seconds, late-item percentage and mean rating."""
-    sales = order_items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+def order_facts(purchase_orders: DataFrame) -> DataFrame:
+    """Per order: exact shipping microseconds (when handed to the carrier at or
+    after approval), whether it reached the customer, and whether it was late."""
+    shipped = (
+        F.col("order_approved_at").isNotNull()
+        & F.col("order_delivered_carrier_date").isNotNull()
+        & (F.col("order_delivered_carrier_date") >= F.col("order_approved_at"))
     )
-    shipping = shipping_per_seller(purchase_orders, order_items).select(
-        "seller_id",
-        truncated_mean_from_parts(F.col("shipping_micros"), F.col("shipped_rows"), MICROS_PER_SECOND).alias(
-            "avg_shipping_seconds"
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    return purchase_orders.select(
+        "order_id",
+        F.when(shipped, dec0(micros_between(F.col("order_approved_at"), F.col("order_delivered_carrier_date")))).alias(
+            "ship_micros"
         ),
+        delivered.alias("delivered"),
+        (delivered & is_late(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))).alias("late"),
     )
-    delivered = delivered_orders(purchase_orders).select("order_id", "late")
-    lateness = (
-        items_per_order_key(order_items, "seller_id")
-        .join(delivered, "order_id")
-        .groupBy("seller_id")
+
+
+def item_outcomes(order_items: DataFrame, purchase_orders: DataFrame, reviews: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` over its item rows, from one pass: ``items``, ``orders``,
+    price and freight sums and counts, shipping microseconds and rows,
+    delivered and late rows, and item × review score sums.
+
+    Item rows are first collapsed per (order, key); each such row then meets
+    its order and its order's review totals on the unique ``order_id``.
+    """
+    per_order = order_items.groupBy("order_id", key).agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("price_n"),
+        F.sum("freight_value").alias("freight_sum"),
+        F.count("freight_value").alias("freight_n"),
+    )
+    rows = F.col("item_rows")
+    return (
+        per_order.join(order_facts(purchase_orders), "order_id", "left")
+        .join(reviews_per_order(reviews), "order_id", "left")
+        .groupBy(key)
         .agg(
-            F.sum(F.when(F.col("late"), F.col("item_rows")).otherwise(0)).alias("late_rows"),
-            F.sum("item_rows").alias("delivered_rows"),
+            F.sum(rows).alias("items"),
+            F.count("order_id").alias("orders"),
+            F.sum("price_sum").alias("price_sum"),
+            F.sum("price_n").alias("price_n"),
+            F.sum("freight_sum").alias("freight_sum"),
+            F.sum("freight_n").alias("freight_n"),
+            F.sum(F.col("ship_micros") * rows).alias("ship_micros"),
+            F.sum(F.when(F.col("ship_micros").isNotNull(), rows)).alias("ship_rows"),
+            F.sum(F.when(F.col("delivered"), rows)).alias("delivered_rows"),
+            F.sum(F.when(F.col("late"), rows)).alias("late_rows"),
+            F.sum(F.col("score_sum") * rows).alias("score_sum"),
+            F.sum(F.col("score_n") * rows).alias("score_n"),
         )
-        .select("seller_id", percent(F.col("late_rows"), F.col("delivered_rows")).alias("late_item_pct"))
-    )
-    ratings = pair_scores_per_key(order_items, reviews, "seller_id").select(
-        "seller_id", exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_rating")
     )
-    states = sellers.select("seller_id", "seller_state")
-    out = sales
-    for part in (states, shipping, lateness, ratings):
-        out = join_on_key(out, part, ["seller_id"])
+
+
+def seller_scorecard(
+    order_items: DataFrame, purchase_orders: DataFrame, reviews: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Per seller in ``order_items``: state, items, orders, revenue, mean
+    shipping seconds, late-item percentage and mean rating."""
+    o = item_outcomes(order_items, purchase_orders, reviews, "seller_id")
+    out = join_on_key(o, sellers.select("seller_id", "seller_state"), ["seller_id"])
     return out.select(
-        "seller_id", "seller_state", "items", "orders", "revenue", "avg_shipping_seconds", "late_item_pct", "avg_rating"
+        "seller_id",
+        "seller_state",
+        F.col("items").cast("bigint").alias("items"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("price_sum").cast("decimal(20,2)").alias("revenue"),
+        truncated_mean_from_parts(F.col("ship_micros"), F.col("ship_rows"), MICROS_PER_SECOND).alias("avg_shipping_seconds"),
+        percent(F.coalesce("late_rows", F.lit(0)), F.col("delivered_rows")).alias("late_item_pct"),
+        exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_rating"),
     )
 
 
@@ -84,66 +121,48 @@ def category_scorecard(
 ) -> DataFrame:
     """Per category of sold items: units, revenue, mean price and freight,
     late-delivery percentage and mean review score."""
-    sales = sales_per_category(order_items, products, category_translation).select(
+    per_category = (
+        item_outcomes(order_items, purchase_orders, reviews, "product_id")
+        .join(product_categories(products, category_translation), "product_id")
+        .groupBy(CATEGORY, ENGLISH)
+        .agg(*[F.sum(c).alias(c) for c in ("items", "price_sum", "price_n", "freight_sum", "freight_n", "delivered_rows", "late_rows", "score_sum", "score_n")])
+    )
+    return per_category.select(
         CATEGORY,
         ENGLISH,
-        F.col("units").cast("bigint").alias("units_sold"),
+        F.col("items").cast("bigint").alias("units_sold"),
         F.col("price_sum").cast("decimal(20,2)").alias("total_revenue"),
         exact_mean_from_parts(F.col("price_sum"), F.col("price_n"), 2).alias("avg_price"),
         exact_mean_from_parts(F.col("freight_sum"), F.col("freight_n"), 2).alias("avg_freight_cost"),
-    )
-    lateness = (
-        delivery_per_product(purchase_orders, order_items)
-        .join(product_categories(products, category_translation), "product_id")
-        .groupBy(CATEGORY)
-        .agg(F.sum("late_rows").alias("late_rows"), F.sum("rows").alias("rows"))
-        .select(CATEGORY, percent(F.col("late_rows"), F.col("rows")).alias("late_delivery_percentage"))
-    )
-    scores = category_pair_scores(order_items, products, reviews, category_translation).select(
-        CATEGORY, exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_review_score")
-    )
-    out = join_on_key(join_on_key(sales, lateness, [CATEGORY]), scores, [CATEGORY])
-    return out.select(
-        CATEGORY,
-        ENGLISH,
-        "units_sold",
-        "total_revenue",
-        "avg_price",
-        "avg_freight_cost",
-        "late_delivery_percentage",
-        "avg_review_score",
+        percent(F.coalesce("late_rows", F.lit(0)), F.col("delivered_rows")).alias("late_delivery_percentage"),
+        exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_review_score"),
     )
 
 
 def state_scorecard(buyers: DataFrame, purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per buyer state: distinct people, orders, item revenue and mean delivery seconds."""
     people = buyers.groupBy("customer_state").agg(F.count_distinct("customer_unique_id").alias("people"))
-    joined = orders_with_buyer(purchase_orders, buyers, "customer_state")
-    orders = joined.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"))
-    revenue = (
-        joined.join(order_revenue(order_items), "order_id")
-        .groupBy("customer_state")
-        .agg(F.sum("order_revenue").alias("revenue"))
-    )
-    delivery = (
-        delivered_orders(purchase_orders)
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    micros = F.when(delivered, dec0(micros_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))))
+    per_state = (
+        purchase_orders.select("order_id", "customer_id", micros.alias("micros"))
         .join(buyers.select("customer_id", "customer_state"), "customer_id")
+        .join(order_revenue(order_items), "order_id", "left")
         .groupBy("customer_state")
-        .agg(F.sum("micros").alias("micros"), F.count("micros").alias("n"))
-        .select(
-            "customer_state",
-            truncated_mean_from_parts(F.col("micros"), F.col("n"), MICROS_PER_SECOND).alias("avg_delivery_seconds"),
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("order_revenue").alias("revenue"),
+            F.sum("micros").alias("micros"),
+            F.count("micros").alias("n"),
         )
     )
-    out = people
-    for part in (orders, revenue, delivery):
-        out = join_on_key(out, part, ["customer_state"])
+    out = join_on_key(people, per_state, ["customer_state"])
     return out.select(
         "customer_state",
         "people",
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-        "avg_delivery_seconds",
+        truncated_mean_from_parts(F.col("micros"), F.col("n"), MICROS_PER_SECOND).alias("avg_delivery_seconds"),
     )
 
 
