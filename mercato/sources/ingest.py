@@ -89,6 +89,9 @@ def ingest_marketplace(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
         if result.accepted:
             stored[spec.name] = stage(batch, os.path.join(out_dir, spec.name))
             rows = stored[spec.name].count()
+        else:
+            # Nothing of a rejected table is stored, so its children find no parents.
+            stored[spec.name] = batch.limit(0)
         report.append((spec.name, rows, result.violations))
     return spark.createDataFrame(report, "table_name string, rows_stored bigint, violations bigint")
 
