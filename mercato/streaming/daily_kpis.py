@@ -1,18 +1,18 @@
 """Daily orders and item revenue, kept current as order and item exports stream in.
 
-Orders and items arrive as two file streams in any relative order, late
-rows included. Revenue of a day needs each item's order date, so the job
-maintains the join incrementally in ``foreachBatch``: for batch ``e`` with
-new orders ΔO and new items ΔI, and everything logged before it (O, I),
+Two streaming queries share the order stream:
 
-    revenue delta = ΔI ⋈ (O ∪ ΔO)  +  I ⋈ ΔO
+* order counts: each micro-batch of orders is counted per purchase date;
+* revenue: orders and items are joined as two streams on ``order_id``.
+  Spark keeps both sides in its state store, keyed by ``order_id``, so an
+  item arriving before its order waits for it and each batch only looks up
+  its own keys. There is no watermark, so no late row is ever dropped; run
+  with the RocksDB state store provider when the state is large.
 
-by ``order_id``, grouped by purchase date, and order count delta = ΔO by
-date. ΔO, ΔI and the day deltas are each written into the batch's own log
-partition (``_epoch=e``), and reads take only ``_epoch < e``, so a replayed
-batch rewrites the same rows. Nothing is dropped: there is no watermark and
-an item waits in the log until its order arrives. The day table is the sum
-of the deltas per date.
+Each query writes its per-batch totals into that batch's own partition of a
+log (``_epoch=<batch id>``, overwritten on replay), and its checkpoint
+records progress, so a restart neither loses nor repeats rows. The day table
+is the sum of the logged totals per date.
 """
 
 from __future__ import annotations
@@ -24,65 +24,43 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.streaming.upsert import read_log, write_epoch
 
 
-def _before(log: DataFrame | None, epoch: int, columns: list[str], empty: DataFrame) -> DataFrame:
-    if log is None:
-        return empty
-    return log.where(F.col("_epoch") < epoch).select(*columns)
+def start_daily_kpis(
+    orders: DataFrame, items: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start both queries over an order stream and an item stream (streaming
+    DataFrames with the order and item columns); logs live under ``state_dir``."""
+    dates = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    counts_log, revenue_log = f"{state_dir}/order_counts", f"{state_dir}/revenue"
 
+    def log_counts(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders")), counts_log, epoch)
 
-def start_daily_kpis(orders: DataFrame, items: DataFrame, state_dir: str, checkpoint_path: str) -> StreamingQuery:
-    """Start the job over an order stream and an item stream (streaming
-    DataFrames with the order and item columns). Logs live under ``state_dir``."""
-    spark = orders.sparkSession
-    events = orders.select(
-        F.lit("order").alias("kind"),
-        "order_id",
-        F.to_date("order_purchase_timestamp").alias("purchase_date"),
-        F.lit(None).cast("decimal(10,2)").alias("price"),
-    ).unionByName(
-        items.select(
-            F.lit("item").alias("kind"), "order_id", F.lit(None).cast("date").alias("purchase_date"), "price"
-        )
-    )
-    orders_log, items_log, deltas_log = f"{state_dir}/orders", f"{state_dir}/items", f"{state_dir}/day_deltas"
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        # The micro-batch feeds several writes; keep it rather than re-reading its files.
-        batch = batch.persist()
-        new_orders = batch.where(F.col("kind") == "order").select("order_id", "purchase_date")
-        new_items = batch.where(F.col("kind") == "item").select("order_id", "price")
-        old_orders = _before(read_log(spark, orders_log), epoch, ["order_id", "purchase_date"], new_orders.limit(0))
-        old_items = _before(read_log(spark, items_log), epoch, ["order_id", "price"], new_items.limit(0))
-        revenue = (
-            new_items.join(old_orders.unionByName(new_orders), "order_id")
-            .unionByName(old_items.join(new_orders, "order_id"))
-            .groupBy("purchase_date")
-            .agg(F.sum("price").alias("revenue"))
-        )
-        counts = new_orders.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders"))
-        delta = counts.join(revenue, "purchase_date", "full").select(
-            "purchase_date", F.coalesce("orders", F.lit(0)).alias("orders"), "revenue"
-        )
-        write_epoch(new_orders, orders_log, epoch)
-        write_epoch(new_items, items_log, epoch)
-        write_epoch(delta, deltas_log, epoch)
-        batch.unpersist()
+    def log_revenue(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy("purchase_date").agg(F.sum("price").alias("revenue")), revenue_log, epoch)
 
-    return (
-        events.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    joined = dates.join(items.select("order_id", "price"), "order_id")
+    started = []
+    for name, stream, sink in (("orders", dates, log_counts), ("revenue", joined, log_revenue)):
+        writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/{name}")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        started.append(writer.start())
+    return started
 
 
 def daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current day table: ``purchase_date``, ``orders``, ``revenue`` (0.00 when none)."""
-    deltas = read_log(spark, f"{state_dir}/day_deltas")
-    if deltas is None:
+    counts = read_log(spark, f"{state_dir}/order_counts")
+    if counts is None:
         return spark.createDataFrame([], "purchase_date date, orders bigint, revenue decimal(20,2)")
-    return deltas.groupBy("purchase_date").agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    per_day = counts.groupBy("purchase_date").agg(F.sum("orders").alias("orders"))
+    revenue = read_log(spark, f"{state_dir}/revenue")
+    if revenue is not None:
+        per_day_rev = revenue.groupBy(F.col("purchase_date").alias("_d")).agg(F.sum("revenue").alias("revenue"))
+        per_day = per_day.join(per_day_rev, per_day["purchase_date"].eqNullSafe(per_day_rev["_d"]), "left").drop("_d")
+    else:
+        per_day = per_day.withColumn("revenue", F.lit(None).cast("decimal(20,2)"))
+    return per_day.select(
+        "purchase_date",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
     )
-
