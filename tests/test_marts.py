@@ -1,5 +1,5 @@
 """Reporting tables, quality summaries and approximate aggregates against
-brute-force computations in pandas over the whole sf0.01 tables."""
+brute-force computations in pandas over whole tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,13 @@ from mercato.operators import rules
 from mercato.sources.tables import MARKETPLACE_TABLES, read_table
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_dir(request):
+    """The brute-force checks run on the regular tables and on the copy with
+    NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def pdf(spark, tables_dir, name):
     return pd.read_parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
@@ -38,7 +45,8 @@ def test_funnel_dropoff_by_brute_force(spark, tables_dir):
     sellers = set(pdf(spark, tables_dir, "sellers")["seller_id"].dropna())
     selling = set(pdf(spark, tables_dir, "order_items")["seller_id"].dropna())
     got = {r.origin: r for r in jobs.mart_funnel_dropoff(spark, tables_dir).collect()}
-    merged = leads.merge(deals[["mql_id", "seller_id", "rev"]], on="mql_id", how="left", indicator=True)
+    # NULL ids never match in a join; pandas would pair them.
+    merged = leads.merge(deals[deals["mql_id"].notna()][["mql_id", "seller_id", "rev"]], on="mql_id", how="left", indicator=True)
     groups = [(o, g) for o, g in merged.groupby("origin")] + [(None, merged)]
     for origin, g in groups:
         closed = g[g["_merge"] == "both"]
@@ -61,9 +69,9 @@ def test_acquired_seller_outcomes_by_brute_force(spark, tables_dir):
     orders = pdf(spark, tables_dir, "purchase_orders")
     revs = pdf(spark, tables_dir, "reviews")
     got = {r.origin: r for r in jobs.acquired_seller_outcomes(spark, tables_dir).collect()}
-    acquired = leads.merge(deals[["mql_id", "seller_id"]], on="mql_id").dropna(subset=["seller_id"])
+    acquired = leads.merge(deals[deals["mql_id"].notna()][["mql_id", "seller_id"]], on="mql_id").dropna(subset=["seller_id"])
     pairs = acquired[["origin", "seller_id"]].drop_duplicates()
-    io = items.merge(orders, on="order_id")
+    io = items.merge(orders[orders["order_id"].notna()], on="order_id")
     assert set(got) == set(pairs["origin"])
     for origin, g in pairs.groupby("origin"):
         rows = io[io["seller_id"].isin(set(g["seller_id"]))]
