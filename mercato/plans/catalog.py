@@ -132,11 +132,14 @@ def weight_price_correlation(products: DataFrame, order_items: DataFrame) -> Dat
     r = F.when(degenerate | F.col("n").isNull(), F.lit(None).cast("double")).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
     )
-    return m.select(r.alias("weight_price_corr"))
+    # Presented to 12 decimal places: beyond that, floating-point evaluation order shows.
+    return m.select(F.round(r, CORRELATION_DECIMALS).alias("weight_price_corr"))
 
 
+CORRELATION_DECIMALS = 12
+
 WEIGHT_PRICE_CORRELATION_SQL = """
-SELECT CASE WHEN isnan(r) THEN NULL ELSE r END AS weight_price_corr FROM (
+SELECT CASE WHEN isnan(r) THEN NULL ELSE round(r, 12) END AS weight_price_corr FROM (
   SELECT corr(CAST(p.product_weight_g AS DOUBLE), CAST(i.price AS DOUBLE)) AS r
   FROM order_items i JOIN products p ON i.product_id = p.product_id
   WHERE p.product_weight_g IS NOT NULL AND i.price IS NOT NULL

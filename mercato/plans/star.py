@@ -164,12 +164,20 @@ def star_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def build_star_schema(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the fact and eight dimensions as Parquet under ``out_dir`` and
-    return ``table_name`` and ``row_count`` of what was stored."""
+    return ``table_name`` and ``row_count`` of what was stored.
+
+    The fact is partitioned by ``purchase_date`` so date filters prune whole
+    folders; the ``rebalance`` hint lets adaptive execution split a day that
+    holds an outsized share of rows instead of writing it from one task.
+    """
     spark: SparkSession = next(iter(tables.values())).sparkSession
     stored = []
     for name, df in star_tables(tables).items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        if name == "fact_order_items":
+            df.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         stored.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         )
