@@ -78,6 +78,11 @@ def seller_shipping_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.seller_shipping_speed(t.purchase_orders, t.order_items)
 
 
+def slowest_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return logistics.slowest_sellers(t.purchase_orders, t.order_items)
+
+
 def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return logistics.delivery_time_by_state(t.buyers, t.purchase_orders)
@@ -182,6 +187,11 @@ def seller_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.seller_ratings(t.order_items, t.reviews)
 
 
+def worst_rated_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reviews.worst_rated_sellers(t.order_items, t.reviews)
+
+
 def avg_review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.avg_review_response_time(_t(spark, tables_dir).reviews)
 

@@ -50,7 +50,7 @@ def sales_per_category(order_items: DataFrame, products: DataFrame, category_tra
 
 def _by_category(df: DataFrame, measure: Column, name: str, descending: bool = True) -> DataFrame:
     out = df.select(CATEGORY, ENGLISH, measure.alias(name))
-    order = F.col(name).desc() if descending else F.col(name).asc()
+    order = F.col(name).desc() if descending else F.col(name).asc_nulls_last()
     return out.orderBy(order, F.col(CATEGORY).asc_nulls_last())
 
 
@@ -184,7 +184,7 @@ def price_by_weight_bucket(products: DataFrame, order_items: DataFrame) -> DataF
     )
     return banded.select(
         "weight_bucket", exact_mean_from_parts(F.col("price_sum"), F.col("price_n"), 2).alias("avg_price")
-    ).orderBy(F.col("avg_price").asc(), F.col("weight_bucket").asc())
+    ).orderBy(F.col("avg_price").asc_nulls_last(), F.col("weight_bucket").asc_nulls_last())
 
 
 def late_rate_by_category(

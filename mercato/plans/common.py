@@ -24,7 +24,7 @@ def product_categories(products: DataFrame, category_translation: DataFrame) ->
 
 def rank_by(df: DataFrame, measure: str, key: str, descending: bool) -> DataFrame:
     """Sort by a measure, ties by the key, NULL keys last."""
-    order = F.col(measure).desc() if descending else F.col(measure).asc()
+    order = F.col(measure).desc() if descending else F.col(measure).asc_nulls_last()
     return df.orderBy(order, F.col(key).asc_nulls_last())
 
 

@@ -160,7 +160,7 @@ def top_customers_by_spend(buyers: DataFrame, purchase_orders: DataFrame, order_
     """The ``n`` people with the highest lifetime item spending; ties by smaller id."""
     return (
         spend_per_person(buyers, purchase_orders, order_items)
-        .orderBy(F.col("customer_spending").desc(), F.col("customer_unique_id").asc())
+        .orderBy(F.col("customer_spending").desc(), F.col("customer_unique_id").asc_nulls_last())
         .limit(n)
     )
 

@@ -105,7 +105,7 @@ def conversion_by_origin(leads_raw: DataFrame, deals_raw: DataFrame) -> DataFram
         "total_mqls",
         "closed_mqls",
         fraction(F.col("closed_mqls"), F.col("total_mqls")).alias("conversion_rate"),
-    ).orderBy(F.col("conversion_rate").desc(), F.col("origin").asc())
+    ).orderBy(F.col("conversion_rate").desc(), F.col("origin").asc_nulls_last())
 
 
 CONVERSION_BY_ORIGIN_SQL = """
@@ -161,7 +161,7 @@ def declared_revenue_by_company_status(deals_raw: DataFrame) -> DataFrame:
     )
     return per_status.select(
         "has_company", "sellers", exact_mean_from_parts(F.col("s"), F.col("n"), 4, 2, 30).alias("avg_declared_revenue")
-    ).orderBy(F.col("avg_declared_revenue").desc_nulls_first(), F.col("has_company").asc())
+    ).orderBy(F.col("avg_declared_revenue").desc_nulls_first(), F.col("has_company").asc_nulls_last())
 
 
 DECLARED_REVENUE_BY_COMPANY_STATUS_SQL = f"""
@@ -226,7 +226,7 @@ def delivery_days_by_business_type(deals_raw: DataFrame, order_items: DataFrame,
     )
     return per_type.select(
         "business_type", exact_mean_from_parts(F.col("days"), F.col("rows"), 0, 2, 10).alias("avg_delivery_days")
-    ).orderBy(F.col("avg_delivery_days").asc(), F.col("business_type").asc_nulls_last())
+    ).orderBy(F.col("avg_delivery_days").asc_nulls_last(), F.col("business_type").asc_nulls_last())
 
 
 DELIVERY_DAYS_BY_BUSINESS_TYPE_SQL = f"""

@@ -123,7 +123,7 @@ def seller_shipping_speed(purchase_orders: DataFrame, order_items: DataFrame, fa
     """
     avg = truncated_mean_from_parts(F.col("shipping_micros"), F.col("shipped_rows"), MICROS_PER_SECOND)
     out = shipping_per_seller(purchase_orders, order_items).select("seller_id", avg.alias("avg_shipping_seconds"))
-    order = F.col("avg_shipping_seconds").asc() if fastest_first else F.col("avg_shipping_seconds").desc()
+    order = F.col("avg_shipping_seconds").asc_nulls_last() if fastest_first else F.col("avg_shipping_seconds").desc()
     return out.orderBy(order, F.col("seller_id").asc_nulls_last())
 
 
@@ -146,6 +146,11 @@ ORDER BY avg_shipping_seconds, i.seller_id NULLS LAST
 """
 
 
+SLOWEST_SELLERS_SQL = SELLER_SHIPPING_SPEED_SQL.replace(
+    "ORDER BY avg_shipping_seconds, i.seller_id NULLS LAST", "ORDER BY avg_shipping_seconds DESC, i.seller_id NULLS LAST"
+)
+
+
 def delivered_orders(purchase_orders: DataFrame) -> DataFrame:
     """Orders with a delivery-to-customer timestamp: ``order_id``, duration in
     microseconds, and whether it was late."""
@@ -212,7 +217,7 @@ def delivery_time_by_category(purchase_orders: DataFrame, order_items: DataFrame
     return per_category.select(
         "product_category_name",
         truncated_mean_from_parts(F.col("micros"), F.col("rows"), MICROS_PER_SECOND).alias("avg_delivery_seconds"),
-    ).orderBy(F.col("avg_delivery_seconds").asc(), F.col("product_category_name").asc_nulls_last())
+    ).orderBy(F.col("avg_delivery_seconds").asc_nulls_last(), F.col("product_category_name").asc_nulls_last())
 
 
 DELIVERY_TIME_BY_CATEGORY_SQL = """

@@ -54,7 +54,7 @@ def installment_ranges(payments: DataFrame) -> DataFrame:
     return (
         payments.groupBy(installment_band(F.col("payment_installments")).alias("installments_range"))
         .agg(F.count(F.lit(1)).alias("installment_count"))
-        .orderBy(F.col("installment_count").desc(), F.col("installments_range").asc())
+        .orderBy(F.col("installment_count").desc(), F.col("installments_range").asc_nulls_last())
     )
 
 

@@ -125,7 +125,7 @@ def lowest_rated_categories(
             ENGLISH,
             exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_review_score"),
         )
-        .orderBy(F.col("avg_review_score").asc(), F.col(CATEGORY).asc_nulls_last())
+        .orderBy(F.col("avg_review_score").asc_nulls_last(), F.col(CATEGORY).asc_nulls_last())
     )
 
 
@@ -147,7 +147,7 @@ def seller_ratings(order_items: DataFrame, reviews: DataFrame, best_first: bool
     out = pair_scores_per_key(order_items, reviews, "seller_id").select(
         "seller_id", exact_mean_from_parts(F.col("score_sum"), F.col("score_n"), 0, 2, 10).alias("avg_rating")
     )
-    order = F.col("avg_rating").desc() if best_first else F.col("avg_rating").asc()
+    order = F.col("avg_rating").desc() if best_first else F.col("avg_rating").asc_nulls_last()
     return out.orderBy(order, F.col("seller_id").asc_nulls_last())
 
 
@@ -169,6 +169,11 @@ GROUP BY i.seller_id ORDER BY avg_rating DESC, i.seller_id NULLS LAST
 """
 
 
+WORST_RATED_SELLERS_SQL = SELLER_RATINGS_SQL.replace(
+    "ORDER BY avg_rating DESC, i.seller_id NULLS LAST", "ORDER BY avg_rating, i.seller_id NULLS LAST"
+)
+
+
 def avg_review_response_time(reviews: DataFrame) -> DataFrame:
     """Mean answer-minus-creation time in whole seconds; negative values count."""
     return reviews.agg(

@@ -60,6 +60,26 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multi_
     )
 
 
+def read_text_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a CSV export as text only (every column a string), for staging
+    exports whose values are typed later."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    return read_csv_export(spark, path, schema, multi_line=True)
+
+
+def create_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Declare every table as an empty typed Parquet table under ``out_dir``
+    (existing tables are left as they are) and return the declared columns:
+    ``table_name``, ``column_name``, ``data_type``, ``in_key``."""
+    from mercato.sources.schemas import SPECS
+
+    listing = []
+    for name, spec in SPECS.items():
+        spark.createDataFrame([], spec.schema()).write.mode("ignore").parquet(os.path.join(out_dir, name))
+        listing += [(name, c, t, c in spec.key) for c, t in spec.columns]
+    return spark.createDataFrame(listing, "table_name string, column_name string, data_type string, in_key boolean")
+
+
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reviews from a CSV export with the seven delivered columns (no key)."""
     from mercato.sources.schemas import REVIEWS
@@ -131,6 +151,8 @@ def orphans_or_null(deals: DataFrame, sellers: DataFrame) -> int:
 
 
 __all__ = [
+    "create_tables",
+    "read_text_export",
     "read_csv_export",
     "read_reviews_csv",
     "ingest_marketplace",

@@ -25,6 +25,7 @@ CASES = [
     (jobs.late_delivery_count, logistics.LATE_DELIVERY_COUNT_SQL, True),
     (jobs.delivery_durations, logistics.DELIVERY_DURATIONS_SQL, False),
     (jobs.seller_shipping_speed, logistics.SELLER_SHIPPING_SPEED_SQL, True),
+    (jobs.slowest_sellers, logistics.SLOWEST_SELLERS_SQL, True),
     (jobs.delivery_time_by_state, logistics.DELIVERY_TIME_BY_STATE_SQL, True),
     (jobs.delivery_time_by_category, logistics.DELIVERY_TIME_BY_CATEGORY_SQL, True),
     (jobs.units_by_category, catalog.UNITS_BY_CATEGORY_SQL, True),
@@ -45,6 +46,7 @@ CASES = [
     (jobs.review_score_distribution, reviews.REVIEW_SCORE_DISTRIBUTION_SQL, True),
     (jobs.lowest_rated_categories, reviews.LOWEST_RATED_CATEGORIES_SQL, True),
     (jobs.seller_ratings, reviews.SELLER_RATINGS_SQL, True),
+    (jobs.worst_rated_sellers, reviews.WORST_RATED_SELLERS_SQL, True),
     (jobs.avg_review_response_time, reviews.AVG_REVIEW_RESPONSE_TIME_SQL, True),
     (jobs.funnel_model, funnel.FUNNEL_MODEL_SQL, False),
     (jobs.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL, True),
