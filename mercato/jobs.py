@@ -368,6 +368,34 @@ def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_products(t.products, t.category_translation)
 
 
+def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_customers(_t(spark, tables_dir).buyers)
+
+
+def dim_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_sellers(_t(spark, tables_dir).sellers)
+
+
+def dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_orders(_t(spark, tables_dir).purchase_orders)
+
+
+def dim_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_order_payments(_t(spark, tables_dir).payments)
+
+
+def dim_order_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_order_reviews(_t(spark, tables_dir).reviews)
+
+
+def dim_geolocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_geolocation(_t(spark, tables_dir).geolocation)
+
+
+def dim_category_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_category_translation(_t(spark, tables_dir).category_translation)
+
+
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the star under a fresh folder of the shared folder; report row counts."""
     return star.build_star_schema(_tables(spark, tables_dir, MARKETPLACE_TABLES), new_output_dir(spark, "star"))

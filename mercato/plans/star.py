@@ -146,19 +146,77 @@ REVIEW_COLUMNS = (
 )
 
 
+def dim_customers(buyers: DataFrame) -> DataFrame:
+    """Customer dimension: every buyer record with all its columns."""
+    return buyers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
+
+
+def dim_sellers(sellers: DataFrame) -> DataFrame:
+    """Seller dimension with all its columns."""
+    return sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+
+
+def dim_orders(purchase_orders: DataFrame) -> DataFrame:
+    """Order dimension: status and the five lifecycle timestamps."""
+    return purchase_orders.select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    )
+
+
+def dim_order_payments(payments: DataFrame) -> DataFrame:
+    """Payment dimension; several rows per order."""
+    return payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
+
+
+def dim_order_reviews(reviews: DataFrame) -> DataFrame:
+    """Review dimension without any generated key."""
+    return reviews.select(*REVIEW_COLUMNS)
+
+
+def dim_geolocation(geolocation: DataFrame) -> DataFrame:
+    """Coordinate samples; several per zip prefix, so joining it multiplies rows."""
+    return geolocation.select(
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"
+    )
+
+
+def dim_category_translation(category_translation: DataFrame) -> DataFrame:
+    """Category name lookup."""
+    return category_translation.select(CATEGORY, ENGLISH)
+
+
+DIM_CUSTOMERS_SQL = "SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM buyers"
+DIM_SELLERS_SQL = "SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers"
+DIM_ORDERS_SQL = """SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+  order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date FROM purchase_orders"""
+DIM_ORDER_PAYMENTS_SQL = "SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM payments"
+DIM_ORDER_REVIEWS_SQL = """SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+  review_creation_date, review_answer_timestamp FROM reviews"""
+DIM_GEOLOCATION_SQL = """SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state
+FROM geolocation"""
+DIM_CATEGORY_TRANSLATION_SQL = "SELECT product_category_name, product_category_name_english FROM category_translation"
+
+
 def star_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The fact and the eight dimensions, by stored table name."""
     t = tables
     return {
         "fact_order_items": fact_order_items(t["order_items"], t["purchase_orders"], t["payments"], t["reviews"]),
-        "dim_buyers": t["buyers"],
+        "dim_customers": dim_customers(t["buyers"]),
         "dim_products": dim_products(t["products"], t["category_translation"]),
-        "dim_sellers": t["sellers"],
-        "dim_purchase_orders": t["purchase_orders"],
-        "dim_payments": t["payments"],
-        "dim_reviews": t["reviews"].select(*REVIEW_COLUMNS),
-        "dim_geolocation": t["geolocation"],
-        "dim_category_translation": t["category_translation"],
+        "dim_sellers": dim_sellers(t["sellers"]),
+        "dim_orders": dim_orders(t["purchase_orders"]),
+        "dim_order_payments": dim_order_payments(t["payments"]),
+        "dim_order_reviews": dim_order_reviews(t["reviews"]),
+        "dim_geolocation": dim_geolocation(t["geolocation"]),
+        "dim_category_translation": dim_category_translation(t["category_translation"]),
     }
 
 

@@ -139,7 +139,7 @@ def test_flag_bad_rows_keeps_every_row(spark, tables_dir):
 def test_star_schema_row_counts(spark, tables_dir):
     counts = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, tables_dir).collect()}
     assert counts["fact_order_items"] == read_table(spark, tables_dir, "order_items").count()
-    assert counts["dim_reviews"] == read_table(spark, tables_dir, "reviews").count()
+    assert counts["dim_order_reviews"] == read_table(spark, tables_dir, "reviews").count()
     assert counts["dim_products"] == read_table(spark, tables_dir, "products").count()
     assert len(counts) == 9
 

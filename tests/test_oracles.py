@@ -78,6 +78,13 @@ CASES = [
     (jobs.fact_order_items, star.FACT_ORDER_ITEMS_SQL, False),
     (jobs.fact_order_items_expanded, star.FACT_ORDER_ITEMS_EXPANDED_SQL, False),
     (jobs.dim_products, star.DIM_PRODUCTS_SQL, False),
+    (jobs.dim_customers, star.DIM_CUSTOMERS_SQL, False),
+    (jobs.dim_sellers, star.DIM_SELLERS_SQL, False),
+    (jobs.dim_orders, star.DIM_ORDERS_SQL, False),
+    (jobs.dim_order_payments, star.DIM_ORDER_PAYMENTS_SQL, False),
+    (jobs.dim_order_reviews, star.DIM_ORDER_REVIEWS_SQL, False),
+    (jobs.dim_geolocation, star.DIM_GEOLOCATION_SQL, False),
+    (jobs.dim_category_translation, star.DIM_CATEGORY_TRANSLATION_SQL, False),
     (jobs.mart_marketplace_kpis, marts.MART_MARKETPLACE_KPIS_SQL, False),
     (jobs.review_score_vs_repeat, marts.REVIEW_SCORE_VS_REPEAT_SQL, True),
     (jobs.seller_scorecard, scorecards.SELLER_SCORECARD_SQL, False),
