@@ -94,9 +94,15 @@ FROM purchase_orders WHERE order_delivered_customer_date IS NOT NULL
 """
 
 
+def by_order(order_items: DataFrame) -> DataFrame:
+    """Item rows hash-partitioned on ``order_id``. Grouping by ``order_id`` and
+    another key, then joining on ``order_id``, reuses this one shuffle."""
+    return order_items.repartition("order_id")
+
+
 def items_per_order_key(order_items: DataFrame, key: str) -> DataFrame:
     """``order_id``, ``key`` and ``item_rows``: item rows collapsed per order and key."""
-    return order_items.groupBy("order_id", key).agg(F.count(F.lit(1)).alias("item_rows"))
+    return by_order(order_items).groupBy("order_id", key).agg(F.count(F.lit(1)).alias("item_rows"))
 
 
 def shipping_per_seller(purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:

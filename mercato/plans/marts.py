@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or, percent
 from mercato.plans.common import salted_join
 from mercato.plans.funnel import UNKNOWN_ORIGIN, funnel_model
+from mercato.plans.logistics import by_order
 from mercato.plans.reviews import reviews_per_order
 from mercato.plans.star import latest_review_score
 from mercato.sources.staging import normalize_deals, normalize_leads
@@ -36,18 +37,20 @@ def mart_marketplace_kpis(
     product for 'category'; under 'all' it always counts. A NULL member
     (an unknown state, say) stays NULL.
     """
+    # Orders meet their buyer first (both order-sized), so the item rows are
+    # shuffled once on order_id and once on product_id, not also on customer_id.
     orders = purchase_orders.select(
         "order_id",
         "customer_id",
-        F.date_format(F.to_date("order_purchase_timestamp"), "yyyy-MM").alias("month"),
+        F.date_format(F.col("order_purchase_timestamp"), "yyyy-MM").alias("month"),
         F.lit(True).alias("m_month"),
     )
     people = buyers.select("customer_id", "customer_unique_id", "customer_state").withColumn("m_state", F.lit(True))
+    order_people = orders.join(people, "customer_id", "left").drop("customer_id")
     cats = products.select("product_id", "product_category_name").withColumn("m_category", F.lit(True))
     base = (
         order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-        .join(orders, "order_id", "left")
-        .join(people, "customer_id", "left")
+        .join(order_people, "order_id", "left")
         .join(cats, "product_id", "left")
         .select(
             "order_id",
@@ -181,7 +184,8 @@ def acquired_seller_outcomes(
     )
     origins = acquired.select("origin").distinct()
     outcomes = (
-        order_items.groupBy("order_id", "seller_id")
+        by_order(order_items)
+        .groupBy("order_id", "seller_id")
         .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue"))
         .join(
             purchase_orders.select(

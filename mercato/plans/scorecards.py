@@ -25,6 +25,7 @@ from mercato.functions.metrics import (
 )
 from mercato.plans.common import CATEGORY, ENGLISH, product_categories
 from mercato.plans.customers import order_revenue
+from mercato.plans.logistics import by_order
 from mercato.plans.reviews import reviews_per_order
 
 
@@ -64,7 +65,7 @@ def item_outcomes(order_items: DataFrame, purchase_orders: DataFrame, reviews: D
     Item rows are first collapsed per (order, key); each such row then meets
     its order and its order's review totals on the unique ``order_id``.
     """
-    per_order = order_items.groupBy("order_id", key).agg(
+    per_order = by_order(order_items).groupBy("order_id", key).agg(
         F.count(F.lit(1)).alias("item_rows"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_n"),
