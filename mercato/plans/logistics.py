@@ -4,11 +4,11 @@ Durations are exact to the microsecond and truncated toward zero to whole
 seconds or days (``mercato.functions.metrics``). An order is late when it
 reached the customer strictly after its estimate, compared as timestamps.
 
-Item-weighted measures (per seller, per category) first reduce the item rows
-to one row per ``(order_id, key)`` with a row count, join that to the
-per-order duration on the unique ``order_id``, and aggregate per key with
-partial aggregation. A seller or category holding a third of all item rows
-is therefore never a single join partition.
+Item-weighted measures (per seller, per category) join the item rows to the
+per-order duration on the unique ``order_id`` and aggregate per key with
+partial aggregation. The join key is the order, never the seller or
+product, so a seller or category holding a third of all item rows is never
+a single join partition.
 """
 
 from __future__ import annotations
@@ -101,8 +101,12 @@ def by_order(order_items: DataFrame) -> DataFrame:
 
 
 def items_per_order_key(order_items: DataFrame, key: str) -> DataFrame:
-    """``order_id``, ``key`` and ``item_rows``: item rows collapsed per order and key."""
-    return by_order(order_items).groupBy("order_id", key).agg(F.count(F.lit(1)).alias("item_rows"))
+    """``order_id``, ``key`` and ``item_rows`` (1 per item row), ready to meet
+    an order-level table on ``order_id``: the join is many-to-one, so Spark
+    broadcasts the order side when it is small and otherwise shuffles the
+    item rows once; measures are then summed per key with partial
+    aggregation."""
+    return order_items.select("order_id", key, F.lit(1).alias("item_rows"))
 
 
 def shipping_per_seller(purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:

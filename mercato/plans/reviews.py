@@ -3,10 +3,10 @@
 Scores are averaged over every review row, repeats included. Measures over
 item × review pairs (per category, per seller) weigh multi-item orders and
 repeated review rows more, as a join of items and reviews on ``order_id``
-does. To keep that join one-to-one, reviews are summed per order first
-(score total and number of scored rows), item rows are counted per order and
-key, and the pair totals are ``item_rows * score_sum`` and
-``item_rows * score_n``; no pair is ever materialised.
+does. To keep that join many-to-one, reviews are summed per order first
+(score total and number of scored rows) and each item row carries its
+order's totals; the pair totals are ``score_sum`` and ``score_n`` summed
+over item rows, so no pair is ever materialised.
 """
 
 from __future__ import annotations
