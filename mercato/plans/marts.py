@@ -132,22 +132,37 @@ def _lead_deals(leads_raw: DataFrame, deals_raw: DataFrame) -> DataFrame:
 
 
 def mart_funnel_dropoff(leads_raw: DataFrame, deals_raw: DataFrame, sellers: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Stage counts and step rates per origin, plus an overall row (origin NULL)."""
+    """Stage counts and step rates per origin, plus an overall row (origin NULL).
+
+    Seller flags are attached to the deals, where ``seller_id`` is mostly
+    present, and the flagged deals then meet the leads on ``mql_id``; most
+    leads have no deal, so joining lead rows on ``seller_id`` would send
+    them all to the partition of the NULL key.
+    """
     listed = sellers.where(F.col("seller_id").isNotNull()).select("seller_id").distinct().withColumn("listed", F.lit(True))
     selling = order_items.where(F.col("seller_id").isNotNull()).select("seller_id").distinct().withColumn("selling", F.lit(True))
-    rows = (
-        _lead_deals(leads_raw, deals_raw)
+    deals = (
+        normalize_deals(deals_raw)
+        .select("mql_id", "seller_id", "declared_monthly_revenue")
         .join(listed, "seller_id", "left")
         .join(selling, "seller_id", "left")
         .select(
-            "origin",
             "mql_id",
-            "has_deal",
             "declared_monthly_revenue",
-            (F.col("has_deal") & F.coalesce("listed", F.lit(False))).alias("is_listed"),
-            (F.col("has_deal") & F.coalesce("listed", F.lit(False)) & F.coalesce("selling", F.lit(False))).alias("is_selling"),
+            F.lit(True).alias("has_deal"),
+            F.coalesce("listed", F.lit(False)).alias("listed"),
+            (F.coalesce("listed", F.lit(False)) & F.coalesce("selling", F.lit(False))).alias("selling"),
         )
     )
+    leads = normalize_leads(leads_raw).select("mql_id", label_or(F.col("origin"), UNKNOWN_ORIGIN).alias("origin"))
+    rows = leads.join(deals, "mql_id", "left").select(
+        "origin",
+        "mql_id",
+        F.coalesce("has_deal", F.lit(False)).alias("has_deal"),
+        "declared_monthly_revenue",
+        F.coalesce("listed", F.lit(False)).alias("is_listed"),
+        F.coalesce("selling", F.lit(False)).alias("is_selling"),
+    )
     closed_rev = F.when(F.col("has_deal"), F.col("declared_monthly_revenue"))
     agg = rows.rollup("origin").agg(
         F.grouping_id().alias("gid"),
