@@ -95,3 +95,34 @@ def test_funnel_load_keeps_deals_with_unknown_sellers(spark, scratch, tables_dir
     stored = spark.read.parquet(os.path.join(scratch, "deals"))
     assert stored.schema["declared_monthly_revenue"].dataType.simpleString() == "decimal(20,4)"
     assert stored.where(F.col("declared_monthly_revenue") == Decimal("0")).count() >= 0
+
+
+def test_declared_tables_are_empty_and_typed(spark, scratch):
+    from mercato.sources.ingest import create_tables
+
+    listing = create_tables(spark, scratch)
+    names = {r.table_name for r in listing.select("table_name").distinct().collect()}
+    assert names == set(SPECS)
+    items = spark.read.parquet(os.path.join(scratch, "order_items"))
+    assert items.count() == 0
+    assert items.schema["price"].dataType.simpleString() == "decimal(10,2)"
+    keys = {(r.table_name, r.column_name) for r in listing.where("in_key").collect()}
+    assert ("order_items", "order_item_id") in keys and ("reviews", "review_key") in keys
+    # Declaring again leaves stored tables alone.
+    spark.createDataFrame([("s1", 1, "town", "SP")], SPECS["sellers"].schema()).write.mode("overwrite").parquet(
+        os.path.join(scratch, "sellers")
+    )
+    create_tables(spark, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "sellers")).count() == 1
+
+
+def test_text_staging_keeps_every_value_as_written(spark, scratch):
+    from mercato.sources.ingest import read_text_export
+
+    # Made-up staged deal flags: padded, mixed case, empty and missing values.
+    path = os.path.join(scratch, "deals_staging")
+    write_text(path, 'mql_id,has_company,declared_monthly_revenue\nm1," yes ",""\nm2,TRUE,\nm3,t,1000.5\n')
+    rows = {r.mql_id: r for r in read_text_export(spark, path, ["mql_id", "has_company", "declared_monthly_revenue"]).collect()}
+    assert rows["m1"].has_company == " yes " and rows["m1"].declared_monthly_revenue == ""
+    assert rows["m2"].declared_monthly_revenue is None
+    assert rows["m3"].declared_monthly_revenue == "1000.5"
