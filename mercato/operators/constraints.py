@@ -136,21 +136,28 @@ def enforce_column_contract(tables: Mapping[str, DataFrame], specs: Mapping[str,
 
 @dataclass(frozen=True)
 class BatchCheck:
-    """Outcome of checking one batch: counts of each kind of breach."""
+    """Outcome of checking one batch: counts of each kind of breach.
+
+    Keys, NOT NULL columns and references decide acceptance; text-length
+    and precision breaches are counted in ``violations`` but do not reject.
+    """
 
     null_keys: int
     repeated_keys: int
     existing_keys: int
     orphans: int
+    null_required: int
     column_breaches: int
 
     @property
     def accepted(self) -> bool:
-        return not (self.null_keys or self.repeated_keys or self.existing_keys or self.orphans or self.column_breaches)
+        return not (self.null_keys or self.repeated_keys or self.existing_keys or self.orphans or self.null_required)
 
     @property
     def violations(self) -> int:
-        return self.null_keys + self.repeated_keys + self.existing_keys + self.orphans + self.column_breaches
+        return (
+            self.null_keys + self.repeated_keys + self.existing_keys + self.orphans + self.null_required + self.column_breaches
+        )
 
 
 def check_batch(
@@ -185,8 +192,11 @@ def check_batch(
         n_orphans += int(orphan_count(batch, ref.column, parents[ref.parent], ref.parent_column).first()[0])
     # NULL keys are already counted above; count the remaining column rules.
     contract = column_contract(batch, spec).where(~((F.col("rule") == "not_null") & F.col("column_name").isin(*key)))
-    breaches = int(contract.agg(F.coalesce(F.sum("breaches"), F.lit(0))).first()[0])
-    return BatchCheck(null_keys, repeated, existing, n_orphans, breaches)
+    totals = contract.agg(
+        F.coalesce(F.sum(F.when(F.col("rule") == "not_null", F.col("breaches"))), F.lit(0)).alias("null_required"),
+        F.coalesce(F.sum(F.when(F.col("rule") != "not_null", F.col("breaches"))), F.lit(0)).alias("other"),
+    ).first()
+    return BatchCheck(null_keys, repeated, existing, n_orphans, int(totals["null_required"]), int(totals["other"]))
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:

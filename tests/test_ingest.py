@@ -126,3 +126,19 @@ def test_text_staging_keeps_every_value_as_written(spark, scratch):
     assert rows["m1"].has_company == " yes " and rows["m1"].declared_monthly_revenue == ""
     assert rows["m2"].declared_monthly_revenue is None
     assert rows["m3"].declared_monthly_revenue == "1000.5"
+
+
+def test_length_breaches_are_counted_but_null_required_columns_reject(spark):
+    from mercato.operators.constraints import check_batch
+    from mercato.sources.schemas import REVIEWS, SELLERS
+
+    # A made-up seller whose state is longer than the declared 5 characters.
+    long_state = spark.createDataFrame([("s1", 1, "town", "LONGSTATE")], SELLERS.schema())
+    result = check_batch(long_state, SELLERS)
+    assert result.accepted and result.column_breaches == 1 and result.violations == 1
+    # A made-up review without its review id.
+    no_id = spark.createDataFrame(
+        [(1, None, "o1", 5, None, None, T(2022, 1, 1), None)], REVIEWS.schema()
+    )
+    result = check_batch(no_id, REVIEWS)
+    assert not result.accepted and result.null_required == 1
