@@ -131,6 +131,11 @@ def late_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.late_rate_by_category(t.purchase_orders, t.order_items, t.products, t.category_translation)
 
 
+def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return catalog.freight_share_by_category(t.order_items, t.products, t.category_translation)
+
+
 def top_profit_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return catalog.top_profit_categories(t.order_items, t.products, t.category_translation)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import dec0, exact_mean_from_parts, percent
+from mercato.functions.metrics import dec0, exact_mean_from_parts, percent, rounded_ratio, unscaled
 from mercato.plans.common import CATEGORY, ENGLISH, product_categories
 from mercato.plans.logistics import delivery_per_product
 
@@ -261,3 +261,37 @@ LEFT JOIN category_translation t ON p.product_category_name = t.product_category
 WHERE o.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY late_delivery_percentage DESC, 1 NULLS LAST
 """
+
+
+def freight_share_by_category(order_items: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
+    """Freight against price per category: summed price and freight of item
+    rows with both values, and freight as a percentage of price (exact,
+    rounded once to 2 places; NULL when the price total is 0). Highest share first."""
+    both = order_items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    per_category = (
+        both.groupBy("product_id")
+        .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+        .join(product_categories(products, category_translation), "product_id")
+        .groupBy(CATEGORY, ENGLISH)
+        .agg(F.sum("price").alias("price"), F.sum("freight").alias("freight"))
+    )
+    share = rounded_ratio(unscaled(F.col("freight"), 2) * 100, unscaled(F.col("price"), 2), 2, 12)
+    return per_category.select(
+        CATEGORY,
+        ENGLISH,
+        F.col("price").cast("decimal(20,2)").alias("total_price"),
+        F.col("freight").cast("decimal(20,2)").alias("total_freight"),
+        share.alias("freight_pct_of_price"),
+    ).orderBy(F.col("freight_pct_of_price").desc(), F.col(CATEGORY).asc_nulls_last())
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name, t.product_category_name_english,
+  CAST(sum(i.price) AS DECIMAL(20,2)) AS total_price, CAST(sum(i.freight_value) AS DECIMAL(20,2)) AS total_freight,
+  CAST(CASE WHEN sum(i.price) = 0 THEN NULL ELSE
+    CAST(sign(sum(i.price)) * (2 * 100 * CAST(sum(i.freight_value) * 100 AS HUGEINT) * 100 + abs(CAST(sum(i.price) * 100 AS HUGEINT))) // (2 * abs(CAST(sum(i.price) * 100 AS HUGEINT))) AS DECIMAL(38,0)) * 0.01
+  END AS DECIMAL(12,2)) AS freight_pct_of_price
+{_CATEGORY_JOIN}
+WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
+GROUP BY 1, 2 ORDER BY freight_pct_of_price DESC, 1 NULLS LAST
+"""

@@ -36,6 +36,7 @@ CASES = [
     (jobs.price_by_weight_bucket, catalog.PRICE_BY_WEIGHT_BUCKET_SQL, True),
     (jobs.late_rate_by_category, catalog.LATE_RATE_BY_CATEGORY_SQL, True),
     (jobs.top_profit_categories, catalog.TOP_PROFIT_CATEGORIES_SQL, True),
+    (jobs.freight_share_by_category, catalog.FREIGHT_SHARE_BY_CATEGORY_SQL, True),
     (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL, True),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
     (jobs.multi_installment_share, payments.MULTI_INSTALLMENT_SHARE_SQL, True),
