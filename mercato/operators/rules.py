@@ -411,20 +411,12 @@ def flag_bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         tagged = tag_row_rules(df, name)
         if name == "order_items" and "purchase_orders" in tables:
-            purchase = tables["purchase_orders"].select("order_id", "order_purchase_timestamp")
-            early = (
-                df.select("order_id", "shipping_limit_date")
-                .join(purchase, "order_id")
-                .where(F.col("shipping_limit_date") < F.col("order_purchase_timestamp"))
-                .select("order_id", "shipping_limit_date")
-                .distinct()
-                .withColumn("early", F.lit(True))
-            )
-            tagged = tagged.join(early, ["order_id", "shipping_limit_date"], "left").select(
+            # One left join to the order's purchase time adds the rule that needs the order.
+            purchase = tables["purchase_orders"].select("order_id", F.col("order_purchase_timestamp").alias("_purchase"))
+            early = F.col("shipping_limit_date") < F.col("_purchase")
+            tagged = tagged.join(purchase, "order_id", "left").select(
                 *df.columns,
-                F.when(
-                    F.col("early").isNotNull(), F.array_append(F.col("broken_rules"), F.lit("shipping_limit_before_purchase"))
-                )
+                F.when(early, F.array_append(F.col("broken_rules"), F.lit("shipping_limit_before_purchase")))
                 .otherwise(F.col("broken_rules"))
                 .alias("broken_rules"),
             )

@@ -134,6 +134,9 @@ def test_flag_bad_rows_keeps_every_row(spark, tables_dir):
         assert n == read_table(spark, tables_dir, name).count()
     broken = tagged.where("size(broken_rules) > 0").count()
     assert 0 < broken < tagged.count()
+    early = tagged.where("array_contains(broken_rules, 'shipping_limit_before_purchase')").count()
+    items, orders = read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "purchase_orders")
+    assert early == rules.shipping_limit_before_purchase(items, orders).count()
 
 
 def test_star_schema_row_counts(spark, tables_dir):
