@@ -72,3 +72,19 @@ def test_items_before_their_order_still_count(spark, scratch):
     run()
     got = {r.purchase_date: (r.orders, r.revenue) for r in daily_kpis(spark, state).collect()}
     assert got == {dt.date(2022, 1, 1): (2, Decimal("17.50")), dt.date(2022, 1, 2): (1, Decimal("0.00"))}
+
+
+def test_compaction_snapshot_equals_the_current_table(spark, scratch):
+    from mercato.streaming.upsert import compact
+
+    schema = PURCHASE_ORDERS.schema()
+    watched, log, ckpt = (os.path.join(scratch, d) for d in ("in", "log", "ckpt"))
+    now = time.time() - 1000
+    drop_file(spark, [order("o1", 1), order("o2", 2)], schema, watched, "f0", now)
+    drop_file(spark, [order("o1", 1, "shipped")], schema, watched, "f1", now + 1)
+    start_upsert(read_export_stream(spark, watched, schema), log, ckpt).awaitTermination()
+    cols = PURCHASE_ORDERS.column_names
+    current = current_table(spark, log, ["order_id"], [], cols)
+    snapshot = compact(spark, log, os.path.join(scratch, "snapshot"), ["order_id"], [], cols)
+    assert sorted(snapshot.collect()) == sorted(current.collect())
+    assert {r.order_id: r.order_status for r in snapshot.collect()} == {"o1": "shipped", "o2": "delivered"}
