@@ -83,6 +83,11 @@ def slowest_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.slowest_sellers(t.purchase_orders, t.order_items)
 
 
+def freight_share_by_state_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return logistics.freight_share_by_state_pair(t.order_items, t.purchase_orders, t.buyers, t.sellers)
+
+
 def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return logistics.delivery_time_by_state(t.buyers, t.purchase_orders)

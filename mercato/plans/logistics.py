@@ -23,8 +23,10 @@ from mercato.functions.metrics import (
     is_late,
     mean_duration,
     micros_between,
+    rounded_ratio,
     seconds_between,
     truncated_mean_from_parts,
+    unscaled,
 )
 from mercato.plans.common import product_categories
 
@@ -259,4 +261,58 @@ __all__ = [
     "delivery_per_product",
     "shipping_per_seller",
     "product_categories",
+    "freight_share_by_state_pair",
 ]
+
+
+def freight_share_by_state_pair(
+    order_items: DataFrame, purchase_orders: DataFrame, buyers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Freight against price by seller state and buyer state: item rows with
+    price and freight, their count, summed price and freight, and freight as
+    a percentage of price (exact, rounded once to 2 places).
+
+    Item rows take the buyer's state through their order (joined on the
+    unique ``order_id``), are summed per seller and buyer state, and only
+    then meet the seller table, so a hot seller is a partial aggregate, not
+    a join partition. Rows whose order, buyer or seller is unknown drop.
+    """
+    order_state = purchase_orders.select("order_id", "customer_id").join(
+        buyers.select("customer_id", "customer_state"), "customer_id"
+    )
+    per_seller = (
+        order_items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+        .select("order_id", "seller_id", "price", "freight_value")
+        .join(order_state.select("order_id", "customer_state"), "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
+    per_pair = (
+        per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(F.sum("items").alias("items"), F.sum("price").alias("price"), F.sum("freight").alias("freight"))
+    )
+    share = rounded_ratio(unscaled(F.col("freight"), 2) * 100, unscaled(F.col("price"), 2), 2, 12)
+    return per_pair.select(
+        "seller_state",
+        "customer_state",
+        F.col("items").cast("bigint").alias("items"),
+        F.col("price").cast("decimal(20,2)").alias("total_price"),
+        F.col("freight").cast("decimal(20,2)").alias("total_freight"),
+        share.alias("freight_pct_of_price"),
+    ).orderBy(F.col("items").desc(), F.col("seller_state").asc_nulls_last(), F.col("customer_state").asc_nulls_last())
+
+
+FREIGHT_SHARE_BY_STATE_PAIR_SQL = """
+SELECT s.seller_state, b.customer_state, CAST(count(*) AS BIGINT) AS items,
+  CAST(sum(i.price) AS DECIMAL(20,2)) AS total_price, CAST(sum(i.freight_value) AS DECIMAL(20,2)) AS total_freight,
+  CAST(CASE WHEN sum(i.price) = 0 THEN NULL ELSE
+    CAST((2 * 100 * CAST(sum(i.freight_value) * 100 AS HUGEINT) * 100 + CAST(sum(i.price) * 100 AS HUGEINT)) // (2 * CAST(sum(i.price) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01
+  END AS DECIMAL(12,2)) AS freight_pct_of_price
+FROM order_items i
+JOIN purchase_orders o ON i.order_id = o.order_id
+JOIN buyers b ON o.customer_id = b.customer_id
+JOIN sellers s ON i.seller_id = s.seller_id
+WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
+GROUP BY 1, 2 ORDER BY items DESC, 1 NULLS LAST, 2 NULLS LAST
+"""
