@@ -437,6 +437,11 @@ def acquired_seller_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.acquired_seller_outcomes(t.leads_raw, t.deals_raw, t.order_items, t.purchase_orders, t.reviews)
 
 
+def seller_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return marts.seller_cohort_retention(t.deals_raw, t.order_items, t.purchase_orders)
+
+
 def review_score_vs_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return marts.review_score_vs_repeat(t.buyers, t.purchase_orders, t.reviews)

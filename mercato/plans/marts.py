@@ -285,3 +285,85 @@ __all__ = [
     "funnel_model",
     "LEVELS",
 ]
+
+
+# Months after acquisition at which a seller's activity is checked.
+RETENTION_MONTHS = (1, 3, 6)
+
+
+def seller_cohort_retention(
+    deals_raw: DataFrame, order_items: DataFrame, purchase_orders: DataFrame, months: tuple[int, ...] = RETENTION_MONTHS
+) -> DataFrame:
+    """Acquired sellers by the month of their first won deal (``cohort_month``,
+    'YYYY-MM'), and how many of them sold in the calendar month exactly k
+    months later, with that share as a fraction to 4 places. Both are NULL
+    while that month lies beyond the latest purchase month in the data.
+
+    A seller sold in a month when an order bought in that month holds one of
+    its item rows. Sales are first reduced to distinct (seller, month) pairs,
+    so the join with the acquired sellers is at most one row per seller and
+    month, however many items a seller has.
+    """
+    cohorts = (
+        normalize_deals(deals_raw)
+        .where(F.col("seller_id").isNotNull() & F.col("won_date").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.trunc(F.min("won_date"), "month").alias("cohort"))
+    )
+    active = (
+        order_items.select("order_id", "seller_id")
+        .join(purchase_orders.select("order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")), "order_id")
+        .where(F.col("month").isNotNull())
+        .select("seller_id", "month")
+        .distinct()
+    )
+    offset = F.months_between(F.col("month"), F.col("cohort")).cast("int")
+    per_seller = (
+        cohorts.join(active, "seller_id", "left")
+        .groupBy("seller_id", "cohort")
+        .agg(*[F.max(F.coalesce(offset == k, F.lit(False))).alias(f"m{k}") for k in months])
+    )
+    counts = per_seller.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("sellers"), *[F.count_if(F.col(f"m{k}")).alias(f"active_{k}m") for k in months]
+    )
+    latest = purchase_orders.select(F.trunc(F.to_date(F.max("order_purchase_timestamp")), "month")).scalar()
+
+    def observed(k: int, value):
+        return F.when(F.add_months(F.col("cohort"), k) <= latest, value)
+
+    return counts.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        "sellers",
+        *[observed(k, F.col(f"active_{k}m")).alias(f"active_{k}m") for k in months],
+        *[observed(k, fraction(F.col(f"active_{k}m"), F.col("sellers"))).alias(f"rate_{k}m") for k in months],
+    ).orderBy("cohort_month")
+
+
+SELLER_COHORT_RETENTION_SQL = """
+WITH c AS (
+  SELECT seller_id, date_trunc('month', min(CAST(CAST(won_date AS TIMESTAMP) AS DATE))) AS cohort
+  FROM deals_raw WHERE seller_id IS NOT NULL AND won_date IS NOT NULL GROUP BY seller_id),
+a AS (
+  SELECT DISTINCT i.seller_id, date_trunc('month', CAST(o.order_purchase_timestamp AS DATE)) AS month
+  FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id WHERE o.order_purchase_timestamp IS NOT NULL),
+s AS (
+  SELECT c.seller_id, c.cohort,
+    coalesce(bool_or(date_diff('month', c.cohort, a.month) = 1), false) AS m1,
+    coalesce(bool_or(date_diff('month', c.cohort, a.month) = 3), false) AS m3,
+    coalesce(bool_or(date_diff('month', c.cohort, a.month) = 6), false) AS m6
+  FROM c LEFT JOIN a ON c.seller_id = a.seller_id GROUP BY c.seller_id, c.cohort),
+t AS (
+  SELECT cohort, strftime(cohort, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) AS sellers,
+    CAST(count(*) FILTER (WHERE m1) AS BIGINT) AS active_1m, CAST(count(*) FILTER (WHERE m3) AS BIGINT) AS active_3m,
+    CAST(count(*) FILTER (WHERE m6) AS BIGINT) AS active_6m
+  FROM s GROUP BY 1, 2),
+hz AS (SELECT date_trunc('month', CAST(max(order_purchase_timestamp) AS DATE)) AS h FROM purchase_orders)
+SELECT cohort_month, sellers,
+  CASE WHEN cohort + INTERVAL 1 MONTH <= h THEN active_1m END AS active_1m,
+  CASE WHEN cohort + INTERVAL 3 MONTH <= h THEN active_3m END AS active_3m,
+  CASE WHEN cohort + INTERVAL 6 MONTH <= h THEN active_6m END AS active_6m,
+  CASE WHEN cohort + INTERVAL 1 MONTH <= h THEN CAST(CAST((2 * 10000 * CAST(active_1m AS HUGEINT) + sellers) // (2 * sellers) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS rate_1m,
+  CASE WHEN cohort + INTERVAL 3 MONTH <= h THEN CAST(CAST((2 * 10000 * CAST(active_3m AS HUGEINT) + sellers) // (2 * sellers) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS rate_3m,
+  CASE WHEN cohort + INTERVAL 6 MONTH <= h THEN CAST(CAST((2 * 10000 * CAST(active_6m AS HUGEINT) + sellers) // (2 * sellers) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS rate_6m
+FROM t, hz ORDER BY cohort_month
+"""

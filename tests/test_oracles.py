@@ -89,6 +89,7 @@ CASES = [
     (jobs.dim_category_translation, star.DIM_CATEGORY_TRANSLATION_SQL, False),
     (jobs.mart_marketplace_kpis, marts.MART_MARKETPLACE_KPIS_SQL, False),
     (jobs.review_score_vs_repeat, marts.REVIEW_SCORE_VS_REPEAT_SQL, True),
+    (jobs.seller_cohort_retention, marts.SELLER_COHORT_RETENTION_SQL, True),
     (jobs.seller_scorecard, scorecards.SELLER_SCORECARD_SQL, False),
     (jobs.category_scorecard, scorecards.CATEGORY_SCORECARD_SQL, False),
     (jobs.state_scorecard, scorecards.STATE_SCORECARD_SQL, False),
