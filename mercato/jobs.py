@@ -202,6 +202,10 @@ def worst_rated_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.worst_rated_sellers(t.order_items, t.reviews)
 
 
+def review_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.review_text_coverage(_t(spark, tables_dir).reviews)
+
+
 def avg_review_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.avg_review_response_time(_t(spark, tables_dir).reviews)
 

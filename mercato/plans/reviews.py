@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean, exact_mean_from_parts, is_late, mean_duration
+from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean, exact_mean_from_parts, is_late, mean_duration, percent
 from mercato.plans.common import CATEGORY, ENGLISH, product_categories
 from mercato.plans.logistics import items_per_order_key
 
@@ -187,3 +187,36 @@ AVG_REVIEW_RESPONSE_TIME_SQL = """
 SELECT CAST(CASE WHEN count(d) = 0 THEN NULL ELSE sum(d) // (CAST(count(d) AS HUGEINT) * 1000000) END AS BIGINT) AS avg_time_to_respond_seconds
 FROM (SELECT CAST(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date) AS HUGEINT) AS d FROM reviews)
 """
+
+
+def review_text_coverage(reviews: DataFrame) -> DataFrame:
+    """Per score (NULL a group): review rows, rows with a non-empty title,
+    rows with a non-empty message, and the percentage with a message (exact,
+    rounded once to 2 places). Blank text counts as no text."""
+    has_title = F.length(F.trim(F.col("review_comment_title"))) > 0
+    has_message = F.length(F.trim(F.col("review_comment_message"))) > 0
+    return (
+        reviews.groupBy("review_score")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if(has_title).alias("with_title"),
+            F.count_if(has_message).alias("with_message"),
+        )
+        .select(
+            "review_score",
+            "reviews",
+            "with_title",
+            "with_message",
+            percent(F.col("with_message"), F.col("reviews")).alias("pct_with_message"),
+        )
+        .orderBy(F.col("review_score").asc_nulls_last())
+    )
+
+
+REVIEW_TEXT_COVERAGE_SQL = """
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE length(trim(review_comment_title)) > 0) AS BIGINT) AS with_title,
+  CAST(count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS BIGINT) AS with_message,
+  CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS pct_with_message
+FROM reviews GROUP BY review_score ORDER BY review_score NULLS LAST
+"""

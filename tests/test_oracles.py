@@ -49,6 +49,7 @@ CASES = [
     (jobs.lowest_rated_categories, reviews.LOWEST_RATED_CATEGORIES_SQL, True),
     (jobs.seller_ratings, reviews.SELLER_RATINGS_SQL, True),
     (jobs.worst_rated_sellers, reviews.WORST_RATED_SELLERS_SQL, True),
+    (jobs.review_text_coverage, reviews.REVIEW_TEXT_COVERAGE_SQL, True),
     (jobs.avg_review_response_time, reviews.AVG_REVIEW_RESPONSE_TIME_SQL, True),
     (jobs.funnel_model, funnel.FUNNEL_MODEL_SQL, False),
     (jobs.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL, True),
