@@ -419,7 +419,7 @@ def build_funnel_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the funnel table under a fresh folder of the shared folder; return the stored rows."""
     t = _t(spark, tables_dir)
     path = new_output_dir(spark, "funnel") + "/funnel_model"
-    funnel.funnel_model(t.leads_raw, t.deals_raw).write.mode("overwrite").parquet(path)
+    funnel.funnel_model(t.leads_raw, t.deals_raw).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

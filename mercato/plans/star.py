@@ -221,8 +221,9 @@ def star_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_star_schema(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write the fact and eight dimensions as Parquet under ``out_dir`` and
-    return ``table_name`` and ``row_count`` of what was stored.
+    """Write the fact and eight dimensions as Parquet into new folders under
+    ``out_dir`` (an existing table folder is an error) and return
+    ``table_name`` and ``row_count`` of what was stored.
 
     The fact is partitioned by ``purchase_date`` so date filters prune whole
     folders; the ``rebalance`` hint lets adaptive execution split a day that
@@ -233,9 +234,9 @@ def build_star_schema(tables: Mapping[str, DataFrame], out_dir: str) -> DataFram
     for name, df in star_tables(tables).items():
         path = os.path.join(out_dir, name)
         if name == "fact_order_items":
-            df.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+            df.hint("rebalance", "purchase_date").write.mode("errorifexists").partitionBy("purchase_date").parquet(path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
         stored.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         )

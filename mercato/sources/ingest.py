@@ -88,8 +88,9 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` in full to ``path`` as Parquet and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` in full to the new folder ``path`` as Parquet and return the
+    stored copy. An existing folder is an error: nothing is ever replaced."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -38,7 +38,8 @@ def read_export_stream(spark: SparkSession, folder: str, schema, files_per_batch
 
 
 def write_epoch(df: DataFrame, log_path: str, epoch: int) -> None:
-    """Write one micro-batch into its own partition of a log (idempotent)."""
+    """Write one micro-batch into its own partition of a log. A replay of the
+    same batch replaces only what an earlier attempt of that batch wrote."""
     df.write.mode("overwrite").parquet(f"{log_path}/_epoch={epoch}")
 
 
@@ -87,7 +88,8 @@ def current_table(
 def compact(
     spark: SparkSession, log_path: str, snapshot_path: str, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Write the current table as a snapshot and return it read back; a new
-    log can then start from that snapshot."""
-    current_table(spark, log_path, key, order_by, columns).write.mode("overwrite").parquet(snapshot_path)
+    """Write the current table as a snapshot into the new folder
+    ``snapshot_path`` and return it read back; a new log can then start from
+    that snapshot."""
+    current_table(spark, log_path, key, order_by, columns).write.mode("errorifexists").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path)
