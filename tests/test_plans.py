@@ -28,10 +28,12 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_and_no_cartesian_joins(spark, tables_dir, name):
+def test_no_python_no_cartesian_joins_no_windows(spark, tables_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, tables_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
+    # Rankings and "latest" picks are aggregates, so no window gathers a whole table into one task.
+    assert "Window " not in plan and "WindowGroupLimit" not in plan, f"{name} plans a window"
 
 
 def test_filter_reaches_the_scan(spark, tables_dir):
