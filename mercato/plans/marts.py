@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or, percent
-from mercato.plans.common import salted_join
+from mercato.plans.common import salted_join, skew_safe_join
 from mercato.plans.funnel import UNKNOWN_ORIGIN, funnel_model
 from mercato.plans.logistics import by_order
 from mercato.plans.reviews import reviews_per_order
@@ -48,10 +48,13 @@ def mart_marketplace_kpis(
     people = buyers.select("customer_id", "customer_unique_id", "customer_state").withColumn("m_state", F.lit(True))
     order_people = orders.join(people, "customer_id", "left").drop("customer_id")
     cats = products.select("product_id", "product_category_name").withColumn("m_category", F.lit(True))
+    items = order_items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
+        order_people, "order_id", "left"
+    )
+    # The category must stay on every item row (distinct counts need it); a
+    # product holding a large share of item rows is spread over the join.
     base = (
-        order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-        .join(order_people, "order_id", "left")
-        .join(cats, "product_id", "left")
+        skew_safe_join(items, cats, "product_id", spread_by="order_id", how="left")
         .select(
             "order_id",
             "seller_id",
