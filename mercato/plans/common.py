@@ -50,6 +50,7 @@ def skew_safe_join(
     how: str = "inner",
     max_hot: int = 1000,
     buckets: int = 32,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, spreading only the hot keys.
 
@@ -59,8 +60,13 @@ def skew_safe_join(
     matches nothing) get a salt from a hash of ``spread_by``; ``small`` rows
     of hot keys are repeated once per salt value; every other row joins as
     usual. The result equals ``big.join(small, key, how)``.
+
+    ``key_source`` may name a cheaper table with the same distribution of
+    ``key`` as ``big`` (for example the raw rows before a one-to-one join)
+    to count the keys from.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    source = key_source if key_source is not None else big
+    counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     hot = counts.where((F.col("_n") * F.lit(max_hot) > total) & F.col(key).isNotNull()).select(key)
     flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))

@@ -54,7 +54,7 @@ def mart_marketplace_kpis(
     # The category must stay on every item row (distinct counts need it); a
     # product holding a large share of item rows is spread over the join.
     base = (
-        skew_safe_join(items, cats, "product_id", spread_by="order_id", how="left")
+        skew_safe_join(items, cats, "product_id", spread_by="order_id", how="left", key_source=order_items)
         .select(
             "order_id",
             "seller_id",
