@@ -370,6 +370,28 @@ UNION ALL SELECT 'leads_without_deal', count(*) FROM l WHERE NOT EXISTS (SELECT
 """
 
 
+def count_review_order_rules(reviews: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """The three rules that compare a review with its order, counted from one
+    left join of the reviews to their orders (order ids are unique)."""
+    orders = purchase_orders.select(
+        "order_id", "order_purchase_timestamp", "order_delivered_customer_date", F.lit(True).alias("_order")
+    )
+    created = F.col("review_creation_date")
+    delivered = F.col("order_delivered_customer_date")
+    wide = (
+        reviews.select("order_id", "review_creation_date")
+        .join(orders, "order_id", "left")
+        .agg(
+            F.count_if(created < F.col("order_purchase_timestamp")).alias("review_before_purchase"),
+            F.count_if(delivered.isNotNull() & (created < delivered)).alias("review_before_delivery"),
+            F.count_if(F.col("_order").isNull()).alias("review_without_order"),
+        )
+    )
+    return wide.unpivot([], wide.columns, "check_name", "flagged").select(
+        F.lit("reviews").alias("table_name"), "check_name", "flagged"
+    )
+
+
 def validate_marketplace(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every marketplace row rule and cross-table rule with the rows it flags,
     plus row and NULL-cell profiles and repeated-key counts per table.
@@ -389,8 +411,11 @@ def validate_marketplace(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.lit(name).alias("table_name"), F.lit("repeated_key_values").alias("check_name"), "flagged"
                 )
             )
+    review_rules = ("review_before_purchase", "review_before_delivery", "review_without_order")
+    if "reviews" in tables and "purchase_orders" in tables:
+        parts.append(count_review_order_rules(tables["reviews"], tables["purchase_orders"]))
     for rule, (table, fn, inputs) in CROSS_RULES.items():
-        if all(i in tables for i in inputs):
+        if rule not in review_rules and all(i in tables for i in inputs):
             flagged = fn(*[tables[i] for i in inputs])
             parts.append(
                 flagged.agg(F.count(F.lit(1)).alias("flagged")).select(

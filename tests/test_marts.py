@@ -152,3 +152,10 @@ def test_scorecards_have_one_row_per_key(spark, tables_dir, name):
     df = getattr(jobs, name)(spark, tables_dir)
     key = df.columns[0]
     assert df.count() == df.select(key).distinct().count()
+
+
+def test_review_rules_in_the_summary_match_each_rule(spark, tables_dir):
+    tables = {n: read_table(spark, tables_dir, n) for n in ("reviews", "purchase_orders")}
+    got = {r.check_name: r.flagged for r in rules.count_review_order_rules(tables["reviews"], tables["purchase_orders"]).collect()}
+    for name in ("review_before_purchase", "review_before_delivery", "review_without_order"):
+        assert got[name] == getattr(rules, name)(tables["reviews"], tables["purchase_orders"]).count()
