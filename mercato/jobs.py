@@ -141,6 +141,11 @@ def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return catalog.freight_share_by_category(t.order_items, t.products, t.category_translation)
 
 
+def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return catalog.category_price_bands(t.order_items, t.products, t.category_translation)
+
+
 def top_profit_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return catalog.top_profit_categories(t.order_items, t.products, t.category_translation)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import seconds_between
-from mercato.plans.scorecards import join_on_key
+from mercato.plans.common import join_on_key
 
 
 def approx_people_by_state(buyers: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:

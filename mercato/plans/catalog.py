@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import dec0, exact_mean_from_parts, percent, rounded_ratio, unscaled
-from mercato.plans.common import CATEGORY, ENGLISH, product_categories
+from mercato.plans.common import CATEGORY, ENGLISH, join_on_key, product_categories
 from mercato.plans.logistics import delivery_per_product
 
 
@@ -295,3 +295,67 @@ SELECT p.product_category_name, t.product_category_name_english,
 WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
 GROUP BY 1, 2 ORDER BY freight_pct_of_price DESC, 1 NULLS LAST
 """
+
+
+# Item price bands, lower bound inclusive, upper bound exclusive.
+PRICE_BANDS = (
+    ("0-50", None, 50),
+    ("50-100", 50, 100),
+    ("100-200", 100, 200),
+    ("200-500", 200, 500),
+    ("500+", 500, None),
+)
+
+
+def price_band(price: Column) -> Column:
+    """The band label of an item price; NULL price gives NULL."""
+    expr = None
+    for label, low, high in PRICE_BANDS:
+        cond = price < high if high is not None else price >= low
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return F.when(price.isNull(), F.lit(None).cast("string")).otherwise(expr)
+
+
+def category_price_bands(order_items: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
+    """Item rows and revenue per category and price band, with the band's share
+    of the category's item rows (exact, rounded once to 2 places). Rows with
+    a NULL price are left out."""
+    per_product = (
+        order_items.where(F.col("price").isNotNull())
+        .groupBy("product_id", price_band(F.col("price")).alias("price_band"))
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+    )
+    per_band = (
+        per_product.join(product_categories(products, category_translation), "product_id")
+        .groupBy(CATEGORY, ENGLISH, "price_band")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    totals = per_band.groupBy(CATEGORY).agg(F.sum("units").alias("category_units"))
+    return (
+        join_on_key(per_band, totals, [CATEGORY])
+        .select(
+            CATEGORY,
+            ENGLISH,
+            "price_band",
+            F.col("units").cast("bigint").alias("units"),
+            F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+            percent(F.col("units"), F.col("category_units")).alias("pct_of_category_units"),
+        )
+        .orderBy(F.col(CATEGORY).asc_nulls_last(), "price_band")
+    )
+
+
+CATEGORY_PRICE_BANDS_SQL = f"""
+WITH b AS (
+  SELECT p.product_category_name, t.product_category_name_english,
+    CASE WHEN i.price < 50 THEN '0-50' WHEN i.price < 100 THEN '50-100' WHEN i.price < 200 THEN '100-200'
+      WHEN i.price < 500 THEN '200-500' ELSE '500+' END AS price_band,
+    CAST(count(*) AS BIGINT) AS units, CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+  {_CATEGORY_JOIN}
+  WHERE i.price IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT product_category_name, product_category_name_english, price_band, units, revenue,
+  CAST(CAST((2 * 10000 * CAST(units AS HUGEINT) + sum(units) OVER (PARTITION BY product_category_name))
+    // (2 * sum(units) OVER (PARTITION BY product_category_name)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS pct_of_category_units
+FROM b ORDER BY product_category_name NULLS LAST, price_band
+"""

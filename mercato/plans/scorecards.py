@@ -9,8 +9,6 @@ its own. Definitions are exactly those of the single-purpose queries.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +21,12 @@ from mercato.functions.metrics import (
     percent,
     truncated_mean_from_parts,
 )
-from mercato.plans.common import CATEGORY, ENGLISH, product_categories
+from mercato.plans.common import CATEGORY, ENGLISH, join_on_key, product_categories
 from mercato.plans.customers import order_revenue
 from mercato.plans.logistics import by_order
 from mercato.plans.reviews import reviews_per_order
 
 
-def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join two per-key tables on ``keys`` treating NULL keys as equal."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def order_facts(purchase_orders: DataFrame) -> DataFrame:
     """Per order: exact shipping microseconds (when handed to the carrier at or
     after approval), whether it reached the customer, and whether it was late."""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.late_rate_by_category, catalog.LATE_RATE_BY_CATEGORY_SQL, True),
     (jobs.top_profit_categories, catalog.TOP_PROFIT_CATEGORIES_SQL, True),
     (jobs.freight_share_by_category, catalog.FREIGHT_SHARE_BY_CATEGORY_SQL, True),
+    (jobs.category_price_bands, catalog.CATEGORY_PRICE_BANDS_SQL, True),
     (jobs.freight_share_by_state_pair, logistics.FREIGHT_SHARE_BY_STATE_PAIR_SQL, True),
     (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL, True),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
