@@ -54,6 +54,11 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.top_customers_by_spend(t.buyers, t.purchase_orders, t.order_items)
 
 
+def seller_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return customers.seller_repeat_buyers(t.buyers, t.purchase_orders, t.order_items)
+
+
 # Delivery and shipping
 
 

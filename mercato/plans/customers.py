@@ -175,3 +175,42 @@ GROUP BY b.customer_unique_id
 ORDER BY customer_spending DESC, b.customer_unique_id
 LIMIT 10
 """
+
+
+def seller_repeat_buyers(buyers: DataFrame, purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per seller: ``people`` (distinct non-NULL persons who bought its items),
+    ``repeat_people`` (those with items of the seller in two or more orders)
+    and ``repeat_pct`` (exact, rounded once to 2 places). Most people first.
+
+    Item rows take the person through their order (two joins on unique ids),
+    are reduced to distinct (seller, person, order) triples, then counted per
+    (seller, person) and per seller, each with partial aggregation, so a
+    seller with a large share of the rows is spread over its people.
+    """
+    people = orders_with_buyer(purchase_orders, buyers, "customer_unique_id").where(
+        F.col("customer_unique_id").isNotNull()
+    )
+    per_person = (
+        order_items.select("order_id", "seller_id")
+        .join(people.select("order_id", "customer_unique_id"), "order_id")
+        .groupBy("seller_id", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )
+    return (
+        per_person.groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("people"), F.count_if(F.col("orders") > 1).alias("repeat_people"))
+        .select("seller_id", "people", "repeat_people", percent(F.col("repeat_people"), F.col("people")).alias("repeat_pct"))
+        .orderBy(F.col("people").desc(), F.col("seller_id").asc_nulls_last())
+    )
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH p AS (
+  SELECT i.seller_id, b.customer_unique_id, count(DISTINCT i.order_id) AS orders
+  FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id JOIN buyers b ON o.customer_id = b.customer_id
+  WHERE b.customer_unique_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS people, CAST(count(*) FILTER (WHERE orders > 1) AS BIGINT) AS repeat_people,
+  CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE orders > 1) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS repeat_pct
+FROM p GROUP BY seller_id ORDER BY people DESC, seller_id NULLS LAST
+"""

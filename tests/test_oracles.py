@@ -20,6 +20,7 @@ CASES = [
     (jobs.avg_orders_per_customer, customers.AVG_ORDERS_PER_CUSTOMER_SQL, True),
     (jobs.revenue_by_state, customers.REVENUE_BY_STATE_SQL, True),
     (jobs.top_customers_by_spend, customers.TOP_CUSTOMERS_BY_SPEND_SQL, True),
+    (jobs.seller_repeat_buyers, customers.SELLER_REPEAT_BUYERS_SQL, True),
     (jobs.avg_delivery_time, logistics.AVG_DELIVERY_TIME_SQL, True),
     (jobs.delivery_vs_estimate, logistics.DELIVERY_VS_ESTIMATE_SQL, False),
     (jobs.late_delivery_count, logistics.LATE_DELIVERY_COUNT_SQL, True),
