@@ -93,6 +93,11 @@ def freight_share_by_state_pair(spark: SparkSession, tables_dir: str) -> DataFra
     return logistics.freight_share_by_state_pair(t.order_items, t.purchase_orders, t.buyers, t.sellers)
 
 
+def state_pair_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return logistics.state_pair_delivery(t.order_items, t.purchase_orders, t.buyers, t.sellers)
+
+
 def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return logistics.delivery_time_by_state(t.buyers, t.purchase_orders)

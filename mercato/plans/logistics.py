@@ -23,6 +23,7 @@ from mercato.functions.metrics import (
     is_late,
     mean_duration,
     micros_between,
+    percent,
     rounded_ratio,
     seconds_between,
     truncated_mean_from_parts,
@@ -316,3 +317,62 @@ JOIN sellers s ON i.seller_id = s.seller_id
 WHERE i.price IS NOT NULL AND i.freight_value IS NOT NULL
 GROUP BY 1, 2 ORDER BY items DESC, 1 NULLS LAST, 2 NULLS LAST
 """
+
+
+def state_pair_delivery(
+    order_items: DataFrame, purchase_orders: DataFrame, buyers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Delivery by seller state and buyer state over delivered item rows:
+    ``items``, ``avg_delivery_seconds`` (exact mean, truncated) and
+    ``late_item_pct`` (exact, rounded once to 2 places). Slowest first.
+
+    Orders meet their buyer first; item rows join that on ``order_id``, are
+    summed per seller and buyer state, and only then meet the seller table.
+    """
+    delivered = (
+        delivered_orders(purchase_orders)
+        .join(buyers.select("customer_id", "customer_state"), "customer_id")
+        .select("order_id", "customer_state", "micros", "late")
+    )
+    per_seller = (
+        order_items.select("order_id", "seller_id")
+        .join(delivered, "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("micros").alias("micros"),
+            F.count("micros").alias("timed"),
+            F.count_if(F.col("late")).alias("late"),
+        )
+    )
+    per_pair = (
+        per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(*[F.sum(c).alias(c) for c in ("items", "micros", "timed", "late")])
+    )
+    return per_pair.select(
+        "seller_state",
+        "customer_state",
+        F.col("items").cast("bigint").alias("items"),
+        truncated_mean_from_parts(F.col("micros"), F.col("timed"), MICROS_PER_SECOND).alias("avg_delivery_seconds"),
+        percent(F.col("late"), F.col("items")).alias("late_item_pct"),
+    ).orderBy(
+        F.col("avg_delivery_seconds").desc(), F.col("seller_state").asc_nulls_last(), F.col("customer_state").asc_nulls_last()
+    )
+
+
+STATE_PAIR_DELIVERY_SQL = """
+WITH d AS (
+  SELECT s.seller_state, b.customer_state,
+    CAST(epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp) AS HUGEINT) AS us,
+    o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+  FROM order_items i
+  JOIN purchase_orders o ON i.order_id = o.order_id
+  JOIN buyers b ON o.customer_id = b.customer_id
+  JOIN sellers s ON i.seller_id = s.seller_id
+  WHERE o.order_delivered_customer_date IS NOT NULL)
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS items,
+  CAST(CASE WHEN count(us) = 0 THEN NULL ELSE sum(us) // (CAST(count(us) AS HUGEINT) * 1000000) END AS BIGINT) AS avg_delivery_seconds,
+  CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE late) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS late_item_pct
+FROM d GROUP BY 1, 2 ORDER BY avg_delivery_seconds DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST
+"""

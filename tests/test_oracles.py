@@ -40,6 +40,7 @@ CASES = [
     (jobs.freight_share_by_category, catalog.FREIGHT_SHARE_BY_CATEGORY_SQL, True),
     (jobs.category_price_bands, catalog.CATEGORY_PRICE_BANDS_SQL, True),
     (jobs.freight_share_by_state_pair, logistics.FREIGHT_SHARE_BY_STATE_PAIR_SQL, True),
+    (jobs.state_pair_delivery, logistics.STATE_PAIR_DELIVERY_SQL, True),
     (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL, True),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
     (jobs.multi_installment_share, payments.MULTI_INSTALLMENT_SHARE_SQL, True),
