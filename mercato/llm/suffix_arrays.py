@@ -45,8 +45,10 @@ class Scan:
         bucket = self.key[left]
         order = np.argsort(bucket, kind="stable")
         bucket = bucket[order]
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        counts = np.diff(np.r_[starts, len(bucket)])
+        opens = np.ones(len(bucket) + 1, bool)
+        np.not_equal(bucket[1:], bucket[:-1], out=opens[1:-1])
+        starts = np.flatnonzero(opens)
+        starts, counts = starts[:-1], starts[1:] - starts[:-1]
         self.out[np.arange(len(bucket)) + np.repeat(self.end[bucket[starts]] - starts, counts)] = left[order]
         self.end[bucket[starts]] += counts
 
@@ -66,7 +68,7 @@ class Scan:
                     self.put(self.out[upto])
                 self.put(given[given_first[low] : given_first[high]])
             else:
-                both = np.r_[self.out[self.first[low] : self.first[high]], given[given_first[low] : given_first[high]]]
+                both = np.concatenate([self.out[self.first[low] : self.first[high]], given[given_first[low] : given_first[high]]])
                 self.put(both[np.argsort(self.key[both], kind="stable")])
             low = high
         return self.out
@@ -88,12 +90,12 @@ def induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, symbols:
     """All L and all S suffixes in order, from the leftmost S ones in order."""
     end = np.array([len(text)])
     larger = Scan(text, ~smaller, symbols).run(leftmost, end)
-    return larger, Scan(symbols - 1 - text, smaller, symbols).run(larger[::-1], end[:0])[::-1]
+    return larger, Scan((symbols - 1 - text).astype(text.dtype), smaller, symbols).run(larger[::-1], end[:0])[::-1]
 
 
 def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     """The order of all suffixes of ``text``, whose values lie from 0 to ``symbols - 1``."""
-    text = text.astype(np.int32)
+    text = text.astype(np.uint16 if symbols <= 1 << 16 else np.int32)  # short integers are sorted in linear time
     if len(text) < 2:
         return np.arange(len(text))
     smaller = smaller_than_next(text)
@@ -119,10 +121,12 @@ def suffix_array(text: np.ndarray, symbols: int) -> np.ndarray:
     return both[np.argsort(text[both], kind="stable")]
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, longest: int) -> np.ndarray:
-    """By text position, how long a prefix each suffix shares with the one before it in ``order``; at most ``longest``.
+def common_prefixes(text: np.ndarray, order: np.ndarray, longest: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """By text position, how long a prefix each suffix shares with the one before it in ``order``.
 
-    Where the symbols left of both suffixes agree, the length is one less than
+    Lengths over ``longest``, counted from the last of ``starts``, may come out
+    as the rest of ``longest`` from there; without ``starts``, ``longest`` must
+    be the text's length. Where the symbols left of both suffixes agree, the length is one less than
     at the position before. Only the other positions are measured, by halving
     on hashes.
     """
@@ -133,6 +137,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, longest: int) -> np.nda
     before[order[1:]] = order[:-1]
     known = (before > 0) & (np.arange(n) > 0)
     known[known] = text[np.flatnonzero(known) - 1] == text[before[known] - 1]
+    if starts is not None:
+        known[starts] = False
     at = np.flatnonzero(~known)
     other = before[at]
     sums = np.zeros(n + 1, np.uint64)
