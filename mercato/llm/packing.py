@@ -12,7 +12,9 @@ of a partition. Padding is at most about one window for each run.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,26 +24,33 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.texts import blocks, find_words, prefix_hashes, range_hashes
+from mercato.llm.texts import LOWER, Block, Words, blocks, find_words, prefix_hashes, range_hashes
 
 PIECES = "doc_id long, start long, length int, doc_tokens long, sequence_id long, offset int, padded_length int, ids binary"
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer file that never joins text across ASCII white space.
+    """Token ids of whole texts from a tokenizer file that lower-cases and never joins text across white space.
 
     Every distinct word is tokenized once and kept, up to ``max_words``
-    words; texts are then put together from the words' ids.
+    words; texts are then put together from the words' ids. A ``.`` or ``,``
+    right after an ASCII letter is a word of its own, as it is for the tokenizer.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    #: Stands between words in one call; it is a token of its own. Words that contain it, or the start of a special
+    #: token, are tokenized alone.
+    MARK = "\x1e"
+    ALONE = (MARK, "<|")
+
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token between words keeps them apart in one call; words that contain its start are tokenized alone.
-        self.mark = "<|endoftext|>"
-        self.mark_id = self.tokenizer.token_to_id(self.mark)
+        settings = json.loads(self.tokenizer.to_str())
+        settings["normalizer"] = None
+        self.for_normal_words = Tokenizer.from_str(json.dumps(settings))
+        (self.mark_id,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.max_words = max_words
         self.forget()
 
@@ -50,35 +59,54 @@ class WordTokenizer:
         self.first, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each word."""
-        found = np.array(self.tokenizer.encode(self.mark.join(words), add_special_tokens=False).ids, np.uint32)
+        (found,) = tokenizer.encode_batch_fast([f" {self.MARK} ".join(words)], add_special_tokens=False)
+        found = np.array(found.ids, np.uint32)
         marks = np.flatnonzero(found == self.mark_id)
         return np.delete(found, marks), np.diff(np.r_[-1, marks, len(found)]) - 1
 
     def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        groups: tuple[list[int], list[int], list[int]] = ([], [], [])
         texts = [w.decode("utf-8", "replace") for w in words]
-        odd = np.array(["<|" in t for t in texts], bool)
-        ids, lengths = [self.ids], np.zeros(len(texts), np.int64)
-        order = np.r_[np.flatnonzero(~odd), np.flatnonzero(odd)]
-        plain = [t for t, o in zip(texts, odd, strict=True) if not o]
-        for k in range(0, len(plain), 2000):
-            part, lengths[order[k : k + len(plain[k : k + 2000])]] = self.encode_words(plain[k : k + 2000])
-            ids.append(part)
-        for k in np.flatnonzero(odd):
-            ids.append(np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, np.uint32))
-            lengths[k] = len(ids[-1])
-        first = np.empty(len(texts), np.int64)
-        first[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
-        known = np.r_[self.known, hashes]
+        for k, text in enumerate(texts):
+            normal = text == text.lower() and unicodedata.is_normalized("NFC", text) and len(text.split()) == 1
+            groups[2 if any(x in text for x in self.ALONE) else 0 if normal else 1].append(k)
+        ids, lengths, order = [self.ids], [], []
+        for group, tokenizer, most in zip(groups, (self.for_normal_words, self.tokenizer, self.tokenizer), (2000, 2000, 1), strict=True):
+            order += group
+            for k in range(0, len(group), most):
+                if most > 1:
+                    part, n = self.encode_words([texts[i] for i in group[k : k + most]], tokenizer)
+                else:
+                    part = np.array(tokenizer.encode(texts[group[k]], add_special_tokens=False).ids, np.uint32)
+                    n = np.array([len(part)])
+                ids.append(part)
+                lengths.append(n)
+        length = np.concatenate(lengths)
+        known = np.r_[self.known, hashes[order]]
         sort = np.argsort(known)
-        self.known, self.ids = known[sort], np.concatenate(ids)
-        self.first, self.length = np.r_[self.first, first][sort], np.r_[self.length, lengths][sort]
+        self.first = np.r_[self.first, len(self.ids) + np.cumsum(length) - length][sort]
+        self.known, self.length, self.ids = known[sort], np.r_[self.length, length][sort], np.concatenate(ids)
+
+    def split(self, block: Block) -> tuple[Block, Words]:
+        """The block's words in lower case, with a closing ``.`` or ``,`` apart."""
+        if b"<|" not in block.data.tobytes():  # special tokens are only known in lower case
+            block = Block(block.first, LOWER[block.data], block.offsets)
+        words = find_words(block)
+        last = block.data[words.end - 1]
+        letter = block.data[np.maximum(words.end - 2, 0)]
+        cut = ((last == 44) | (last == 46)) & (words.end - words.start > 1) & (letter >= 97) & (letter <= 122)
+        start, end = np.repeat(words.start, 1 + cut), np.repeat(words.end, 1 + cut)
+        second = np.flatnonzero(cut) + np.arange(1, cut.sum() + 1)
+        start[second] = end[second] - 1
+        end[second - 1] -= 1
+        return block, Words(start, end, words.bounds + np.r_[0, np.cumsum(cut)][words.bounds])
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """Row number and ids of every text; nulls count as empty."""
         for block in blocks(column):
-            words = find_words(block)
+            block, words = self.split(block)
             hashes = range_hashes(prefix_hashes(block.data), words.start, words.end)
             distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > self.max_words:
@@ -195,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     else ``size``) and ``ids`` (little-endian unsigned 32-bit integers).
 
     ``tokenizer_path`` names a tokenizer file, readable on every executor,
-    that never joins text across ASCII white space. NULL and empty texts are
+    that lower-cases and never joins text across white space. NULL and empty texts are
     one end id; repeated rows are packed as documents of their own; an empty
     table gives no pieces.
     """

@@ -9,17 +9,37 @@ from pyspark.sql import functions as F
 
 from mercato.llm.language_id import identify_languages
 from mercato.llm.link_trust import judge_pages
+from mercato.llm.near_duplicates import group_near_duplicates
+from mercato.llm.ngram_scores import score_documents
 from mercato.llm.packing import pack_documents
+from mercato.llm.repeated_spans import remove_repeated_spans
 from mercato.llm.samples import fold
 from mercato.llm.source_mix import mix_sources
 from mercato.llm.text_quality import judge_quality
 from mercato.llm.toxicity import score_toxicity
+from mercato.llm.vector_search import nearest_neighbours
 from mercato.sources.tables import read_table
 
 ALLOWED = ("org/", "com/fr/")
 BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with at least 85% common shingles of three words."""
+    return group_near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that repeat, with a checksum of the rest."""
+    left = remove_repeated_spans(read_table(spark, tables_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from learning."""
     docs = read_table(spark, tables_dir, "documents")
@@ -46,6 +66,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, tables_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every document's words follow from the rest of the corpus."""
+    return score_documents(read_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a training mix takes of every document."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
