@@ -17,6 +17,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,12 @@ class WordTokenizer:
                 yield block.first + i, ids[bounds[i] : bounds[i + 1]]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that its tasks share the words it knows."""
+    return WordTokenizer(path)
+
+
 class Windows:
     """Open windows by remaining room, in a segment tree whose nodes count the windows below them."""
 
@@ -229,7 +236,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
         end = np.array([end_id], np.uint32)
         run = Run(size)
