@@ -66,7 +66,7 @@ def learn_vocabulary(docs: DataFrame, least_share: float) -> Vocabulary:
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     known = common["n"].to_numpy(np.int64)[order]
-    return Vocabulary(words[order], np.r_[max(total - known.sum(), 1), known])
+    return Vocabulary(words[order], np.r_[total - known.sum(), known])
 
 
 def pair_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -98,12 +98,12 @@ def describe(column: pa.Array, common_words: list[str]) -> Iterator[tuple[Block,
         yield block, counts.astype(np.int64), (bytes_of @ _KIND_OF_BYTE).astype(np.int64), common
 
 
-def describe_texts(docs: DataFrame, common_words: list[str] = COMMON_WORDS) -> DataFrame:
+def describe_texts(docs: DataFrame) -> DataFrame:
     """A row of ``FEATURES`` for each document; all zero for NULL and empty texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, counts, kinds, common in describe(batch.column(2), common_words):
+            for block, counts, kinds, common in describe(batch.column(2), COMMON_WORDS):
                 part = batch.slice(block.first, len(block))
                 lists = [pa.FixedSizeListArray.from_arrays(h.ravel(), h.shape[1]).cast(pa.list_(pa.int64())) for h in (kinds, common)]
                 columns = [part.column(0), part.column(1), *map(pa.array, counts.T), *lists]
@@ -142,12 +142,13 @@ def judge_quality(
     features = stored(describe_texts(docs), "text-features")
     sums = [F.array(*[F.sum(F.element_at(c, i + 1)) for i in range(n)]).alias(c) for c, n in (("kinds", len(KINDS)), ("common", len(COMMON_WORDS) + 1))]
     languages = features.where("lang is not null and n_words > 0").groupBy("lang").agg(*sums).toPandas()
-    kinds, common = (np.array(languages[c].tolist(), float).reshape(len(languages), -1) for c in ("kinds", "common"))
+    kinds = np.array(languages["kinds"].tolist(), float).reshape(-1, len(KINDS))
+    common = np.array(languages["common"].tolist(), float).reshape(-1, len(COMMON_WORDS) + 1)
 
     def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for name, reference in (("kinds", kinds), ("common", common)):
-                here = np.array(rows.pop(name).tolist(), float).reshape(len(rows), -1)
+                here = np.array(rows.pop(name).tolist(), float)
                 rows[f"{name}_distance"] = jensen_shannon(here, reference).min(1) if len(reference) and len(rows) else 0.0
             yield rows
 
