@@ -117,18 +117,6 @@ def mean_duration(start: Column, end: Column, unit_micros: int = MICROS_PER_SECO
     return truncated_mean_from_parts(duration_sum(start, end), duration_count(start, end), unit_micros)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson correlation over pairs where both are non-NULL.
-
-    NULL, never an error, when there are fewer than two pairs or either side
-    is constant (Spark's ``corr`` would divide by zero there).
-    """
-    xd = x.cast("double")
-    yd = y.cast("double")
-    r = F.try_divide(F.regr_sxy(yd, xd), F.sqrt(F.regr_sxx(yd, xd) * F.regr_syy(yd, xd)))
-    return F.when(F.isnan(r), F.lit(None)).otherwise(r)
-
-
 def is_late(delivered: Column, estimated: Column) -> Column:
     """Delivered strictly after the estimate, compared as timestamps."""
     return delivered > estimated

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("true", "yes", "1")
 FALSE_WORDS = ("false", "no", "0")
 
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
+
 
 def strict_cast(c: Column, to_type: str, what: str) -> Column:
     """Cast ``c`` to ``to_type``; NULL stays NULL, a non-NULL value that does
@@ -27,8 +29,10 @@ def strict_cast(c: Column, to_type: str, what: str) -> Column:
 
 
 def strict_date(c: Column, what: str) -> Column:
-    """Text ``YYYY-MM-DD`` (optionally followed by a time) to its date part."""
-    return strict_cast(c, "date", what)
+    """Text ``YYYY-MM-DD``, optionally followed by a valid time, to its date part; other text raises an error."""
+    written = F.when(c.rlike(DATE_TEXT) & c.try_cast("timestamp_ntz").isNotNull(), c)
+    failed = F.raise_error(F.concat(F.lit(f"cannot parse {what} as a date: "), c))
+    return F.when(c.isNotNull() & written.isNull(), failed).otherwise(written.try_cast("date")).cast("date")
 
 
 def strict_decimal(c: Column, to_type: str, what: str) -> Column:

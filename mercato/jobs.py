@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import constraints, keys, profiles, rules
 from mercato.plans import approx, catalog, customers, funnel, logistics, marts, payments, reviews, scorecards, star
 from mercato.session import new_output_dir
+from mercato.sources import ingest
 from mercato.sources.schemas import SPECS
 from mercato.sources.tables import FUNNEL_TABLES, MARKETPLACE_TABLES, TableSet
 
@@ -22,6 +23,13 @@ def _t(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the tables, typed as in ``tables_dir``, under a new folder; list their columns."""
+    t = _t(spark, tables_dir)
+    delivered = {name: getattr(t, name).schema for name in MARKETPLACE_TABLES}
+    return ingest.create_tables(spark, new_output_dir(spark, "tables"), delivered)
+
+
 # Buyers and revenue
 
 
@@ -168,6 +176,10 @@ def payment_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.payment_type_counts(_t(spark, tables_dir).payments)
 
 
+def payment_split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.payment_split_orders(_t(spark, tables_dir).payments)
+
+
 def installment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.installment_ranges(_t(spark, tables_dir).payments)
 

@@ -203,7 +203,9 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame |
     """The stored Parquet table at ``path`` with the columns of ``like``, or None if absent."""
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

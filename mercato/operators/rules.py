@@ -32,17 +32,9 @@ MIN_NAME_LENGTH = 10
 MIN_MESSAGE_LENGTH = 5
 MAX_MESSAGE_LENGTH = 500
 
-# Java regular expressions for malformed city names. ``\p{L}`` is any letter
-# (accented ones included) and ``\z`` the very end of the text.
-CITY_PATTERNS = (
-    r"^[0-9]",  # starts with a digit
-    r"[0-9]\z",  # ends with a digit
-    r"\p{L}[0-9]",  # a letter followed by a digit
-    r"[0-9]\p{L}",  # a digit followed by a letter
-    r"[^\p{L}À-ÿ 0-9\-']",  # a character other than letters, digits, space, hyphen, apostrophe
-    r"^\s",  # leading whitespace
-    r"\s\z",  # trailing whitespace
-)
+# A well-formed city name: words of letters, hyphens and apostrophes with spaces between them. A number may be a word
+# of its own, but neither the first nor the last.
+CITY_NAME = r"^[\p{L}'-]+((( +[0-9]+)* +[\p{L}'-]+)+)?\z"
 
 
 @dataclass(frozen=True)
@@ -62,7 +54,7 @@ def _any(*cs: Column) -> Column:
 
 def _city_malformed() -> Column:
     city = F.col("customer_city")
-    return _any(city.isNull(), city == "", *[city.rlike(p) for p in CITY_PATTERNS])
+    return city.isNull() | ~city.rlike(CITY_NAME)
 
 
 def _col(name: str) -> Column:
@@ -269,11 +261,8 @@ def review_without_order(reviews: DataFrame, purchase_orders: DataFrame) -> Data
 
 def translation_unused(category_translation: DataFrame, products: DataFrame) -> DataFrame:
     """Translated categories that no product uses."""
-    return (
-        category_translation.select("product_category_name")
-        .distinct()
-        .join(products.select("product_category_name"), "product_category_name", "left_anti")
-    )
+    used = products.select("product_category_name").distinct()
+    return category_translation.select("product_category_name").distinct().join(used, "product_category_name", "left_anti")
 
 
 def category_untranslated(products: DataFrame, category_translation: DataFrame) -> DataFrame:
@@ -448,7 +437,7 @@ def flag_bad_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(
             tagged.select(
                 F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"),
+                F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("record"),
                 "broken_rules",
             )
         )
@@ -470,10 +459,8 @@ def mqls_without_deals(leads: DataFrame, deals: DataFrame) -> DataFrame:
 
 # DuckDB SQL of each rule: the rows it flags.
 CUSTOMER_STATE_TOO_LONG_SQL = "SELECT * FROM buyers WHERE length(customer_state) > 2"
-CUSTOMER_CITY_MALFORMED_SQL = r"""SELECT * FROM buyers WHERE customer_city IS NULL OR customer_city = ''
-  OR regexp_matches(customer_city, '^[0-9]') OR regexp_matches(customer_city, '[0-9]\z')
-  OR regexp_matches(customer_city, '\pL[0-9]') OR regexp_matches(customer_city, '[0-9]\pL')
-  OR regexp_matches(customer_city, '[^\pLÀ-ÿ 0-9\-'']') OR regexp_matches(customer_city, '^\s') OR regexp_matches(customer_city, '\s\z')"""
+CUSTOMER_CITY_MALFORMED_SQL = r"""SELECT * FROM buyers
+WHERE customer_city IS NULL OR NOT regexp_full_match(customer_city, '[\pL''-]+((( +[0-9]+)* +[\pL''-]+)+)?')"""
 APPROVED_BEFORE_PURCHASE_SQL = "SELECT * FROM purchase_orders WHERE order_approved_at < order_purchase_timestamp"
 CARRIER_BEFORE_APPROVAL_SQL = "SELECT * FROM purchase_orders WHERE order_delivered_carrier_date < order_approved_at"
 DELIVERED_AFTER_ESTIMATE_SQL = "SELECT * FROM purchase_orders WHERE order_delivered_customer_date > order_estimated_delivery_date"

@@ -1,12 +1,9 @@
 """Approximate aggregates for very large tables.
 
-* ``approx_people_by_state``: distinct people per state from HyperLogLog++
-  sketches (``approx_count_distinct``), merged map-side like any partial
-  aggregate, so memory per state is a few kilobytes however many people it
-  has. Small states, where an estimate is least useful and cheapest to
-  replace, are counted exactly: every state whose estimate is under
-  ``exact_below`` is recounted with an exact distinct restricted to those
-  states.
+* ``approx_people_by_state``: distinct people per state from theta sketches,
+  merged map-side like any partial aggregate. A sketch keeps up to 2**14
+  hashes, so smaller groups are counted exactly and the standard error of
+  larger ones is below 1%; memory per state is bounded however many people it has.
 * ``approx_delivery_quantiles``: median and 90th percentile of delivery time
   per state from ``percentile_approx`` (a mergeable quantile summary whose
   rank error is at most ``1/accuracy`` of the group's size).
@@ -18,28 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import seconds_between
-from mercato.plans.common import join_on_key
 
 
-def approx_people_by_state(buyers: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct non-NULL people per buyer state (NULL state a group).
-
-    With ``rsd`` = 0.02 the estimate is well within 5% of the exact count
-    for large states; states estimated under ``exact_below`` get the exact
-    count instead.
-    """
-    estimates = buyers.groupBy("customer_state").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < exact_below).select("customer_state")
-    exact = (
-        join_on_key(buyers.select("customer_state", "customer_unique_id"), small, ["customer_state"], "left_semi")
-        .groupBy("customer_state")
-        .agg(F.count_distinct("customer_unique_id").alias("exact"))
-    )
-    return join_on_key(estimates, exact, ["customer_state"]).select(
-        "customer_state", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("occurrence")
-    )
+def approx_people_by_state(buyers: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL people per buyer state (NULL state a group),
+    within 5% of the exact count and exact below ``2**log_size`` people."""
+    sketch = F.theta_sketch_agg("customer_unique_id", log_size)
+    people = F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+    return buyers.groupBy("customer_state").agg(people.alias("occurrence"))
 
 
 def approx_delivery_quantiles(buyers: DataFrame, purchase_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

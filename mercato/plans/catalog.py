@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import dec0, exact_mean_from_parts, percent, rounded_ratio, unscaled
+from mercato.functions.metrics import dec0, exact_mean_from_parts, int_div, percent, rounded_ratio, unscaled
 from mercato.plans.common import CATEGORY, ENGLISH, join_on_key, product_categories
 from mercato.plans.logistics import delivery_per_product
 
@@ -124,14 +124,21 @@ def weight_price_correlation(products: DataFrame, order_items: DataFrame) -> Dat
         F.min("cmin").alias("cmin"),
         F.max("cmax").alias("cmax"),
     )
-    d = {c: F.col(c).cast("double") for c in ("n", "sw", "sw2", "sc", "sc2", "swc")}
-    sxx = d["n"] * d["sw2"] - d["sw"] * d["sw"]
-    syy = d["n"] * d["sc2"] - d["sc"] * d["sc"]
-    sxy = d["n"] * d["swc"] - d["sw"] * d["sc"]
-    degenerate = (F.col("n") < 2) | (F.col("wmin") == F.col("wmax")) | (F.col("cmin") == F.col("cmax"))
-    r = F.when(degenerate | F.col("n").isNull(), F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-    )
+    # Moments around whole numbers near the means, still exact: nearly constant values keep all their digits.
+    for side, total in (("w", "sw"), ("c", "sc")):
+        m = m.withColumn(f"m{side}", int_div(F.col(total), F.col("n")))
+    n, mw, mc = (F.col(c) for c in ("n", "mw", "mc"))
+
+    def around(moment: str, a: Column, sum_a: str, b: Column, sum_b: str) -> Column:
+        return dec0(F.col(moment) - dec0(a * F.col(sum_b)) - dec0(b * F.col(sum_a)) + dec0(dec0(a * b) * n)).cast("double")
+
+    off_w = dec0(F.col("sw") - dec0(mw * n)).cast("double")
+    off_c = dec0(F.col("sc") - dec0(mc * n)).cast("double")
+    sxx = around("sw2", mw, "sw", mw, "sw") - off_w * off_w / n
+    syy = around("sc2", mc, "sc", mc, "sc") - off_c * off_c / n
+    sxy = around("swc", mw, "sw", mc, "sc") - off_w * off_c / n
+    constant = (F.col("wmin") == F.col("wmax")) | (F.col("cmin") == F.col("cmax"))
+    r = F.when((n >= 2) & ~constant, sxy / (F.sqrt(sxx) * F.sqrt(syy)))
     # Presented to 12 decimal places: beyond that, floating-point evaluation order shows.
     return m.select(F.round(r, CORRELATION_DECIMALS).alias("weight_price_corr"))
 

@@ -33,12 +33,6 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def rank_by(df: DataFrame, measure: str, key: str, descending: bool) -> DataFrame:
-    """Sort by a measure, ties by the key, NULL keys last."""
-    order = F.col(measure).desc() if descending else F.col(measure).asc_nulls_last()
-    return df.orderBy(order, F.col(key).asc_nulls_last())
-
-
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, buckets: int = 32, how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` when one key value may hold a large
     share of ``big``'s rows.

@@ -70,9 +70,9 @@ def closed_ids(deals: DataFrame) -> DataFrame:
 
 def lead_conversion(leads: DataFrame, deals: DataFrame, *group: str) -> DataFrame:
     """Per group: ``total_mqls`` (distinct lead ids) and ``closed_mqls``."""
-    ids = leads.where(F.col("mql_id").isNotNull()).select(*group, "mql_id").distinct()
+    ids = leads.select(*group, "mql_id").distinct()  # a group whose leads all lack an id counts none but stays
     flagged = ids.join(closed_ids(deals), "mql_id", "left")
-    agg = [F.count(F.lit(1)).alias("total_mqls"), F.count("closed").alias("closed_mqls")]
+    agg = [F.count("mql_id").alias("total_mqls"), F.count("closed").alias("closed_mqls")]
     return flagged.groupBy(*group).agg(*agg) if group else flagged.agg(*agg)
 
 
@@ -109,13 +109,13 @@ def conversion_by_origin(leads_raw: DataFrame, deals_raw: DataFrame) -> DataFram
 
 
 CONVERSION_BY_ORIGIN_SQL = """
-WITH ids AS (SELECT DISTINCT coalesce(origin, 'unknown_origin') AS origin, mql_id FROM leads_raw WHERE mql_id IS NOT NULL),
+WITH ids AS (SELECT DISTINCT coalesce(origin, 'unknown_origin') AS origin, mql_id FROM leads_raw),
 c AS (SELECT DISTINCT mql_id FROM deals_raw WHERE mql_id IS NOT NULL),
-t AS (SELECT ids.origin, CAST(count(*) AS BIGINT) AS total_mqls, CAST(count(c.mql_id) AS BIGINT) AS closed_mqls
+t AS (SELECT ids.origin, CAST(count(ids.mql_id) AS BIGINT) AS total_mqls, CAST(count(c.mql_id) AS BIGINT) AS closed_mqls
   FROM ids LEFT JOIN c ON ids.mql_id = c.mql_id GROUP BY ids.origin)
 SELECT origin, total_mqls, closed_mqls,
-  CAST(CAST((2 * 10000 * CAST(closed_mqls AS HUGEINT) + total_mqls) // (2 * total_mqls) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) AS conversion_rate
-FROM t ORDER BY conversion_rate DESC, origin
+  CAST(CASE WHEN total_mqls = 0 THEN NULL ELSE CAST((2 * 10000 * CAST(closed_mqls AS HUGEINT) + total_mqls) // (2 * total_mqls) AS DECIMAL(18,0)) * 0.0001 END AS DECIMAL(10,4)) AS conversion_rate
+FROM t ORDER BY conversion_rate DESC NULLS LAST, origin
 """
 
 # DuckDB text of the typed deals, shared by the oracle queries below.

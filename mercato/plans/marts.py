@@ -201,8 +201,9 @@ def acquired_seller_outcomes(
         .distinct()
     )
     origins = acquired.select("origin").distinct()
+    sold = order_items.join(acquired.select("seller_id").distinct(), "seller_id", "left_semi")
     outcomes = (
-        by_order(order_items)
+        by_order(sold)
         .groupBy("order_id", "seller_id")
         .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue"))
         .join(

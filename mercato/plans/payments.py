@@ -9,10 +9,10 @@ are computed once per order before meeting the payments on the unique
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import exact_mean_from_parts, percent_where
+from mercato.functions.metrics import exact_mean_from_parts, percent, percent_where, unscaled
 from mercato.plans.customers import order_revenue
 
 
@@ -124,3 +124,41 @@ SELECT p.payment_type,
 FROM payments p JOIN v ON p.order_id = v.order_id
 GROUP BY p.payment_type ORDER BY avg_order_value DESC, p.payment_type NULLS LAST
 """
+
+
+def payment_split_orders(payments: DataFrame) -> DataFrame:
+    """Orders paid with two or more payment types: rows, value and share of each type.
+
+    Rows without a type are a part of their own; NULL values count as 0. The
+    share is NULL for an order that paid nothing.
+    """
+    paid = F.coalesce("payment_value", F.lit(0).cast("decimal(10,2)"))
+    parts = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum(paid).cast("decimal(20,2)").alias("type_value"))
+    )
+    order = Window.partitionBy("order_id")  # at most one row for each payment type
+    return (
+        parts.withColumn("_types", F.count("payment_type").over(order))
+        .withColumn("total_paid", F.sum("type_value").over(order).cast("decimal(20,2)"))
+        .where(F.col("_types") > 1)
+        .select(
+            "order_id",
+            "payment_type",
+            "payments",
+            "type_value",
+            "total_paid",
+            percent(unscaled(F.col("type_value"), 2), unscaled(F.col("total_paid"), 2), precision=20).alias("share_pct"),
+        )
+    )
+
+
+PAYMENT_SPLIT_ORDERS_SQL = """
+WITH parts AS (SELECT order_id, payment_type, count(*) AS payments, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(20,2)) AS type_value
+  FROM payments WHERE order_id IS NOT NULL GROUP BY order_id, payment_type),
+whole AS (SELECT order_id, CAST(sum(type_value) AS DECIMAL(20,2)) AS total_paid FROM parts GROUP BY order_id HAVING count(payment_type) > 1)
+SELECT order_id, payment_type, CAST(payments AS BIGINT) AS payments, type_value, total_paid,
+  CAST(CASE WHEN total_paid = 0 THEN NULL ELSE CAST((2 * 10000 * CAST(type_value * 100 AS HUGEINT) + CAST(total_paid * 100 AS HUGEINT)) // (2 * CAST(total_paid * 100 AS HUGEINT)) AS DECIMAL(18,0)) * 0.01 END AS DECIMAL(20,2)) AS share_pct
+FROM parts JOIN whole USING (order_id)
+"""

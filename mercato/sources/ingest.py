@@ -20,6 +20,7 @@ and counted as a warning rather than rejected.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,17 +68,43 @@ def read_text_export(spark: SparkSession, path: str, columns: list[str]) -> Data
     return read_csv_export(spark, path, schema, multi_line=True)
 
 
-def create_tables(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Declare every table as an empty typed Parquet table under ``out_dir``
-    (existing tables are left as they are) and return the declared columns:
-    ``table_name``, ``column_name``, ``data_type``, ``in_key``."""
-    from mercato.sources.schemas import SPECS
+def create_tables(spark: SparkSession, out_dir: str, delivered: Mapping[str, T.StructType] | None = None) -> DataFrame:
+    """Declare the marketplace tables, leads, deals and their two text staging tables as empty Parquet tables.
 
+    They go to ``<out_dir>/<table>``; tables that exist are left as they are.
+    ``delivered`` may give marketplace tables other columns than declared;
+    reviews get their key first. Returns one row for each column:
+    ``namespace``, ``table_name``, ``position``, ``column_name``,
+    ``data_type`` and ``required``.
+    """
+    tables = []
+    for spec in MARKETPLACE_SPECS:
+        schema = (delivered or {}).get(spec.name)
+        fields = spec.schema().fields if schema is None else schema.fields
+        if spec.name == "reviews" and fields[0].name != "review_key":
+            fields = [T.StructField("review_key", T.LongType()), *fields]
+        tables.append(("ecommerce", spec.name, fields, {*spec.key, *spec.not_null}))
+    for spec in (LEADS, DEALS):
+        text = [T.StructField(c, T.StringType()) for c in spec.column_names]
+        tables += [("marketing", spec.name, spec.schema().fields, {*spec.key}), ("marketing", f"{spec.name}_staging", text, set())]
     listing = []
-    for name, spec in SPECS.items():
-        spark.createDataFrame([], spec.schema()).write.mode("ignore").parquet(os.path.join(out_dir, name))
-        listing += [(name, c, t, c in spec.key) for c, t in spec.columns]
-    return spark.createDataFrame(listing, "table_name string, column_name string, data_type string, in_key boolean")
+    for namespace, name, fields, required in tables:
+        spark.createDataFrame([], T.StructType(fields)).write.mode("ignore").parquet(os.path.join(out_dir, name))
+        listing += [(namespace, name, i, f.name, f.dataType.simpleString(), f.name in required) for i, f in enumerate(fields, 1)]
+    columns = "namespace string, table_name string, position int, column_name string, data_type string, required boolean"
+    return spark.createDataFrame(listing, columns)
+
+
+def load_funnel_csv(spark: SparkSession, leads_csv: str, deals_csv: str, out_dir: str) -> DataFrame:
+    """Store both funnel exports as text staging tables in the new folder ``out_dir``, unchanged.
+
+    Returns their rows with ``table_name``; columns that an export lacks are NULL.
+    """
+    staged = []
+    for spec, path in ((LEADS, leads_csv), (DEALS, deals_csv)):
+        rows = stage(read_text_export(spark, path, list(spec.column_names)), os.path.join(out_dir, f"{spec.name}_staging"))
+        staged.append(rows.select(F.lit(spec.name).alias("table_name"), "*"))
+    return staged[0].unionByName(staged[1], allowMissingColumns=True)
 
 
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -153,6 +180,7 @@ def orphans_or_null(deals: DataFrame, sellers: DataFrame) -> int:
 
 __all__ = [
     "create_tables",
+    "load_funnel_csv",
     "read_text_export",
     "read_csv_export",
     "read_reviews_csv",

@@ -252,3 +252,50 @@ def test_rule_counts_share_one_aggregate(spark):
     assert counts["product_name_short"] == 1
     tagged = rules.tag_row_rules(p, "products").where(F.col("product_id") == "p2").first()
     assert tagged.broken_rules == []
+
+
+def test_correlation_of_nearly_constant_prices(spark):
+    """Made-up sales whose prices differ by cents around five million: r is 0.5 exactly."""
+    p = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "product_id string, product_weight_g int")
+    i = spark.createDataFrame([("a", "5000000.00"), ("b", "5000000.02"), ("c", "5000000.01")], "product_id string, price string")
+    i = i.withColumn("price", F.col("price").cast("decimal(10,2)"))
+    assert catalog.weight_price_correlation(p, i).first()[0] == 0.5
+    assert catalog.weight_price_correlation(p.withColumn("product_weight_g", F.lit(7)), i).first()[0] is None
+    assert catalog.weight_price_correlation(p, i.where("false")).first()[0] is None
+
+
+@pytest.mark.parametrize("text", ["2018", "2018-1", "2018-01-01 banana", "2018-02-30", "", " 2018-01-01", "2018-01-01 25:00:00"])
+def test_unreadable_dates_fail(spark, text):
+    from mercato.functions.parse import strict_date
+
+    with pytest.raises(Exception, match="cannot parse day"):
+        spark.createDataFrame([(text,)], "d string").select(strict_date(F.col("d"), "day")).collect()
+
+
+def test_readable_dates(spark):
+    from mercato.functions.parse import strict_date
+
+    texts = ["2018-01-31", "2018-01-31 23:59:59", "2018-01-31T10:00", "2018-01-31 10:00:00.123", None]
+    found = spark.createDataFrame([(t,) for t in texts], "d string").select(strict_date(F.col("d"), "day")).collect()
+    assert [str(r[0]) for r in found] == ["2018-01-31"] * 4 + ["None"]
+
+
+def test_origin_without_lead_ids_stays(spark):
+    from mercato.plans import funnel
+
+    leads = spark.createDataFrame([(None, "ads"), (None, "ads"), ("m1", None)], "mql_id string, origin string")
+    deals = spark.createDataFrame([("m1",), (None,)], "mql_id string")
+    found = {r.origin: tuple(r)[1:] for r in funnel.conversion_by_origin(leads, deals).collect()}
+    assert found["ads"] == (0, 0, None)
+    assert found["unknown_origin"][:2] == (1, 1)
+
+
+def test_people_sketches_keep_their_bound(spark):
+    """Made-up buyers: 2,000 small states, and one of 60,000 people."""
+    from mercato.plans.approx import approx_people_by_state
+
+    small = spark.range(200_000).select((F.col("id") % 2000).cast("string").alias("customer_state"), (F.col("id") % 50_000).cast("string").alias("customer_unique_id"))
+    large = spark.range(60_000).select(F.lit("all").alias("customer_state"), F.col("id").cast("string").alias("customer_unique_id"))
+    found = {r.customer_state: r.occurrence for r in approx_people_by_state(small.unionByName(large)).collect()}
+    assert abs(found.pop("all") - 60_000) < 3_000
+    assert set(found.values()) == {25}

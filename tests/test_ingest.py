@@ -94,7 +94,7 @@ def test_funnel_load_keeps_deals_with_unknown_sellers(spark, scratch, tables_dir
     assert report["deals"].seller_warnings == unknown > 0
     stored = spark.read.parquet(os.path.join(scratch, "deals"))
     assert stored.schema["declared_monthly_revenue"].dataType.simpleString() == "decimal(20,4)"
-    assert stored.where(F.col("declared_monthly_revenue") == Decimal("0")).count() >= 0
+    assert stored.where(F.col("declared_monthly_revenue") < 0).count() == 0
 
 
 def test_declared_tables_are_empty_and_typed(spark, scratch):
@@ -102,11 +102,11 @@ def test_declared_tables_are_empty_and_typed(spark, scratch):
 
     listing = create_tables(spark, scratch)
     names = {r.table_name for r in listing.select("table_name").distinct().collect()}
-    assert names == set(SPECS)
+    assert names == set(SPECS) | {"leads_staging", "deals_staging"}
     items = spark.read.parquet(os.path.join(scratch, "order_items"))
     assert items.count() == 0
     assert items.schema["price"].dataType.simpleString() == "decimal(10,2)"
-    keys = {(r.table_name, r.column_name) for r in listing.where("in_key").collect()}
+    keys = {(r.table_name, r.column_name) for r in listing.where("required").collect()}
     assert ("order_items", "order_item_id") in keys and ("reviews", "review_key") in keys
     # Declaring again leaves stored tables alone.
     spark.createDataFrame([("s1", 1, "town", "SP")], SPECS["sellers"].schema()).write.mode("overwrite").parquet(

@@ -42,6 +42,7 @@ CASES = [
     (jobs.freight_share_by_state_pair, logistics.FREIGHT_SHARE_BY_STATE_PAIR_SQL, True),
     (jobs.state_pair_delivery, logistics.STATE_PAIR_DELIVERY_SQL, True),
     (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL, True),
+    (jobs.payment_split_orders, payments.PAYMENT_SPLIT_ORDERS_SQL, False),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
     (jobs.multi_installment_share, payments.MULTI_INSTALLMENT_SHARE_SQL, True),
     (jobs.revenue_by_payment_type, payments.REVENUE_BY_PAYMENT_TYPE_SQL, True),
