@@ -1,22 +1,29 @@
 """Where jobs store what they write.
 
-Stored tables, checkpoints and stream logs go under the shared folder the
-cluster names in ``spark.checkpoint.dir``, never under a machine-local
-temporary folder, so they survive the loss of any executor.
+Stored tables, checkpoints and stream state go under the shared folder the
+cluster names in ``spark.checkpoint.dir``, so they survive the loss of any
+executor. Only a session that runs in this one process, as in tests, may go
+without the setting; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; an error if it is not set."""
+    """The session's ``spark.checkpoint.dir``; an error if a cluster doesn't set it."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

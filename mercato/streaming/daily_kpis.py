@@ -1,18 +1,10 @@
 """Daily orders and item revenue, kept current as order and item exports stream in.
 
-Two streaming queries share the order stream:
-
-* order counts: each micro-batch of orders is counted per purchase date;
-* revenue: orders and items are joined as two streams on ``order_id``.
-  Spark keeps both sides in its state store, keyed by ``order_id``, so an
-  item arriving before its order waits for it and each batch only looks up
-  its own keys. There is no watermark, so no late row is ever dropped; run
-  with the RocksDB state store provider when the state is large.
-
-Each query writes its per-batch totals into that batch's own partition of a
-log (``_epoch=<batch id>``, overwritten on replay), and its checkpoint
-records progress, so a restart neither loses nor repeats rows. The day table
-is the sum of the logged totals per date.
+Both exports form one stream. Stored by buckets of the order id are each
+order's date and the summed price of its items, which wait there if the order
+has not arrived yet; next to them, each bucket's part of the day table. A
+batch updates only the buckets it touches, so no row is kept in the stream's
+own state and none is ever too late. The day table is the sum over buckets.
 """
 
 from __future__ import annotations
@@ -21,46 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.streaming.upsert import read_log, write_epoch
-
-
-def start_daily_kpis(
-    orders: DataFrame, items: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start both queries over an order stream and an item stream (streaming
-    DataFrames with the order and item columns); logs live under ``state_dir``."""
-    dates = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    counts_log, revenue_log = f"{state_dir}/order_counts", f"{state_dir}/revenue"
-
-    def log_counts(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders")), counts_log, epoch)
-
-    def log_revenue(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.groupBy("purchase_date").agg(F.sum("price").alias("revenue")), revenue_log, epoch)
+from mercato.streaming.store import BucketStore
+from mercato.streaming.upsert import start, touched_buckets
 
-    joined = dates.join(items.select("order_id", "price"), "order_id")
-    started = []
-    for name, stream, sink in (("orders", dates, log_counts), ("revenue", joined, log_revenue)):
-        writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/{name}")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        started.append(writer.start())
-    return started
+PARTS = "order_id string, purchase_date date, orders bigint, revenue decimal(38,2)"
+DAYS = "purchase_date date, orders bigint, revenue decimal(38,2)"
 
 
-def daily_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current day table: ``purchase_date``, ``orders``, ``revenue`` (0.00 when none)."""
-    counts = read_log(spark, f"{state_dir}/order_counts")
-    if counts is None:
-        return spark.createDataFrame([], "purchase_date date, orders bigint, revenue decimal(20,2)")
-    per_day = counts.groupBy("purchase_date").agg(F.sum("orders").alias("orders"))
-    revenue = read_log(spark, f"{state_dir}/revenue")
-    if revenue is not None:
-        per_day_rev = revenue.groupBy(F.col("purchase_date").alias("_d")).agg(F.sum("revenue").alias("revenue"))
-        per_day = per_day.join(per_day_rev, per_day["purchase_date"].eqNullSafe(per_day_rev["_d"]), "left").drop("_d")
-    else:
-        per_day = per_day.withColumn("revenue", F.lit(None).cast("decimal(20,2)"))
-    return per_day.select(
-        "purchase_date",
-        F.col("orders").cast("bigint").alias("orders"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+def start_daily_kpis(orders: DataFrame, items: DataFrame, table_path: str, checkpoint_path: str, buckets: int = 32, **trigger) -> StreamingQuery:
+    """Start updating the day table at ``table_path`` from an order stream and an item stream."""
+    store = BucketStore(orders.sparkSession, table_path, buckets)
+    nothing = F.lit(None)
+    dated = orders.select(
+        "order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"), F.lit(1).cast("bigint").alias("orders"), nothing.cast("decimal(38,2)").alias("revenue")
     )
+    sold = items.select("order_id", nothing.cast("date").alias("purchase_date"), F.lit(0).cast("bigint").alias("orders"), F.col("price").cast("decimal(38,2)").alias("revenue"))
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        touched = touched_buckets(rows.select(store.bucket("order_id").alias("bucket")))
+        if not touched:
+            return
+        before = {b: v for b, v in store.versions(batch).items() if b in touched}
+        parts = rows.unionByName(store.read("orders", PARTS, before)).withColumn("is_order", F.col("orders") > 0)
+        parts = parts.groupBy("order_id", "purchase_date", "is_order").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+        parts = parts.withColumn("bucket", store.bucket("order_id"))
+        prices = parts.where("not is_order and order_id is not null").select("order_id", F.col("revenue").alias("price"))
+        days = parts.where("is_order").drop("revenue").join(prices, "order_id", "left")
+        revenue = F.sum(F.coalesce(F.col("price") * F.col("orders"), F.lit(0))).cast("decimal(38,2)")
+        days = days.groupBy("bucket", "purchase_date").agg(F.sum("orders").alias("orders"), revenue.alias("revenue"))
+        store.write(batch, touched, {"orders": parts.drop("is_order"), "days": days})
+
+    return start(dated.unionByName(sold), merge, checkpoint_path, **trigger)
+
+
+def daily_kpis(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current day table: ``purchase_date`` (NULL for orders without one), ``orders``, ``revenue`` (0.00 when none)."""
+    store = BucketStore(spark, table_path)
+    days = store.read("days", DAYS, store.versions())
+    return days.groupBy("purchase_date").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))

@@ -1,95 +1,74 @@
 """Keep a stored table current from a stream of export files, by key.
 
-Each micro-batch is appended to a change log, partitioned by the batch id
-(``_epoch``) and written with ``overwrite`` into that batch's own partition,
-so replaying a batch after a failure rewrites the same rows instead of
-adding repeats. The stream's checkpoint (under the shared folder) records
-which files were consumed, so a restarted query resumes where it stopped.
-
-The current table is read from the log: per key, the row that is greatest
-by the caller's ordering columns, then by arrival (batch id, file name,
-position in the batch). One shuffle on the key with partial aggregation
-(``max_by``) resolves it; appends never rewrite earlier data. ``compact``
-folds a log into a snapshot when it grows long.
+Each micro-batch is merged into the buckets of the stored table that its keys
+fall into (see ``store``), so the table is right after every batch. For each
+key the row wins that is greatest by the caller's ordering columns, then by
+arrival: the export file's modification time, its name, and the row's place
+in it. Arrival is stored with the row, so the outcome doesn't depend on how
+files are grouped into batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-ARRIVAL = ("_epoch", "_file", "_pos")
+from mercato.streaming.store import BucketStore
 
+ARRIVAL = "_arrival"
+ARRIVAL_TYPE = "struct<time: timestamp, file: string, place: bigint>"
 
-def read_export_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of Parquet export files in ``folder`` read with a declared schema,
-    oldest file first, with the source file name of every row."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(folder)
-        .withColumn("_file", F.input_file_name())
-    )
 
+def read_export_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A stream of Parquet export files in ``folder`` read with a declared schema, with each row's arrival."""
+    meta = F.col("_metadata")
+    arrival = F.struct(meta["file_modification_time"].alias("time"), meta["file_path"].alias("file"), meta["row_index"].alias("place"))
+    return spark.readStream.schema(schema).parquet(folder).select("*", arrival.alias(ARRIVAL))
 
-def write_epoch(df: DataFrame, log_path: str, epoch: int) -> None:
-    """Write one micro-batch into its own partition of a log. A replay of the
-    same batch replaces only what an earlier attempt of that batch wrote."""
-    df.write.mode("overwrite").parquet(f"{log_path}/_epoch={epoch}")
+
+def start(stream: DataFrame, merge, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Run ``merge(rows, batch number)`` on every micro-batch."""
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    return sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+
+
+def stored_schema(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def start_upsert(
-    stream: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True, query_name: str | None = None
+    stream: DataFrame, table_path: str, checkpoint_path: str, key: Sequence[str], order_by: Sequence[str] = (), buckets: int = 32, **trigger
 ) -> StreamingQuery:
-    """Start logging ``stream`` (from :func:`read_export_stream`) to ``log_path``."""
-    columns = [c for c in stream.columns if c != "_file"]
-
-    def log_batch(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*columns, "_file", F.monotonically_increasing_id().alias("_pos"))
-        write_epoch(rows, log_path, epoch)
-
-    writer = stream.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint_path)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """All logged rows with ``_epoch``, or None before the first batch."""
-    try:
-        return spark.read.parquet(log_path)
-    except AnalysisException:
-        return None
-
-
-def current_rows(log: DataFrame, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the logged row greatest by ``order_by`` (NULL lowest), then by arrival."""
-    rank = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in ARRIVAL])
-    row = F.struct(*[F.col(c) for c in columns])
-    return log.groupBy(*key).agg(F.max_by(row, rank).alias("_row")).select("_row.*")
-
-
-def current_table(
-    spark: SparkSession, log_path: str, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The current table kept by :func:`start_upsert`."""
-    log = read_log(spark, log_path)
-    if log is None:
-        raise RuntimeError(f"no batch has been logged at {log_path}")
-    return current_rows(log, key, order_by, columns)
-
-
-def compact(
-    spark: SparkSession, log_path: str, snapshot_path: str, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Write the current table as a snapshot into the new folder
-    ``snapshot_path`` and return it read back; a new log can then start from
-    that snapshot."""
-    current_table(spark, log_path, key, order_by, columns).write.mode("errorifexists").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    """Start merging ``stream`` (from :func:`read_export_stream`) into the stored table at ``table_path``.
+
+    NULLs in ``order_by`` rank lowest; NULL keys are equal to each other.
+    """
+    store = BucketStore(stream.sparkSession, table_path, buckets)
+    schema = stored_schema(stream.schema)
+    rank = F.struct(*order_by, ARRIVAL)
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        touched = touched_buckets(rows.select(store.bucket(*key).alias("bucket")))
+        if not touched:
+            return
+        before = {b: v for b, v in store.versions(batch).items() if b in touched}
+        both = rows.unionByName(store.read("rows", schema, before))
+        newest = both.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), rank).alias("row")).select("row.*")
+        store.write(batch, touched, {"rows": newest.withColumn("bucket", store.bucket(*key))})
+
+    return start(stream, merge, checkpoint_path, **trigger)
+
+
+def current_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`start_upsert` keeps, with the columns of ``schema``."""
+    store = BucketStore(spark, table_path)
+    rows = store.read("rows", f"{stored_schema(schema)}, {ARRIVAL} {ARRIVAL_TYPE}", store.versions())
+    return rows.select(*schema.fieldNames())

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from mercato.sources.schemas import ORDER_ITEMS, PURCHASE_ORDERS
 from mercato.streaming.daily_kpis import daily_kpis, start_daily_kpis
+from mercato.streaming.store import BucketStore
 from mercato.streaming.upsert import current_table, read_export_stream, start_upsert
 
 T = dt.datetime
@@ -30,61 +31,72 @@ def order(oid, day, status="delivered"):
     return (oid, "c1", status, T(2022, 1, day, 12), None, None, None, None)
 
 
+def orders_table(spark, path):
+    return {r.order_id: r.order_status for r in current_table(spark, path, PURCHASE_ORDERS.schema()).collect()}
+
+
 def test_later_file_wins_and_restart_resumes(spark, scratch):
     schema = PURCHASE_ORDERS.schema()
-    watched, log, ckpt = (os.path.join(scratch, d) for d in ("in", "log", "ckpt"))
+    watched, table, ckpt = (os.path.join(scratch, d) for d in ("in", "table", "ckpt"))
     now = time.time() - 1000
     drop_file(spark, [order("o1", 1), order("o2", 2)], schema, watched, "f0", now)
 
     def run():
-        start_upsert(read_export_stream(spark, watched, schema), log, ckpt).awaitTermination()
+        start_upsert(read_export_stream(spark, watched, schema), table, ckpt, ["order_id"], buckets=4).awaitTermination()
 
     run()
+    assert orders_table(spark, table) == {"o1": "delivered", "o2": "delivered"}
     drop_file(spark, [order("o2", 2, "canceled"), order("o3", 3)], schema, watched, "f1", now + 1)
     run()
     run()
-    table = {r.order_id: r.order_status for r in current_table(spark, log, ["order_id"], [], PURCHASE_ORDERS.column_names).collect()}
-    assert table == {"o1": "delivered", "o2": "canceled", "o3": "delivered"}
+    assert orders_table(spark, table) == {"o1": "delivered", "o2": "canceled", "o3": "delivered"}
+
+
+def test_grouping_of_files_into_batches_does_not_matter(spark, scratch):
+    schema = PURCHASE_ORDERS.schema()
+    now = time.time() - 1000
+    # The later file has the smaller name; its own last row wins.
+    files = [("z", [order("o1", 1, "created"), order("o2", 1)], now), ("a", [order("o1", 1, "approved"), order("o1", 1, "shipped")], now + 5)]
+    found = []
+    for apart in (True, False):
+        watched, table, ckpt = (os.path.join(scratch, f"{d}{apart}") for d in ("in", "table", "ckpt"))
+        for k, (name, rows, mtime) in enumerate(files):
+            drop_file(spark, rows, schema, watched, name, mtime)
+            if apart or k == len(files) - 1:
+                start_upsert(read_export_stream(spark, watched, schema), table, ckpt, ["order_id"]).awaitTermination()
+        found.append(orders_table(spark, table))
+    assert found == [{"o1": "shipped", "o2": "delivered"}] * 2
+
+
+def test_a_repeated_batch_starts_from_the_one_before(spark, scratch):
+    store = BucketStore(spark, os.path.join(scratch, "table"), 4)
+
+    def rows(*values):
+        return spark.createDataFrame([(v, 1) for v in values], "v string, bucket int")
+
+    store.write(0, [1], {"t": rows("first")})
+    store.write(1, [1], {"t": rows("failed after writing")})
+    assert [r.v for r in store.read("t", "v string", store.versions(before=1)).collect()] == ["first"]
+    store.write(1, [1], {"t": rows("again")})
+    assert [r.v for r in store.read("t", "v string", store.versions()).collect()] == ["again"]
 
 
 def test_items_before_their_order_still_count(spark, scratch):
     orders_dir, items_dir = os.path.join(scratch, "orders"), os.path.join(scratch, "items")
-    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    table, ckpt = os.path.join(scratch, "days"), os.path.join(scratch, "ckpt")
     now = time.time() - 1000
 
     def item(oid, n, price):
         return (oid, n, "p1", "s1", T(2022, 1, 5), Decimal(price), Decimal("1.00"))
 
     def run():
-        for q in start_daily_kpis(
-            read_export_stream(spark, orders_dir, PURCHASE_ORDERS.schema()).drop("_file"),
-            read_export_stream(spark, items_dir, ORDER_ITEMS.schema()).drop("_file"),
-            state,
-            ckpt,
-        ):
-            q.awaitTermination()
+        orders = read_export_stream(spark, orders_dir, PURCHASE_ORDERS.schema())
+        start_daily_kpis(orders, read_export_stream(spark, items_dir, ORDER_ITEMS.schema()), table, ckpt).awaitTermination()
+        return {r.purchase_date: (r.orders, r.revenue) for r in daily_kpis(spark, table).collect()}
 
     drop_file(spark, [order("o1", 1)], PURCHASE_ORDERS.schema(), orders_dir, "o0", now)
     # The item of o2 arrives before o2 itself.
     drop_file(spark, [item("o1", 1, "10.00"), item("o2", 1, "7.50")], ORDER_ITEMS.schema(), items_dir, "i0", now)
-    run()
+    assert run() == {dt.date(2022, 1, 1): (1, Decimal("10.00"))}
     drop_file(spark, [order("o2", 1), order("o3", 2)], PURCHASE_ORDERS.schema(), orders_dir, "o1", now + 1)
-    run()
-    got = {r.purchase_date: (r.orders, r.revenue) for r in daily_kpis(spark, state).collect()}
-    assert got == {dt.date(2022, 1, 1): (2, Decimal("17.50")), dt.date(2022, 1, 2): (1, Decimal("0.00"))}
-
-
-def test_compaction_snapshot_equals_the_current_table(spark, scratch):
-    from mercato.streaming.upsert import compact
-
-    schema = PURCHASE_ORDERS.schema()
-    watched, log, ckpt = (os.path.join(scratch, d) for d in ("in", "log", "ckpt"))
-    now = time.time() - 1000
-    drop_file(spark, [order("o1", 1), order("o2", 2)], schema, watched, "f0", now)
-    drop_file(spark, [order("o1", 1, "shipped")], schema, watched, "f1", now + 1)
-    start_upsert(read_export_stream(spark, watched, schema), log, ckpt).awaitTermination()
-    cols = PURCHASE_ORDERS.column_names
-    current = current_table(spark, log, ["order_id"], [], cols)
-    snapshot = compact(spark, log, os.path.join(scratch, "snapshot"), ["order_id"], [], cols)
-    assert sorted(snapshot.collect()) == sorted(current.collect())
-    assert {r.order_id: r.order_status for r in snapshot.collect()} == {"o1": "shipped", "o2": "delivered"}
+    assert run() == {dt.date(2022, 1, 1): (2, Decimal("17.50")), dt.date(2022, 1, 2): (1, Decimal("0.00"))}
