@@ -17,12 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import shared_dir
+
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], key_name: str = "surrogate_key") -> DataFrame:
     """``df`` with ``key_name`` (bigint): 1..n following ``order_by`` (ascending,
     NULLs last). Rows equal in every ``order_by`` column get consecutive keys
     in some order; the same rows give the same keys however they are split."""
     order = [F.col(c).asc_nulls_last() for c in order_by]
+    shared_dir(df.sparkSession)  # where the checkpoint goes
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -45,48 +45,3 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, buck
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
-
-
-def skew_safe_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    max_hot: int = 1000,
-    buckets: int = 32,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``, spreading only the hot keys.
-
-    A key is hot when it holds more than ``1/max_hot`` of ``big``'s rows, so
-    there are at most ``max_hot`` hot keys whatever the data size: that list
-    is the only thing broadcast. Rows of hot keys (and of a NULL key, which
-    matches nothing) get a salt from a hash of ``spread_by``; ``small`` rows
-    of hot keys are repeated once per salt value; every other row joins as
-    usual. The result equals ``big.join(small, key, how)``.
-
-    ``key_source`` may name a cheaper table with the same distribution of
-    ``key`` as ``big`` (for example the raw rows before a one-to-one join)
-    to count the keys from.
-    """
-    source = key_source if key_source is not None else big
-    counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.where((F.col("_n") * F.lit(max_hot) > total) & F.col(key).isNotNull()).select(key)
-    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int")
-    salted_big = (
-        big.join(flags, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    salted_small = (
-        small.join(flags, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot")
-    )
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

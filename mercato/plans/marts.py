@@ -2,7 +2,7 @@
 
 * ``mart_marketplace_kpis``: revenue, freight, units and distinct orders,
   people and sellers, overall and per purchase month, buyer state and
-  category, from one pass over the sales fact with grouping sets.
+  category, from sales summed by order, seller and category.
 * ``mart_funnel_dropoff``: lead → closed → listed seller → selling seller,
   per origin and overall (a rollup), with step rates.
 * ``acquired_seller_outcomes``: what sellers acquired from each lead origin
@@ -13,11 +13,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or, percent
-from mercato.plans.common import salted_join, skew_safe_join
+from mercato.plans.common import join_on_key, salted_join
 from mercato.plans.funnel import UNKNOWN_ORIGIN, funnel_model
 from mercato.plans.logistics import by_order
 from mercato.plans.reviews import reviews_per_order
@@ -37,70 +37,40 @@ def mart_marketplace_kpis(
     product for 'category'; under 'all' it always counts. A NULL member
     (an unknown state, say) stays NULL.
     """
-    # Orders meet their buyer first (both order-sized), so the item rows are
-    # shuffled once on order_id and once on product_id, not also on customer_id.
     orders = purchase_orders.select(
-        "order_id",
-        "customer_id",
-        F.date_format(F.col("order_purchase_timestamp"), "yyyy-MM").alias("month"),
-        F.lit(True).alias("m_month"),
+        "order_id", "customer_id", F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"), F.lit(True).alias("m_month")
     )
-    people = buyers.select("customer_id", "customer_unique_id", "customer_state").withColumn("m_state", F.lit(True))
-    order_people = orders.join(people, "customer_id", "left").drop("customer_id")
-    cats = products.select("product_id", "product_category_name").withColumn("m_category", F.lit(True))
-    items = order_items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
-        order_people, "order_id", "left"
+    people = buyers.select("customer_id", "customer_unique_id", "customer_state", F.lit(True).alias("m_state"))
+    categories = products.select("product_id", "product_category_name", F.lit(True).alias("m_category"))
+    sold = (
+        order_items.join(categories, "product_id", "left")
+        .groupBy("order_id", "seller_id", "m_category", "product_category_name")
+        .agg(F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), F.count(F.lit(1)).alias("units"))
+        .join(orders.join(people, "customer_id", "left"), "order_id", "left")
     )
-    # The category must stay on every item row (distinct counts need it); a
-    # product holding a large share of item rows is spread over the join.
-    base = (
-        skew_safe_join(items, cats, "product_id", spread_by="order_id", how="left", key_source=order_items)
-        .select(
-            "order_id",
-            "seller_id",
-            "price",
-            "freight_value",
-            "customer_unique_id",
-            F.coalesce("m_month", F.lit(False)).alias("m_month"),
-            "month",
-            F.coalesce("m_state", F.lit(False)).alias("m_state"),
-            F.col("customer_state").alias("state"),
-            F.coalesce("m_category", F.lit(False)).alias("m_category"),
-            F.col("product_category_name").alias("category"),
+
+    def member_of(level: str, member: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), member.cast("string").alias("member"))
+
+    levels = F.array_compact(
+        F.array(
+            member_of("all", F.lit("all")),
+            F.when(F.col("m_month"), member_of("month", F.col("month"))),
+            F.when(F.col("m_state"), member_of("state", F.col("customer_state"))),
+            F.when(F.col("m_category"), member_of("category", F.col("product_category_name"))),
         )
     )
-    sets = [[], ["m_month", "month"], ["m_state", "state"], ["m_category", "category"]]
-    agg = base.groupingSets(sets, "m_month", "month", "m_state", "state", "m_category", "category").agg(
-        F.grouping_id().alias("gid"),
-        F.sum("price").cast("decimal(20,2)").alias("revenue"),
-        F.sum("freight_value").cast("decimal(20,2)").alias("freight"),
-        F.count(F.lit(1)).alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("people"),
-        F.count_distinct("seller_id").alias("sellers"),
-    )
-    # grouping_id bits run over (m_month, month, m_state, state, m_category, category), first column highest.
-    level = (
-        F.when(F.col("gid") == 63, F.lit("all"))
-        .when(F.col("gid") == 15, F.lit("month"))
-        .when(F.col("gid") == 51, F.lit("state"))
-        .when(F.col("gid") == 60, F.lit("category"))
-    )
-    member = (
-        F.when(F.col("gid") == 63, F.lit("all"))
-        .when(F.col("gid") == 15, F.col("month"))
-        .when(F.col("gid") == 51, F.col("state"))
-        .when(F.col("gid") == 60, F.col("category"))
-    )
-    matched = (
-        (F.col("gid") == 63)
-        | ((F.col("gid") == 15) & F.col("m_month"))
-        | ((F.col("gid") == 51) & F.col("m_state"))
-        | ((F.col("gid") == 60) & F.col("m_category"))
-    )
-    return agg.where(matched).select(
-        level.alias("level"), member.alias("member"), "revenue", "freight", "units", "orders", "people", "sellers"
-    )
+    sold = sold.select(F.explode(levels).alias("at"), "order_id", "customer_unique_id", "seller_id", "revenue", "freight", "units")
+    sold = sold.select("at.*", "*").drop("at")
+
+    # An order has one buyer, so orders are counted on the way from order to person to member.
+    sums = [F.sum(c).alias(c) for c in ("revenue", "freight", "units")]
+    by_person = sold.groupBy("level", "member", "customer_unique_id", "order_id").agg(*sums)
+    by_person = by_person.groupBy("level", "member", "customer_unique_id").agg(*sums, F.count("order_id").alias("orders"))
+    kpis = by_person.groupBy("level", "member").agg(*sums, F.sum("orders").alias("orders"), F.count("customer_unique_id").alias("people"))
+    sellers = sold.select("level", "member", "seller_id").distinct().groupBy("level", "member").agg(F.count("seller_id").alias("sellers"))
+    money = [F.col(c).cast("decimal(20,2)").alias(c) for c in ("revenue", "freight")]
+    return join_on_key(kpis, sellers, ["level", "member"]).select("level", "member", *money, "units", "orders", "people", "sellers")
 
 
 MART_MARKETPLACE_KPIS_SQL = """

@@ -9,7 +9,7 @@ are computed once per order before meeting the payments on the unique
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, percent, percent_where, unscaled
@@ -138,20 +138,14 @@ def payment_split_orders(payments: DataFrame) -> DataFrame:
         .groupBy("order_id", "payment_type")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum(paid).cast("decimal(20,2)").alias("type_value"))
     )
-    order = Window.partitionBy("order_id")  # at most one row for each payment type
-    return (
-        parts.withColumn("_types", F.count("payment_type").over(order))
-        .withColumn("total_paid", F.sum("type_value").over(order).cast("decimal(20,2)"))
-        .where(F.col("_types") > 1)
-        .select(
-            "order_id",
-            "payment_type",
-            "payments",
-            "type_value",
-            "total_paid",
-            percent(unscaled(F.col("type_value"), 2), unscaled(F.col("total_paid"), 2), precision=20).alias("share_pct"),
-        )
+    whole = parts.groupBy("order_id").agg(
+        F.collect_list(F.struct("payment_type", "payments", "type_value")).alias("parts"),  # one for each payment type
+        F.count("payment_type").alias("types"),
+        F.sum("type_value").cast("decimal(20,2)").alias("total_paid"),
     )
+    share = percent(unscaled(F.col("type_value"), 2), unscaled(F.col("total_paid"), 2), precision=20)
+    split = whole.where(F.col("types") > 1).select("order_id", F.inline("parts"), "total_paid")
+    return split.select("order_id", "payment_type", "payments", "type_value", "total_paid", share.alias("share_pct"))
 
 
 PAYMENT_SPLIT_ORDERS_SQL = """

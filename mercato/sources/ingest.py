@@ -8,7 +8,7 @@ whole load (``FAILFAST``).
 
 Each table is read once, in full, into a Parquet staging copy: that single
 pass types every column, so a bad value anywhere is caught, and the checks
-that follow read the columnar copy. Tables load parents first; a table whose
+that follow read the columnar copy, which then becomes the stored table. Tables load parents first; a table whose
 batch breaks its key, a NOT NULL column or a reference is not stored, and
 its children are checked against what *was* stored.
 
@@ -20,6 +20,7 @@ and counted as a warning rather than rejected.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,26 +122,49 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> DataFrame:
+    """Move a folder that this run staged to its final place, without writing its rows again."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(target)) or not files.rename(path(staged), path(target)):
+        raise FileExistsError(f"cannot store a table at {target}")
+    return spark.read.parquet(target)
+
+
+def discard(spark: SparkSession, staged: str) -> None:
+    """Remove a folder that this run staged."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ingest_marketplace(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Load ``<csv_dir>/<table>`` for the nine marketplace tables into
-    ``<out_dir>/<table>``; return ``table_name``, ``rows_stored``, ``violations``."""
+    ``<out_dir>/<table>``; return ``table_name``, ``rows_stored``, ``violations``.
+
+    Each table is parsed and written once, checked, and then either moved to
+    its place or removed. ``violations`` counts repeated or missing key
+    values, missing required values, unknown references, and values that
+    are too long; the last alone don't reject a table.
+    """
     stored: dict[str, DataFrame] = {}
     report = []
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
     for spec in MARKETPLACE_SPECS:
         delivered = spec.schema(exclude=("review_key",))
-        raw = read_csv_export(spark, os.path.join(csv_dir, spec.name), delivered, spec.name in MULTILINE_TABLES)
-        batch = stage(raw, os.path.join(out_dir, "_staging", spec.name))
+        batch = read_csv_export(spark, os.path.join(csv_dir, spec.name), delivered, spec.name in MULTILINE_TABLES)
         if spec.name == "reviews":
-            batch = stage(assign_review_key(batch), os.path.join(out_dir, "_staging", "reviews_keyed"))
+            batch = assign_review_key(batch)
+        batch = stage(batch, f"{staging}/{spec.name}")
         result = check_batch(batch, spec, parents=stored)
         rows = 0
         if result.accepted:
-            stored[spec.name] = stage(batch, os.path.join(out_dir, spec.name))
+            stored[spec.name] = publish(spark, f"{staging}/{spec.name}", os.path.join(out_dir, spec.name))
             rows = stored[spec.name].count()
         else:
             # Nothing of a rejected table is stored, so its children find no parents.
-            stored[spec.name] = batch.limit(0)
+            stored[spec.name] = spark.createDataFrame([], batch.schema)
         report.append((spec.name, rows, result.violations))
+    discard(spark, staging)
     return spark.createDataFrame(report, "table_name string, rows_stored bigint, violations bigint")
 
 
@@ -155,21 +179,17 @@ def ingest_funnel(leads_export: DataFrame, deals_export: DataFrame, sellers: Dat
     spark = leads_export.sparkSession
     leads_staged = stage(as_text(leads_export), f"{out_dir}/leads_staging")
     deals_staged = stage(as_text(deals_export), f"{out_dir}/deals_staging")
-    leads = stage(normalize_leads(leads_staged), f"{out_dir}/_typed/leads")
-    deals = stage(normalize_deals(deals_staged), f"{out_dir}/_typed/deals")
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    leads = stage(normalize_leads(leads_staged), f"{staging}/leads")
+    deals = stage(normalize_deals(deals_staged), f"{staging}/deals")
+    leads_ok = check_batch(leads, LEADS).accepted
+    deals_ok = check_batch(deals, DEALS, parents={"leads": leads if leads_ok else leads.limit(0)}).accepted
     report = []
-    lead_check = check_batch(leads, LEADS)
-    leads_ok = lead_check.accepted
-    leads_rows = 0
-    if leads_ok:
-        leads_rows = stage(leads, f"{out_dir}/leads").count()
-    deal_check = check_batch(deals, DEALS, parents={"leads": leads} if leads_ok else {"leads": leads.limit(0)})
     warnings = orphans_or_null(deals, sellers)
-    deals_rows = 0
-    if deal_check.accepted:
-        deals_rows = stage(deals, f"{out_dir}/deals").count()
-    report.append(("leads", leads_rows, 0))
-    report.append(("deals", deals_rows, warnings))
+    for name, accepted, warned in (("leads", leads_ok, 0), ("deals", deals_ok, warnings)):
+        rows = publish(spark, f"{staging}/{name}", f"{out_dir}/{name}").count() if accepted else 0
+        report.append((name, rows, warned))
+    discard(spark, staging)
     return spark.createDataFrame(report, "table_name string, rows_stored bigint, seller_warnings bigint")
 
 

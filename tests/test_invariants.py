@@ -75,18 +75,3 @@ def test_truncated_means_round_toward_zero(spark):
     df = spark.createDataFrame([(-7_500_000, 2), (7_500_000, 2), (-1, 3)], "total long, n long")
     got = [r[0] for r in df.select(truncated_mean_from_parts(F.col("total"), F.col("n"), 1_000_000)).collect()]
     assert got == [-3, 3, 0]
-
-
-def test_skew_safe_join_equals_the_plain_join(spark):
-    from mercato.plans.common import skew_safe_join
-
-    rows = [("hot", f"o{i}", i) for i in range(400)]  # one key holds half of the rows
-    rows += [(f"k{i % 50}", f"o{i}", i) for i in range(300)]
-    rows += [(None, f"o{i}", i) for i in range(100)]
-    big = spark.createDataFrame(rows, "key string, order_id string, v int")
-    small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B"), ("k2", "B2")], "key string, label string")
-    for how in ("inner", "left"):
-        got = skew_safe_join(big, small, "key", spread_by="order_id", how=how, max_hot=10, buckets=8)
-        want = big.join(small, "key", how)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        assert got.count() == want.count()
