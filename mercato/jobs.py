@@ -180,6 +180,16 @@ def payment_split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.payment_split_orders(_t(spark, tables_dir).payments)
 
 
+def reconcile_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return payments.reconcile_order_payments(t.purchase_orders, t.order_items, t.payments)
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return catalog.categories_bought_together(t.order_items, t.products)
+
+
 def installment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.installment_ranges(_t(spark, tables_dir).payments)
 

@@ -366,3 +366,33 @@ SELECT product_category_name, product_category_name_english, price_band, units,
     // (2 * sum(units) OVER (PARTITION BY product_category_name)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS pct_of_category_units
 FROM b ORDER BY product_category_name NULLS LAST, price_band
 """
+
+
+def categories_bought_together(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of categories that orders hold together, and how much more often than by chance (``lift``).
+
+    Each order becomes the small set of its categories, from which pairs
+    are made in place; orders are never joined with themselves.
+    """
+    known = products.where(F.col(CATEGORY).isNotNull()).select("product_id", CATEGORY)
+    orders = order_items.select("order_id", "product_id").join(known, "product_id").groupBy("order_id").agg(F.collect_set(CATEGORY).alias("held"))
+    alone = orders.select(F.explode("held").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    pairs = orders.select("held", F.explode("held").alias("category_a"))
+    pairs = pairs.select("category_a", F.explode(F.filter("held", lambda b: b > F.col("category_a"))).alias("category_b"))
+    pairs = pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(alone.select(F.col("category").alias(f"category_{side}"), F.col("n").alias(f"orders_{side}")), f"category_{side}")
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("category_a", "category_b", "orders_together", "orders_a", "orders_b", (F.col("orders_together").cast("double") * total / by_chance).alias("lift"))
+
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT i.order_id, p.product_category_name AS c FROM order_items i JOIN products p ON i.product_id = p.product_id
+  WHERE p.product_category_name IS NOT NULL),
+alone AS (SELECT c, count(*) AS n FROM held GROUP BY c),
+pairs AS (SELECT a.c AS category_a, b.c AS category_b, count(*) AS orders_together FROM held a JOIN held b ON a.order_id = b.order_id AND a.c < b.c GROUP BY ALL)
+SELECT category_a, category_b, CAST(orders_together AS BIGINT) AS orders_together, CAST(x.n AS BIGINT) AS orders_a, CAST(y.n AS BIGINT) AS orders_b,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN alone x ON x.c = category_a JOIN alone y ON y.c = category_b
+"""

@@ -156,3 +156,39 @@ SELECT order_id, payment_type, CAST(payments AS BIGINT) AS payments, type_value,
   CAST(CASE WHEN total_paid = 0 THEN NULL ELSE CAST((2 * 10000 * CAST(type_value * 100 AS HUGEINT) + CAST(total_paid * 100 AS HUGEINT)) // (2 * CAST(total_paid * 100 AS HUGEINT)) AS DECIMAL(18,0)) * 0.01 END AS DECIMAL(20,2)) AS share_pct
 FROM parts JOIN whole USING (order_id)
 """
+
+
+def reconcile_order_payments(purchase_orders: DataFrame, order_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order cost and what was paid for it, for every order id that any of the tables names.
+
+    The three tables are stacked and summed by order, so they are shuffled
+    once, after partial sums. NULL amounts count as 0.
+    """
+    nothing, zero = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(10,2)")
+    due = F.coalesce("price", zero) + F.coalesce("freight_value", zero)
+    parts = (
+        purchase_orders.select("order_id", "order_status", nothing.alias("item_rows"), nothing.alias("payment_rows"), zero.alias("due"), zero.alias("paid")),
+        order_items.select("order_id", F.lit(None).cast("string"), nothing + 1, nothing, due, zero),
+        payments.select("order_id", F.lit(None).cast("string"), nothing, nothing + 1, zero, F.coalesce("payment_value", zero)),
+    )
+    sums = parts[0].union(parts[1]).union(parts[2]).where(F.col("order_id").isNotNull()).groupBy("order_id")
+    sums = sums.agg(
+        F.max("order_status").alias("order_status"),
+        F.sum("item_rows").alias("item_rows"),
+        F.sum("payment_rows").alias("payment_rows"),
+        F.sum("due").cast("decimal(20,2)").alias("amount_due"),
+        F.sum("paid").cast("decimal(20,2)").alias("amount_paid"),
+    )
+    return sums.withColumn("difference", (F.col("amount_paid") - F.col("amount_due")).cast("decimal(20,2)"))
+
+
+RECONCILE_ORDER_PAYMENTS_SQL = """
+WITH i AS (SELECT order_id, count(*) AS item_rows, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS due FROM order_items GROUP BY order_id),
+p AS (SELECT order_id, count(*) AS payment_rows, sum(coalesce(payment_value, 0)) AS paid FROM payments GROUP BY order_id),
+ids AS (SELECT order_id FROM purchase_orders UNION SELECT order_id FROM i UNION SELECT order_id FROM p)
+SELECT ids.order_id, o.order_status, CAST(coalesce(item_rows, 0) AS BIGINT) AS item_rows, CAST(coalesce(payment_rows, 0) AS BIGINT) AS payment_rows,
+  CAST(coalesce(due, 0) AS DECIMAL(20,2)) AS amount_due, CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS amount_paid,
+  CAST(coalesce(paid, 0) - coalesce(due, 0) AS DECIMAL(20,2)) AS difference
+FROM ids LEFT JOIN purchase_orders o ON ids.order_id = o.order_id LEFT JOIN i ON ids.order_id = i.order_id LEFT JOIN p ON ids.order_id = p.order_id
+WHERE ids.order_id IS NOT NULL
+"""

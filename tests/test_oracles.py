@@ -43,6 +43,8 @@ CASES = [
     (jobs.state_pair_delivery, logistics.STATE_PAIR_DELIVERY_SQL, True),
     (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL, True),
     (jobs.payment_split_orders, payments.PAYMENT_SPLIT_ORDERS_SQL, False),
+    (jobs.reconcile_order_payments, payments.RECONCILE_ORDER_PAYMENTS_SQL, False),
+    (jobs.categories_bought_together, catalog.CATEGORIES_BOUGHT_TOGETHER_SQL, False),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
     (jobs.multi_installment_share, payments.MULTI_INSTALLMENT_SHARE_SQL, True),
     (jobs.revenue_by_payment_type, payments.REVENUE_BY_PAYMENT_TYPE_SQL, True),
