@@ -5,17 +5,16 @@ the first; a pair that no other document has falls back to a fraction of the
 word's own share. Pairs are counted in a table partitioned by pair, joined to
 the pairs of each document, and summed by document.
 
-Scale: the vocabulary holds the words that make up at least one in
-``1 / least_share`` of all words, so it has at most that many entries however
-large the corpus is, and can go to every task; all others count as one unknown
-word. A document's equal pairs are one row. The count table is a sum with
-partial aggregation, and adaptive execution splits pairs that many documents have.
+Scale: every word and pair of the corpus is counted, and the counts stay in
+tables. A document's equal pairs are one row. The words' counts are sums of
+the pairs' counts, so texts are not read again for them, and join the distinct
+pairs, not the documents' rows. All sums aggregate partially first, and
+adaptive execution splits pairs that many documents have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,72 +22,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
-from mercato.llm.texts import LOWER, Words, blocks, find_words, prefix_hashes, range_hashes
+from mercato.llm.texts import LOWER, blocks, find_words, mix, prefix_hashes, range_hashes
 
+#: Stands before a text's first word.
+START = 0
 
-def lower_case_words(column: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
-    """For each block its first row, its words and their hashes; A to Z count as lower case."""
-    for block in blocks(column):
-        words = find_words(block)
-        yield block.first, words, range_hashes(prefix_hashes(LOWER[block.data]), words.start, words.end)
 
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``n`` over all texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [h for _, _, h in lower_case_words(batch.column(0))]
-            word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Vocabulary:
-    """Word number ``i + 1`` has hash ``words[i]``; 0 is the unknown word. ``counts`` by number."""
-
-    words: np.ndarray
-    counts: np.ndarray
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
-
-
-def learn_vocabulary(docs: DataFrame, least_share: float) -> Vocabulary:
-    counts = stored(word_counts(docs), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = counts.where(F.col("n") >= max(2, total * least_share)).toPandas()
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    known = common["n"].to_numpy(np.int64)[order]
-    return Vocabulary(words[order], np.r_[total - known.sum(), known])
-
-
-def pair_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``pair`` (two word numbers) and ``n``, once for each pair of neighbouring words of a document."""
+def pair_table(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pair``, ``before``, ``word`` (hashes; A to Z count as lower case) and ``n``, once for each word of
+    a document and the word before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, hashes in lower_case_words(batch.column(1)):
-                number = vocabulary.number(hashes)
-                text = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
-                inside = np.flatnonzero(text[1:] == text[:-1])
-                pair = (number[inside] << 32) | number[inside + 1]
-                order = np.lexsort((pair, text[inside]))
-                pair, text = pair[order], text[inside][order]
-                new = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])][: len(pair)])
-                n = np.diff(np.r_[new, len(pair)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[new] + first)), pa.array(pair[new]), pa.array(n)], ["doc_id", "pair", "n"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, pair long, n int")
-
-
-def score_documents(docs: DataFrame, least_share: float = 5e-6, backoff: float = 0.4) -> DataFrame:
+            for block in blocks(batch.column(1)):
+                words = find_words(block)
+                hashes = range_hashes(prefix_hashes(LOWER[block.data]), words.start, words.end)
+                distinct, number = np.unique(hashes, return_inverse=True)
+                names = np.r_[np.uint64(START), distinct]
+                after = number.astype(np.int64) + 1
+                before = np.r_[0, after][: len(after)]
+                before[words.bounds[:-1][words.counts > 0]] = 0
+                text = np.repeat(np.arange(len(block)), words.counts)
+                # A block is small or one text, so text and word numbers fit one integer.
+                rows, n = np.unique((text * len(names) + before) * len(names) + after, return_counts=True)
+                rows, after = np.divmod(rows, len(names))
+                text, before = np.divmod(rows, len(names))
+                before, after = names[before], names[after]
+                pair = mix(before * np.uint64(0xA24BAED4963EE407) + after)
+                columns = [batch.column(0).take(pa.array(text + block.first)), *(pa.array(c.view(np.int64)) for c in (pair, before, after)), pa.array(n.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "before", "word", "n"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, pair long, before long, word long, n int")
+
+
+def score_documents(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     """How well each document's words follow from the rest of the corpus.
 
     Returns ``doc_id``, ``n_pairs`` (neighbouring words), ``n_backed_off``
@@ -97,23 +64,18 @@ def score_documents(docs: DataFrame, least_share: float = 5e-6, backoff: float =
     a NULL score; rows that repeat a ``doc_id`` are one document; an empty
     table gives an empty result.
     """
-    vocabulary = learn_vocabulary(docs, least_share)
-    pairs = pair_table(docs, vocabulary)
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("everywhere")).where("everywhere > 1")
-    counted = pairs.join(counts, "pair", "left").select("doc_id", "pair", "n", F.coalesce(F.col("everywhere") - F.col("n"), F.lit(0)).alias("elsewhere"))
-    total = float(vocabulary.counts.sum())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, pair, n, elsewhere = (c.to_numpy() for c in batch.columns)
-            seen = vocabulary.counts[pair >> 32]
-            alone = vocabulary.counts[pair & 0xFFFFFFFF]
-            score = np.where(elsewhere > 0, np.maximum(elsewhere, 1) / np.maximum(seen, elsewhere), backoff * alone / total)
-            ids, at = np.unique(doc, return_inverse=True)
-            sums = [np.bincount(at, n).astype(np.int64), np.bincount(at, n * (elsewhere == 0)).astype(np.int64), np.bincount(at, n * np.log(score))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, sums)], ["doc_id", "n_pairs", "n_backed_off", "score"])
-
-    parts = counted.mapInArrow(run, "doc_id long, n_pairs long, n_backed_off long, score double")
+    pairs = pair_table(docs)
+    counts = pairs.groupBy("pair").agg(F.min("before").alias("before"), F.min("word").alias("word"), F.sum("n").alias("everywhere"))
+    counts = stored(counts, "pair-counts")
+    words = stored(counts.groupBy("word").agg(F.sum("everywhere").alias("word_n")), "word-counts")
+    total = words.agg(F.sum("word_n")).first()[0]
+    words_before = words.select(F.col("word").alias("before"), F.col("word_n").alias("before_n"))
+    known = counts.join(words_before, "before").join(words, "word").select("pair", "everywhere", "before_n", "word_n")
+
+    elsewhere = F.col("everywhere") - F.col("n")
+    in_pair = F.when(elsewhere > 0, elsewhere / F.col("before_n")).otherwise(backoff * F.col("word_n") / F.lit(total))
+    parts = pairs.where(F.col("before") != START).select("doc_id", "pair", "n").join(known, "pair")
+    parts = parts.select("doc_id", F.col("n").cast("long").alias("n_pairs"), F.when(elsewhere > 0, 0).otherwise(F.col("n")).cast("long").alias("n_backed_off"), (F.col("n") * F.log(in_pair)).alias("score"))
     every = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("n_pairs"), F.lit(0).cast("long").alias("n_backed_off"), F.lit(0.0).alias("score"))
     sums = every.unionByName(parts).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_pairs", "n_backed_off", "score")))
     return sums.withColumn("score", F.when(F.col("n_pairs") > 0, F.col("score") / F.col("n_pairs")))
