@@ -5,16 +5,19 @@ the first; a pair that no other document has falls back to a fraction of the
 word's own share. Pairs are counted in a table partitioned by pair, joined to
 the pairs of each document, and summed by document.
 
-Scale: every word and pair of the corpus is counted, and the counts stay in
-tables. A document's equal pairs are one row. The words' counts are sums of
-the pairs' counts, so texts are not read again for them, and join the distinct
-pairs, not the documents' rows. All sums aggregate partially first, and
-adaptive execution splits pairs that many documents have.
+Scale: every word and pair is counted, and the counts stay in tables. Only
+common words, those that make up at least ``common_share`` of all words, also
+go to every task; there are at most ``1 / common_share`` of them however large
+the corpus is. They make most pairs short and spare them a join, and don't
+change the scores: other words' counts are joined. A document's equal pairs
+are one row. All sums aggregate partially first, and adaptive execution splits
+pairs that many documents have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,40 +25,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
-from mercato.llm.texts import LOWER, blocks, find_words, mix, prefix_hashes, range_hashes
+from mercato.llm.texts import LOWER, Words, blocks, find_words, prefix_hashes, range_hashes
 
-#: Stands before a text's first word.
-START = 0
 
+def lower_case_words(column: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """For each block its first row, its words and their hashes, all negative; A to Z count as lower case."""
+    for block in blocks(column):
+        words = find_words(block)
+        hashes = range_hashes(prefix_hashes(LOWER[block.data]), words.start, words.end)
+        yield block.first, words, hashes.view(np.int64) | np.iinfo(np.int64).min
 
-def pair_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pair``, ``before``, ``word`` (hashes; A to Z count as lower case) and ``n``, once for each word of
-    a document and the word before it."""
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash) and ``word_n`` over all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes in lower_case_words(batch.column(0)):
+                word, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("word_n"))
+
+
+@dataclass
+class CommonWords:
+    """Word number ``i`` has hash ``words[i]`` and stands ``counts[i]`` times in the corpus."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+    def short(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of common words; other hashes as they are."""
+        if not len(self.words):
+            return hashes
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, hashes)
+
+
+def common_words(counts: DataFrame, least: float) -> CommonWords:
+    rows = counts.where(F.col("word_n") >= least).toPandas()
+    words, n = rows["word"].to_numpy(np.int64), rows["word_n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    return CommonWords(words[order], n[order])
+
+
+def pair_table(docs: DataFrame, common: CommonWords) -> DataFrame:
+    """``doc_id``, ``before``, ``word`` and ``n``, once for each pair of neighbouring words of a document.
+    Common words are given by number, others by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                words = find_words(block)
-                hashes = range_hashes(prefix_hashes(LOWER[block.data]), words.start, words.end)
-                distinct, number = np.unique(hashes, return_inverse=True)
-                names = np.r_[np.uint64(START), distinct]
-                after = number.astype(np.int64) + 1
-                before = np.r_[0, after][: len(after)]
-                before[words.bounds[:-1][words.counts > 0]] = 0
-                text = np.repeat(np.arange(len(block)), words.counts)
-                # A block is small or one text, so text and word numbers fit one integer.
-                rows, n = np.unique((text * len(names) + before) * len(names) + after, return_counts=True)
-                rows, after = np.divmod(rows, len(names))
-                text, before = np.divmod(rows, len(names))
-                before, after = names[before], names[after]
-                pair = mix(before * np.uint64(0xA24BAED4963EE407) + after)
-                columns = [batch.column(0).take(pa.array(text + block.first)), *(pa.array(c.view(np.int64)) for c in (pair, before, after)), pa.array(n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "before", "word", "n"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, pair long, before long, word long, n int")
-
-
-def score_documents(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
+            for first, words, hashes in lower_case_words(batch.column(1)):
+                distinct, place = np.unique(hashes, return_inverse=True)
+                text = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
+                inside = np.flatnonzero(text[1:] == text[:-1])
+                # A block is small or a single text, so a text and two of its words fit one integer.
+                size = max(1, len(distinct))
+                rows, n = np.unique((text[inside] * size + place[inside]) * size + place[inside + 1], return_counts=True)
+                rows, after = np.divmod(rows, size)
+                text, before = np.divmod(rows, size)
+                names = common.short(distinct)
+                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (names[before], names[after], n.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, before long, word long, n int")
+
+
+def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float = 0.4) -> DataFrame:
     """How well each document's words follow from the rest of the corpus.
 
     Returns ``doc_id``, ``n_pairs`` (neighbouring words), ``n_backed_off``
@@ -64,18 +101,40 @@ def score_documents(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     a NULL score; rows that repeat a ``doc_id`` are one document; an empty
     table gives an empty result.
     """
-    pairs = pair_table(docs)
-    counts = pairs.groupBy("pair").agg(F.min("before").alias("before"), F.min("word").alias("word"), F.sum("n").alias("everywhere"))
-    counts = stored(counts, "pair-counts")
-    words = stored(counts.groupBy("word").agg(F.sum("everywhere").alias("word_n")), "word-counts")
-    total = words.agg(F.sum("word_n")).first()[0]
-    words_before = words.select(F.col("word").alias("before"), F.col("word_n").alias("before_n"))
-    known = counts.join(words_before, "before").join(words, "word").select("pair", "everywhere", "before_n", "word_n")
-
-    elsewhere = F.col("everywhere") - F.col("n")
-    in_pair = F.when(elsewhere > 0, elsewhere / F.col("before_n")).otherwise(backoff * F.col("word_n") / F.lit(total))
-    parts = pairs.where(F.col("before") != START).select("doc_id", "pair", "n").join(known, "pair")
-    parts = parts.select("doc_id", F.col("n").cast("long").alias("n_pairs"), F.when(elsewhere > 0, 0).otherwise(F.col("n")).cast("long").alias("n_backed_off"), (F.col("n") * F.log(in_pair)).alias("score"))
+    words = stored(word_counts(docs), "word-counts")
+    total = words.agg(F.coalesce(F.sum("word_n"), F.lit(1))).first()[0]
+    common = common_words(words, total * common_share)
+    pairs = pair_table(docs, common)
+    counts = pairs.groupBy("before", "word").agg(F.sum("n").alias("everywhere")).where("everywhere > 1")
+    elsewhere = F.coalesce(F.col("everywhere") - F.col("n"), F.lit(0))
+    counted = pairs.join(counts, ["before", "word"], "left").select("doc_id", "before", "word", "n", elsewhere.alias("elsewhere"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums by document, and the words whose counts are still to join: ``times`` their logarithm."""
+        names = ["doc_id", "word", "n_pairs", "n_backed_off", "score", "times"]
+        for batch in batches:
+            doc = batch.column(0)
+            before, word, n, elsewhere = (c.to_numpy() for c in batch.columns[1:])
+            seen = elsewhere > 0
+            word = np.where(seen, before, word)
+            known = word >= 0
+            word_n = np.ones(len(word), np.int64)
+            word_n[known] = common.counts[word[known]]
+            times = np.where(seen, -n, n).astype(np.int64)
+            score = n * np.log(np.where(seen, elsewhere, backoff / total)) + times * np.log(word_n)
+            sums = pa.table([doc, pa.array(n, pa.int64()), pa.array(np.where(seen, 0, n), pa.int64()), pa.array(score)], ["doc_id", *names[2:5]])
+            sums = sums.group_by("doc_id").aggregate([(c, "sum") for c in names[2:5]])
+            none = pa.nulls(len(sums), pa.int64())
+            yield from pa.table([sums["doc_id"], none, *(sums[f"{c}_sum"] for c in names[2:5]), none], names).to_batches()
+            rest = np.flatnonzero(~known)
+            zero = pa.array(np.zeros(len(rest), np.int64))
+            yield pa.RecordBatch.from_arrays([doc.take(pa.array(rest)), pa.array(word[rest]), zero, zero, zero.cast(pa.float64()), pa.array(times[rest])], names)
+
+    sums = ("n_pairs", "n_backed_off", "score")
+    parts = counted.mapInArrow(run, "doc_id long, word long, n_pairs long, n_backed_off long, score double, times long")
+    parts = stored(parts.groupBy("doc_id", "word").agg(*(F.sum(c).alias(c) for c in (*sums, "times"))), "score-parts")
+    joined = parts.where("word IS NOT NULL").join(words, "word").withColumn("score", F.col("times") * F.log("word_n"))
     every = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("n_pairs"), F.lit(0).cast("long").alias("n_backed_off"), F.lit(0.0).alias("score"))
-    sums = every.unionByName(parts).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_pairs", "n_backed_off", "score")))
-    return sums.withColumn("score", F.when(F.col("n_pairs") > 0, F.col("score") / F.col("n_pairs")))
+    found = every.unionByName(parts.where("word IS NULL").select("doc_id", *sums)).unionByName(joined.select("doc_id", *sums))
+    found = found.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in sums))
+    return found.withColumn("score", F.when(F.col("n_pairs") > 0, F.col("score") / F.col("n_pairs")))
