@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import constraints, keys, profiles, rules
-from mercato.plans import approx, catalog, customers, funnel, logistics, marts, payments, reviews, scorecards, star
+from mercato.plans import approx, catalog, customers, funnel, logistics, marts, payments, places, reviews, scorecards, star
 from mercato.session import new_output_dir
 from mercato.sources import ingest
 from mercato.sources.schemas import SPECS
@@ -190,6 +190,26 @@ def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFram
     return catalog.categories_bought_together(t.order_items, t.products)
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return customers.customer_rfm_scores(t.buyers, t.purchase_orders, t.order_items)
+
+
+def declared_vs_actual_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return funnel.declared_vs_actual_revenue(t.deals_raw, t.order_items, t.purchase_orders)
+
+
+def delivery_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return places.delivery_by_distance(t.order_items, t.purchase_orders, t.buyers, t.sellers, t.geolocation)
+
+
+def standardize_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return places.standardize_city_names(t.buyers, t.sellers, t.geolocation)
+
+
 def installment_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.installment_ranges(_t(spark, tables_dir).payments)
 

@@ -14,10 +14,10 @@ still costs one small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import percent, rounded_ratio
+from mercato.functions.metrics import MICROS_PER_DAY, micros_between, percent, rounded_ratio
 
 
 def order_revenue(order_items: DataFrame) -> DataFrame:
@@ -214,3 +214,68 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS people, CAST(count(*) FILTER (WHER
   CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE orders > 1) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS repeat_pct
 FROM p GROUP BY seller_id ORDER BY people DESC, seller_id NULLS LAST
 """
+
+
+def fifth_cuts(people: DataFrame, value: Column, part: Column) -> Column:
+    """The four values that end the lowest one to four fifths of all rows, as an array.
+
+    ``value`` is a long without NULLs and ``part`` a coarser step of it, such
+    as its day: equal values are counted first, running totals go over the
+    parts and then over the values within each, so no task sees all rows.
+    """
+    counts = people.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).withColumn("part", part)
+    parts = counts.groupBy("part").agg(F.sum("n").alias("part_n"))
+    before = F.sum("part_n").over(Window.orderBy("part")) - F.col("part_n")
+    parts = parts.select("part", before.alias("before"), F.sum("part_n").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    running = counts.join(parts, "part").select("value", "total", upto.alias("upto"))
+    return running.agg(F.array(*(F.min(F.when(5 * F.col("upto") >= k * F.col("total"), F.col("value"))) for k in range(1, 5)))).scalar()
+
+
+def customer_rfm_scores(buyers: DataFrame, purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per person the latest purchase, orders and spending, each with a score from 1 to 5.
+
+    A score is 1 plus the whole fifths of all people who have a strictly lower
+    value, so equal values share a score; an unknown latest purchase is lowest.
+    """
+    people = (
+        purchase_orders.select("order_id", "customer_id", "order_purchase_timestamp")
+        .join(buyers.where("customer_unique_id IS NOT NULL").select("customer_id", "customer_unique_id"), "customer_id")
+        .join(order_revenue(order_items), "order_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("order_revenue"), F.lit(0)).cast("decimal(20,2)").alias("spending"),
+        )
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.coalesce(micros_between(epoch, F.col("last_purchase")), F.lit(-(2**63)))
+    cents = (F.col("spending") * 100).cast("long")
+    step = F.col("value")
+    measures = {
+        "recency_score": (micros, F.floor(step / MICROS_PER_DAY)),
+        "frequency_score": (F.col("orders"), step),
+        "spending_score": (cents, F.floor(step / 100)),
+    }
+    cuts = people.select("*", *(fifth_cuts(people, value, part).alias(f"_{name}") for name, (value, part) in measures.items()))
+
+    def score(name: str) -> Column:
+        value, _ = measures[name]
+        return (1 + F.size(F.filter(f"_{name}", lambda cut: cut < value))).cast("int").alias(name)
+
+    return cuts.select(*people.columns, *map(score, measures))
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH r AS (SELECT order_id, sum(price) AS revenue FROM order_items GROUP BY order_id),
+p AS (
+  SELECT b.customer_unique_id, max(o.order_purchase_timestamp) AS last_purchase, count(*) AS orders, CAST(coalesce(sum(r.revenue), 0) AS DECIMAL(20,2)) AS spending
+  FROM purchase_orders o JOIN buyers b ON o.customer_id = b.customer_id LEFT JOIN r ON o.order_id = r.order_id
+  WHERE b.customer_unique_id IS NOT NULL GROUP BY 1)
+SELECT *,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spending) - 1) // count(*) OVER () AS INTEGER) AS spending_score
+FROM p
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or
+from mercato.plans.common import salted_join
 from mercato.plans.logistics import items_per_order_key
 from mercato.sources.staging import normalize_deals, normalize_leads
 
@@ -312,3 +313,52 @@ def lookup_seller(sellers: DataFrame, seller_id: str | None = None) -> DataFrame
 LOOKUP_SELLER_SQL = """
 SELECT * FROM sellers WHERE seller_id = (SELECT min(seller_id) FROM sellers)
 """
+
+
+def declared_vs_actual_revenue(deals_raw: DataFrame, order_items: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Per acquired seller the monthly revenue it declared and what it sold per month since its first deal.
+
+    Months run from the deal's to that of the latest order, both counted.
+    Sellers without a won date have no revenue, months or monthly revenue.
+    """
+    acquired = (
+        normalize_deals(deals_raw)
+        .where("seller_id IS NOT NULL")
+        .groupBy("seller_id")
+        .agg(F.min("won_date").alias("won_date"), F.max("declared_monthly_revenue").alias("declared_monthly_revenue"))
+    )
+    bought = purchase_orders.select("order_id", F.to_date("order_purchase_timestamp").alias("bought"))
+    # A seller may hold a large share of all item rows: spread it over the join by order.
+    sold = (
+        salted_join(order_items.select("order_id", "seller_id", "price"), acquired.select("seller_id", "won_date"), "seller_id", spread_by="order_id")
+        .join(bought, "order_id")
+        .where("bought >= won_date")
+        .groupBy("seller_id")
+        .agg(F.sum("price").alias("sold"))
+    )
+    latest = purchase_orders.select(F.to_date(F.max("order_purchase_timestamp"))).scalar()
+    month = [12 * F.year(d) + F.month(d) for d in (latest, F.col("won_date"))]
+    known = F.col("won_date").isNotNull()
+    return (
+        acquired.join(sold, "seller_id", "left")
+        .withColumn("revenue", F.when(known, F.coalesce("sold", F.lit(0))).cast("decimal(20,2)"))
+        .withColumn("months", F.greatest(month[0] - month[1] + 1, F.when(known, 0)).cast("int"))
+        .withColumn("actual_monthly_revenue", exact_mean_from_parts(F.col("revenue"), F.col("months"), 2))
+        .select("seller_id", "won_date", "declared_monthly_revenue", "revenue", "months", "actual_monthly_revenue")
+    )
+
+
+DECLARED_VS_ACTUAL_REVENUE_SQL = f"""
+WITH a AS (
+  SELECT seller_id, min(won_date) AS won_date, max(declared_monthly_revenue) AS declared_monthly_revenue
+  FROM ({NORMALIZE_DEALS_SQL}) WHERE seller_id IS NOT NULL GROUP BY seller_id),
+s AS (
+  SELECT i.seller_id, sum(i.price) AS sold FROM order_items i JOIN a ON i.seller_id = a.seller_id JOIN purchase_orders o ON i.order_id = o.order_id
+  WHERE CAST(o.order_purchase_timestamp AS DATE) >= a.won_date GROUP BY i.seller_id),
+m AS (
+  SELECT a.*, CASE WHEN won_date IS NOT NULL THEN CAST(coalesce(sold, 0) AS DECIMAL(20,2)) END AS revenue,
+    CASE WHEN won_date IS NOT NULL THEN CAST(greatest(0, 1 + date_diff('month', won_date, (SELECT CAST(max(order_purchase_timestamp) AS DATE) FROM purchase_orders))) AS INTEGER) END AS months
+  FROM a LEFT JOIN s ON a.seller_id = s.seller_id)
+SELECT *, CASE WHEN months > 0 THEN CAST(CAST((2 * CAST(revenue * 100 AS HUGEINT) + months) // (2 * months) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(20,2)) END AS actual_monthly_revenue
+FROM m
+"""

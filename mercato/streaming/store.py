@@ -31,14 +31,21 @@ class BucketStore:
     def bucket(self, *key: str) -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
 
-    def versions(self, before: int | None = None) -> dict[int, str]:
-        """The newest version of each bucket, of batches before ``before`` if given: at most ``buckets`` entries."""
+    def manifest(self) -> DataFrame:
         try:
-            entries = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
+            return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}
+            return self.spark.createDataFrame([], MANIFEST)
+
+    def holds(self, batch: int) -> bool:
+        """Whether ``batch`` was written before."""
+        return not self.manifest().where(F.col("batch") == batch).isEmpty()
+
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """The newest version of each bucket, of batches before ``before`` if given: at most ``buckets`` entries."""
+        entries = self.manifest()
         if before is not None:
             entries = entries.where(F.col("batch") < before)
         newest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("batch"), F.desc("written"), "version"))

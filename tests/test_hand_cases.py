@@ -299,3 +299,50 @@ def test_people_sketches_keep_their_bound(spark):
     found = {r.customer_state: r.occurrence for r in approx_people_by_state(small.unionByName(large)).collect()}
     assert abs(found.pop("all") - 60_000) < 3_000
     assert set(found.values()) == {25}
+
+
+def test_equal_spending_shares_a_score(spark):
+    """Made-up people who spent 10, 10, 20 and 30; the last one's purchase time is unknown."""
+    from mercato.plans.customers import customer_rfm_scores
+
+    day = dt.datetime(2023, 1, 1)
+    buyers = spark.createDataFrame([(f"c{i}", f"p{i}") for i in range(4)] + [("c4", None)], "customer_id string, customer_unique_id string")
+    orders = spark.createDataFrame(
+        [(f"o{i}", f"c{i}", None if i == 3 else day + dt.timedelta(days=i)) for i in range(5)],
+        "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz",
+    )
+    items = spark.createDataFrame([(f"o{i}", D(p)) for i, p in enumerate((10, 10, 20, 30, 99))], "order_id string, price decimal(10,2)")
+    got = customer_rfm_scores(buyers, orders, items).orderBy("customer_unique_id").collect()
+    assert [r["spending_score"] for r in got] == [1, 1, 3, 4]
+    assert [r["recency_score"] for r in got] == [2, 3, 4, 1]
+    assert [r["frequency_score"] for r in got] == [1, 1, 1, 1]
+
+
+def test_city_spellings_share_the_most_frequent_one(spark):
+    """Made-up cities."""
+    from mercato.plans.places import standardize_city_names
+
+    buyers = spark.createDataFrame([(c,) for c in ["São João", "sao joao", "sao joao", None, "x-1", "x 1"]], "customer_city string")
+    sellers = spark.createDataFrame([(" SÃO \t JOAO ",)], "seller_city string")
+    places = spark.createDataFrame([("",)], "geolocation_city string")
+    got = {r["city"]: (r["city_rows"], r["standard_city"]) for r in standardize_city_names(buyers, sellers, places).collect()}
+    city = "sao joao"
+    assert got == {"São João": (1, city), city: (2, city), " SÃO \t JOAO ": (1, city), "x-1": (1, "x-1"), "x 1": (1, "x 1"), "": (1, "")}
+
+
+def test_items_of_unknown_distance_form_their_own_band(spark):
+    """Made-up places one degree of longitude apart on the equator, and a buyer without a known place."""
+    from mercato.plans.places import delivery_by_distance
+
+    day = dt.datetime(2023, 1, 1)
+    items = spark.createDataFrame([("a", "s", D("3.00")), ("b", "s", D("4.01")), ("c", "s", None)], "order_id string, seller_id string, freight_value decimal(10,2)")
+    orders = spark.createDataFrame(
+        [("a", "1", day, day + dt.timedelta(days=1), day), ("b", "2", day, None, day)],
+        "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    )
+    buyers = spark.createDataFrame([("1", 7), ("2", 8)], "customer_id string, customer_zip_code_prefix int")
+    sellers = spark.createDataFrame([("s", 9)], "seller_id string, seller_zip_code_prefix int")
+    samples = [(7, D(0), D(-50)), (9, D(0), D(-47)), (8, D(60), D(0))]
+    places = spark.createDataFrame(samples, "geolocation_zip_code_prefix int, geolocation_lat decimal(10,6), geolocation_lng decimal(10,6)")
+    got = {r["distance_km"]: tuple(r)[1:] for r in delivery_by_distance(items, orders, buyers, sellers, places).collect()}
+    assert got == {250: (1, D("3.00"), 86400, D("100.00")), None: (2, D("4.01"), None, None)}

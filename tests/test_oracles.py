@@ -9,7 +9,7 @@ import pytest
 
 from mercato import jobs
 from mercato.operators import constraints, profiles, rules
-from mercato.plans import catalog, customers, funnel, logistics, marts, payments, reviews, scorecards, star
+from mercato.plans import catalog, customers, funnel, logistics, marts, payments, places, reviews, scorecards, star
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -45,6 +45,10 @@ CASES = [
     (jobs.payment_split_orders, payments.PAYMENT_SPLIT_ORDERS_SQL, False),
     (jobs.reconcile_order_payments, payments.RECONCILE_ORDER_PAYMENTS_SQL, False),
     (jobs.categories_bought_together, catalog.CATEGORIES_BOUGHT_TOGETHER_SQL, False),
+    (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL, False),
+    (jobs.declared_vs_actual_revenue, funnel.DECLARED_VS_ACTUAL_REVENUE_SQL, False),
+    (jobs.delivery_by_distance, places.DELIVERY_BY_DISTANCE_SQL, False),
+    (jobs.standardize_city_names, places.STANDARDIZE_CITY_NAMES_SQL, False),
     (jobs.installment_ranges, payments.INSTALLMENT_RANGES_SQL, True),
     (jobs.multi_installment_share, payments.MULTI_INSTALLMENT_SHARE_SQL, True),
     (jobs.revenue_by_payment_type, payments.REVENUE_BY_PAYMENT_TYPE_SQL, True),
