@@ -44,12 +44,12 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def twice_within(grams: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
-    """Hashes that are the smallest of ``width`` neighbours at two places less than ``width`` apart: no other such
-    place can lie between them."""
+    """Hashes that are the smallest of ``width`` neighbours at two places at most ``width`` apart: no other such
+    place can lie between them, so one run of strings holds both."""
     around = np.zeros(len(grams) + width - 1, lowest.dtype)
     around[width - 1 : width - 1 + len(lowest)] = lowest
     places = np.flatnonzero(grams == ~sliding_minimum(~around, width))
-    same = (grams[places][1:] == grams[places][:-1]) & (np.diff(places) < width)
+    same = (grams[places][1:] == grams[places][:-1]) & (np.diff(places) <= width)
     return np.unique(grams[places][1:][same])
 
 

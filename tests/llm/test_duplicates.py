@@ -12,7 +12,7 @@ import pytest
 
 from mercato.llm.components import components
 from mercato.llm.near_duplicates import band_shape, group_near_duplicates
-from mercato.llm.repeated_spans import remove_repeated_spans
+from mercato.llm.repeated_spans import GRAM, remove_repeated_spans
 from mercato.llm.suffix_arrays import common_prefixes, suffix_array
 
 
@@ -90,16 +90,7 @@ def test_suffix_arrays_equal_sorting():
             assert shared[b] == n
 
 
-@pytest.mark.parametrize("length", [100, 400])
-def test_repeated_strings_equal_counting(documents, length):
-    rng = random.Random(8)
-
-    def prose(n):
-        return "".join(rng.choice("abc é") for _ in range(n))
-
-    shared = [prose(300), prose(450), prose(900)]
-    texts = [prose(rng.randrange(600)) + (rng.choice(shared) if rng.random() < 0.7 else "") + prose(rng.randrange(600)) for _ in range(60)]
-    texts += [shared[2] * 3, "ab" * 700, "same line\n" * 200, texts[0], None, "", shared[1][:399], "z" * length]
+def assert_equals_counting(documents, texts, length):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     found = {r["doc_id"]: r for r in remove_repeated_spans(documents(texts), length).collect()}
@@ -113,3 +104,25 @@ def test_repeated_strings_equal_counting(documents, length):
         row = found[k]
         assert hashlib.sha256(row["kept"]).digest() == hashlib.sha256(kept).digest()
         assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (len(d), sum(gone), spans)
+
+
+@pytest.mark.parametrize("length", [100, 400])
+def test_repeated_strings_equal_counting(documents, length):
+    rng = random.Random(8)
+
+    def prose(n):
+        return "".join(rng.choice("abc é") for _ in range(n))
+
+    shared = [prose(300), prose(450), prose(900)]
+    texts = [prose(rng.randrange(600)) + (rng.choice(shared) if rng.random() < 0.7 else "") + prose(rng.randrange(600)) for _ in range(60)]
+    texts += [shared[2] * 3, "ab" * 700, "same line\n" * 200, texts[0], None, "", shared[1][:399], "z" * length]
+    assert_equals_counting(documents, texts, length)
+
+
+@pytest.mark.parametrize("length", [100, 400])
+def test_periods_around_the_hashed_width(documents, length):
+    """Texts that repeat only within themselves, with every period near the number of hashed substrings in a string."""
+    rng = random.Random(5)
+    periods = range(length - GRAM - 2, length - GRAM + 5)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(n - 1)) + "\n" for n in periods for _ in range(4)]
+    assert_equals_counting(documents, [line * (2 + length // len(line)) for line in lines], length)
