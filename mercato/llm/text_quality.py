@@ -4,7 +4,10 @@ A text is described by two histograms: kinds of characters, and common
 function words (with one bin for all other words). The reference of each
 language is the sum of its documents' histograms. A document fails if its
 Jensen-Shannon distance to the nearest reference is too large in either
-histogram; short texts are spared, since their histograms say little.
+histogram. Most words of any text are in the bin for other words, so that
+distance stays small for a text without function words; such a text fails by
+its share of them, if that is far below its language's and by more than chance
+explains. Short texts are spared, since their histograms say little.
 
 Scale: one pass over the texts writes a small row for each document; the
 references are a sum with partial aggregation, one row for each language.
@@ -125,8 +128,16 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (towards_middle(p) + towards_middle(q)) / 2))
 
 
+def lacks_common_words(here: np.ndarray, expected: np.ndarray, least: float) -> np.ndarray:
+    """Whether the share of common words in each row of counts is under ``least`` of the ``expected`` share, and over
+    three standard deviations of a text of that length below it."""
+    total = np.maximum(here.sum(1), 1)
+    share = 1 - here[:, -1] / total
+    return (share < least * expected) & (share < expected - 3 * np.sqrt(expected * (1 - expected) / total))
+
+
 def judge_quality(
-    docs: DataFrame, min_words: int = 50, max_kinds_distance: float = 0.3, max_common_distance: float = 0.5
+    docs: DataFrame, min_words: int = 50, max_kinds_distance: float = 0.3, max_common_distance: float = 0.5, least_common_share: float = 0.3
 ) -> DataFrame:
     """Counts, distances and verdict for each document.
 
@@ -135,8 +146,10 @@ def judge_quality(
     lines equal to an earlier one, ``n_repeat_words``: words in three-word
     windows that the text repeats), ``base_failed`` (fewer than ``min_words``
     words, or over half of them repeated), ``kinds_distance``,
-    ``common_distance`` and ``kept``. Rows without a language help no
-    reference but are judged like others; NULL and empty texts fail; repeated
+    ``common_distance`` and ``kept``. A text with less than
+    ``least_common_share`` of its language's share of common words isn't kept.
+    Rows without a language help no reference but are judged like others, by
+    the language with the smallest share; NULL and empty texts fail; repeated
     rows are judged alike; an empty table gives an empty result.
     """
     features = stored(describe_texts(docs), "text-features")
@@ -145,18 +158,25 @@ def judge_quality(
     kinds = np.array(languages["kinds"].tolist(), float).reshape(-1, len(KINDS))
     common = np.array(languages["common"].tolist(), float).reshape(-1, len(COMMON_WORDS) + 1)
 
+    shares = 1 - common[:, -1] / common.sum(1)
+    share_of = dict(zip(languages["lang"], shares, strict=True))
+    smallest = shares.min() if len(shares) else 0.0
+
     def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            expected = rows.pop("lang").map(share_of).fillna(smallest).to_numpy(float)
+            here = np.array(rows["common"].tolist(), float).reshape(-1, len(COMMON_WORDS) + 1)
+            lacks = lacks_common_words(here, expected, least_common_share)
             for name, reference in (("kinds", kinds), ("common", common)):
                 here = np.array(rows.pop(name).tolist(), float)
                 rows[f"{name}_distance"] = jensen_shannon(here, reference).min(1) if len(reference) and len(rows) else 0.0
-            yield rows
+            yield rows.assign(lacks_common=lacks)
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", kinds_distance double, common_distance double"
+    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", kinds_distance double, common_distance double, lacks_common boolean"
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    alike = (F.col("kinds_distance") <= max_kinds_distance) & (F.col("common_distance") <= max_common_distance)
+    alike = (F.col("kinds_distance") <= max_kinds_distance) & (F.col("common_distance") <= max_common_distance) & ~F.col("lacks_common")
     return (
-        features.drop("lang").mapInPandas(distances, schema)
+        features.mapInPandas(distances, schema)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & alike)
         .select("doc_id", *COUNTS, "base_failed", "kept", "kinds_distance", "common_distance")
