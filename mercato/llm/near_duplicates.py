@@ -47,6 +47,17 @@ def band_shape(similarity: float, missed: float = 1e-5, most_hashes: int = 160)
     return best
 
 
+def least_estimate(similarity: float, missed: float = 1e-5) -> float:
+    """What the estimate for a pair at ``similarity`` falls below with a chance of at most ``missed``: equal minima follow
+    a binomial distribution."""
+    chance = 2.0**-BITS
+    p = chance + (1 - chance) * similarity
+    equal, below = 0, 0.0
+    while (below := below + math.comb(SKETCH, equal) * p**equal * (1 - p) ** (SKETCH - equal)) <= missed:
+        equal += 1
+    return (equal / SKETCH - chance) / (1 - chance)
+
+
 def minima(values: np.ndarray, count: int) -> np.ndarray:
     """The smallest of all ``values`` under each of ``count`` hash functions."""
     low = (values >> np.uint64(32)).astype(np.uint32)
@@ -122,11 +133,11 @@ def estimate(a: Column, b: Column, bits: int = BITS, minima_kept: int = SKETCH)
     return (1 - differ / minima_kept - chance) / (1 - chance)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least_estimate: float) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are at least ``percent`` alike."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"), F.col("sketch").alias("sketch_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"), F.col("sketch").alias("sketch_b"))
-    near = pairs.join(one, "a").join(two, "b").where(estimate(F.col("sketch_a"), F.col("sketch_b")) >= least_estimate)
+    near = pairs.join(one, "a").join(two, "b").where(estimate(F.col("sketch_a"), F.col("sketch_b")) >= least)
     near = near.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"), F.size(F.array_intersect("set_a", "set_b")).alias("common"))
     return near.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
@@ -142,7 +153,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     gives an empty result.
     """
     bands, rows = band_shape(percent / 100)
-    least_estimate = percent / 100 - 4 * math.sqrt(0.15 / SKETCH)  # four standard deviations of the estimate
+    least = least_estimate(percent / 100)
     texts = stored(band_table(docs, words, bands, rows), "bands")
     classes = texts.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "classes")
@@ -159,7 +170,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Everyone against the best-connected text of each band.
     best = shared.join(degree, "doc_id").groupBy("band").agg((-F.max(F.struct("degree", -F.col("doc_id")))["col2"]).alias("a"))
     pairs = shared.join(best, "band").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
-    links = stored(confirmed(pairs, sets, percent, least_estimate), "links")
+    links = stored(confirmed(pairs, sets, percent, least), "links")
     roots = stored(components(links), "roots")
 
     # Texts of one band that are still apart, each pair in the first band it shares.
@@ -170,11 +181,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     member = stored(member, "split-bands")
     one, two = (member.select(F.col("band"), *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "root", "sketch", "bands"))) for k in "ab")
     apart = (F.col("root_a") != F.col("root_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
-    near = estimate(F.col("sketch_a"), F.col("sketch_b")) >= least_estimate
+    near = estimate(F.col("sketch_a"), F.col("sketch_b")) >= least
     first = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == one["band"]
     pairs = one.join(two, (one["band"] == two["band"]) & apart & near & first)
     pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-    more = confirmed(pairs, sets, percent, least_estimate)
+    more = confirmed(pairs, sets, percent, least)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     classes = classes.join(roots, F.col("first_id") == F.col("node"), "left").select("key_a", "key_b", F.coalesce("root", "first_id").alias("of_set"))

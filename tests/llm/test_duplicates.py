@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from mercato.llm.components import components
-from mercato.llm.near_duplicates import band_shape, group_near_duplicates
+from mercato.llm.near_duplicates import BITS, SKETCH, band_shape, group_near_duplicates, least_estimate
 from mercato.llm.repeated_spans import GRAM, remove_repeated_spans
 from mercato.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -67,6 +67,16 @@ def test_bands_rarely_miss(similarity):
     assert (1 - similarity**rows) ** bands <= 1e-5
 
 
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 0.95, 1])
+def test_sketches_rarely_miss(similarity):
+    """Estimates of pairs at the limit, drawn from the distribution of equal minima."""
+    chance = 2.0**-BITS
+    equal = np.random.default_rng(3).binomial(SKETCH, chance + (1 - chance) * similarity, 4_000_000)
+    estimates = (equal / SKETCH - chance) / (1 - chance)
+    assert (estimates < least_estimate(similarity)).mean() <= 2e-5
+    assert least_estimate(similarity) > similarity - 0.15
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(links).collect()}
