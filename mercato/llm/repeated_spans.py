@@ -10,7 +10,10 @@ strings mostly share that hash and travel as one segment.
 Scale: hashes that occur once rule out most of the text at the start. Equal
 segments are one segment with a count; if no other shares its hash, its copies
 cover each other and there is nothing to sort. Only the remaining segments are
-cut from their documents; a shard holds a few MB of them.
+cut from their documents; a shard holds a few MB of them. Where a hash has
+more, as at the edges of a passage that much of the corpus shares, a hash of
+each whole string takes the place of the suffix array: those are dealt out
+and counted by Spark, so no task grows with the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
@@ -140,6 +143,29 @@ def repeated_starts(shards: DataFrame, length: int) -> DataFrame:
     return together.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
+def repeated_in_crowd(shards: DataFrame, length: int) -> DataFrame:
+    """As ``repeated_starts``, by counting a hash of every string: for shards of any size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(3), 1 << 18):
+                prefix = prefix_hashes(block.data)
+                counts = np.diff(block.offsets) - length + 1
+                text = np.repeat(np.arange(len(block)), counts)
+                first = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = block.offsets[text] + first
+                whole = range_hashes(prefix, at, at + length).view(np.int64)
+                of_text = [batch.column(k).take(pa.array(text + block.first)) for k in range(3)]
+                yield pa.RecordBatch.from_arrays([*of_text, pa.array(first), pa.array(whole)], names)
+
+    names = ["shard_key", "text_key", "copies", "first", "string_key"]
+    strings = stored(shards.mapInArrow(run, ", ".join(f"{n} long" for n in names)), "crowded-strings")
+    again = strings.groupBy("string_key").agg(F.sum("copies").alias("n")).where("n > 1").select("string_key")
+    before = F.row_number().over(Window.partitionBy("shard_key", "text_key").orderBy("first"))
+    found = strings.join(again, "string_key").withColumn("run", F.col("first") - before)
+    return found.groupBy("shard_key", "text_key", "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
+
+
 def cut_spans(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``spans``) without the bytes of their spans, each a start and an end."""
     names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]
@@ -168,7 +194,7 @@ def cut_spans(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Texts without any byte of a ``length``-byte string that starts twice or more in the corpus.
 
     Matches may overlap or lie in one document, but never cross documents;
@@ -176,7 +202,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of
     removed bytes). NULL counts as empty; shorter texts are kept whole; rows
     that repeat a ``doc_id`` must not differ, and their text counts as often
-    as they occur; an empty table gives an empty result.
+    as they occur; an empty table gives an empty result. Hashes with more than
+    ``shard_bytes`` of different segments are solved without a suffix array.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = stored(segment_table(docs, length), "segments")
@@ -184,14 +211,22 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     members = stored(found.drop("held").join(repeated, "shard_key"), "repeated-segments")
     classes = members.groupBy("shard_key", "text_key").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n_starts")).alias("at"))
     classes = stored(classes.select("shard_key", "text_key", "copies", "at.*"), "distinct-segments")
-    different = classes.groupBy("shard_key").agg((F.count("*") > 1).alias("differ"))
+    size = F.sum(F.col("n_starts") + length - 1)
+    different = classes.groupBy("shard_key").agg((F.count("*") > 1).alias("differ"), (size > shard_bytes).alias("crowded"))
     classes = classes.join(different, "shard_key").withColumn("alone", ~F.col("differ") & (F.col("copies") > 1))
     alone = classes.where("alone").select("shard_key", "text_key", F.lit(0).alias("first"), (F.col("n_starts") - 1).alias("last"))
     mixed = classes.where("not alone")
-    texts = docs.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     place = F.encode("text", "UTF-8").substr(F.col("start").cast("int") + 1, F.col("n_starts") + length - 1)
-    shards = texts.join(mixed, "doc_id").select("shard_key", "text_key", "copies", place.alias("bytes"))
-    runs = stored(repeated_starts(shards, length).unionByName(alone), "repeated-starts")
+
+    def with_bytes(some: DataFrame) -> DataFrame:
+        texts = docs.join(some.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return texts.join(some, "doc_id").select("shard_key", "text_key", "copies", place.alias("bytes"))
+
+    runs = repeated_starts(with_bytes(mixed.where("not crowded")), length).unionByName(alone)
+    crowd = mixed.where("crowded")
+    if not crowd.isEmpty():
+        runs = runs.unionByName(repeated_in_crowd(with_bytes(crowd), length))
+    runs = stored(runs, "repeated-starts")
     spans = members.join(runs, ["shard_key", "text_key"]).select(
         "doc_id", (F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("last") + length).alias("to")
     )

@@ -6,10 +6,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from mercato.llm import repeated_spans
 from mercato.llm.components import components
 from mercato.llm.near_duplicates import BITS, SKETCH, band_shape, group_near_duplicates, least_estimate
 from mercato.llm.repeated_spans import GRAM, remove_repeated_spans
@@ -100,10 +103,10 @@ def test_suffix_arrays_equal_sorting():
             assert shared[b] == n
 
 
-def assert_equals_counting(documents, texts, length):
+def assert_equals_counting(documents, texts, length, **options):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
-    found = {r["doc_id"]: r for r in remove_repeated_spans(documents(texts), length).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_spans(documents(texts), length, **options).collect()}
     for k, d in enumerate(data):
         gone = [False] * len(d)
         for i in range(len(d) - length + 1):
@@ -129,6 +132,26 @@ def test_repeated_strings_equal_counting(documents, length):
     assert_equals_counting(documents, texts, length)
 
 
+def test_crowded_hashes_equal_counting(documents, monkeypatch):
+    """A passage in every text, between different ones: its edges share their hashes, and no suffix array may hold them all."""
+    rng = random.Random(9)
+
+    def prose(n):
+        return "".join(rng.choice("abc é") for _ in range(n))
+
+    largest = []
+
+    def solve(run, shards, length):
+        largest.append(shards.groupBy("shard_key").agg(F.sum(F.length("bytes")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return run(shards, length)
+
+    monkeypatch.setattr(repeated_spans, "repeated_starts", partial(solve, repeated_spans.repeated_starts))
+    passage = prose(500)
+    texts = [prose(rng.randrange(300)) + passage + prose(rng.randrange(300)) for _ in range(80)] + [passage * 2, "ab" * 3000]
+    assert_equals_counting(documents, texts, 100, shard_bytes=2000)
+    assert max(largest) <= 2000
+
+
 @pytest.mark.parametrize("length", [100, 400])
 def test_periods_around_the_hashed_width(documents, length):
     """Texts that repeat only within themselves, with every period near the number of hashed substrings in a string."""
