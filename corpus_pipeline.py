@@ -34,10 +34,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too; a document with nothing left goes.
-    A character that a cut splits becomes U+FFFD."""
-    left = remove_repeated_spans(docs).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
-    rows = docs.drop("text").join(left, "doc_id").withColumnRenamed("kept", "text").where("text <> ''")
+    """Cut passages of over 50 words that stand elsewhere too; a document with no word left goes."""
+    left = remove_repeated_spans(docs, 51, words=True).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"))
+    rows = docs.drop("text").join(left, "doc_id").withColumnRenamed("kept", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -43,9 +43,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """``h`` with ``range_hashes(h, s, e)`` a hash of the bytes from ``s`` to ``e``."""
+    """``h`` with ``range_hashes(h, s, e)`` a hash of what ``data`` (bytes, or 64-bit hashes of words) has from ``s`` to ``e``."""
     h = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data)), out=h[1:])
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+    np.cumsum(values * powers(len(data)), out=h[1:])
     return h
 
 

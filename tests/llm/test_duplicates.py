@@ -141,9 +141,9 @@ def test_crowded_hashes_equal_counting(documents, monkeypatch):
 
     largest = []
 
-    def solve(run, shards, length):
+    def solve(run, shards, length, words):
         largest.append(shards.groupBy("shard_key").agg(F.sum(F.length("bytes")).alias("n")).agg(F.max("n")).first()[0] or 0)
-        return run(shards, length)
+        return run(shards, length, words)
 
     monkeypatch.setattr(repeated_spans, "repeated_starts", partial(solve, repeated_spans.repeated_starts))
     passage = prose(500)
