@@ -14,10 +14,12 @@ still costs one small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.metrics import MICROS_PER_DAY, micros_between, percent, rounded_ratio
+from mercato.functions.metrics import micros_between, percent, rounded_ratio
+from mercato.operators.quantiles import exact_quantiles
+from mercato.session import stored
 
 
 def order_revenue(order_items: DataFrame) -> DataFrame:
@@ -216,22 +218,6 @@ FROM p GROUP BY seller_id ORDER BY people DESC, seller_id NULLS LAST
 """
 
 
-def fifth_cuts(people: DataFrame, value: Column, part: Column) -> Column:
-    """The four values that end the lowest one to four fifths of all rows, as an array.
-
-    ``value`` is a long without NULLs and ``part`` a coarser step of it, such
-    as its day: equal values are counted first, running totals go over the
-    parts and then over the values within each, so no task sees all rows.
-    """
-    counts = people.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).withColumn("part", part)
-    parts = counts.groupBy("part").agg(F.sum("n").alias("part_n"))
-    before = F.sum("part_n").over(Window.orderBy("part")) - F.col("part_n")
-    parts = parts.select("part", before.alias("before"), F.sum("part_n").over(Window.partitionBy()).alias("total"))
-    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
-    running = counts.join(parts, "part").select("value", "total", upto.alias("upto"))
-    return running.agg(F.array(*(F.min(F.when(5 * F.col("upto") >= k * F.col("total"), F.col("value"))) for k in range(1, 5)))).scalar()
-
-
 def customer_rfm_scores(buyers: DataFrame, purchase_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per person the latest purchase, orders and spending, each with a score from 1 to 5.
 
@@ -249,22 +235,21 @@ def customer_rfm_scores(buyers: DataFrame, purchase_orders: DataFrame, order_ite
             F.coalesce(F.sum("order_revenue"), F.lit(0)).cast("decimal(20,2)").alias("spending"),
         )
     )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.coalesce(micros_between(epoch, F.col("last_purchase")), F.lit(-(2**63)))
-    cents = (F.col("spending") * 100).cast("long")
-    step = F.col("value")
+    people = stored(people, "people")
+    first_time = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
     measures = {
-        "recency_score": (micros, F.floor(step / MICROS_PER_DAY)),
-        "frequency_score": (F.col("orders"), step),
-        "spending_score": (cents, F.floor(step / 100)),
+        "recency_score": F.coalesce(micros_between(first_time, F.col("last_purchase")), F.lit(-1)),
+        "frequency_score": F.col("orders"),
+        "spending_score": (F.col("spending") * 100).cast("long"),
     }
-    cuts = people.select("*", *(fifth_cuts(people, value, part).alias(f"_{name}") for name, (value, part) in measures.items()))
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()))
+    fifths = exact_quantiles(people.select(F.inline(values)), ["measure"], "value", [(k, 5) for k in range(1, 5)])
+    cuts = {r["measure"]: r["quantiles"] for r in fifths.collect()}  # one row for each measure
 
     def score(name: str) -> Column:
-        value, _ = measures[name]
-        return (1 + F.size(F.filter(f"_{name}", lambda cut: cut < value))).cast("int").alias(name)
+        return sum((F.when(measures[name] > cut, 1).otherwise(0) for cut in cuts.get(name, [])), F.lit(1)).cast("int").alias(name)
 
-    return cuts.select(*people.columns, *map(score, measures))
+    return people.select("*", *map(score, measures))
 
 
 CUSTOMER_RFM_SCORES_SQL = """

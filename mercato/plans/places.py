@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean_from_parts, is_late, micros_between, percent, truncated_mean_from_parts
+from mercato.functions.text import plain_text
 from mercato.plans.logistics import DELIVERED, ESTIMATED, PURCHASE
 
 EARTH_RADIUS_KM = 6371
@@ -102,24 +100,14 @@ def standardize_city_names(buyers: DataFrame, sellers: DataFrame, geolocation: D
 
     Spellings name one city if they differ only in case, diacritic marks and
     white space; of equally frequent ones the first in code point order is
-    the standard. Python sees each distinct spelling once, as Spark has no
-    function that removes diacritic marks.
+    the standard.
     """
-
-    @F.pandas_udf("string")
-    def plain(cities: pd.Series) -> pd.Series:
-        def one(city: str) -> str:
-            letters = unicodedata.normalize("NFD", city.casefold())
-            return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
-
-        return cities.map(one)
-
     columns = [(buyers, "customer_city"), (sellers, "seller_city"), (geolocation, "geolocation_city")]
     rows = [table.select(F.col(column).alias("city")) for table, column in columns]
     spellings = (
         rows[0].unionByName(rows[1]).unionByName(rows[2]).where("city IS NOT NULL").groupBy("city").agg(F.count(F.lit(1)).alias("city_rows"))
     )
-    spellings = spellings.withColumn("_plain", plain("city"))
+    spellings = spellings.withColumn("_plain", plain_text(F.col("city")))
     best = F.min(F.struct(-F.col("city_rows"), "city"))["city"]
     standard = spellings.groupBy("_plain").agg(best.alias("standard_city"))
     return spellings.join(standard, "_plain").select("city", "city_rows", "standard_city")

@@ -46,8 +46,9 @@ def refresh_sales_fact(
     """Bring the fact stored at ``path`` up to date with load number ``load``; False if it was merged before.
 
     Loads bring new item, payment and review rows; equal rows within a load
-    each count. An order that comes again takes the dates of the later load.
-    Merge loads one at a time, in the order of their numbers.
+    each count. An order that comes again takes the dates of the load with the
+    higher number. Merge loads one at a time; a load that arrives late gives
+    the same fact as one in order.
     """
     store = BucketStore(spark, path, buckets)
     if store.holds(load):

@@ -2,7 +2,7 @@
 
 A table is split into buckets by a hash of its key. A batch writes the buckets
 it touches as a new version and then adds one entry for each to the table's
-manifest. Readers take each bucket's newest entry, so they see a batch wholly
+manifest. Readers take each bucket's entry written last, so they see a batch wholly
 or not at all, and a batch that is repeated after a failure starts from what
 was there before it. Nothing is overwritten; older versions stay until the
 folder's owner removes them.
@@ -14,10 +14,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST = "batch long, written timestamp, bucket int, version string"
+MANIFEST = "batch long, written long, bucket int, version string"
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,11 @@ class BucketStore:
         return not self.manifest().where(F.col("batch") == batch).isEmpty()
 
     def versions(self, before: int | None = None) -> dict[int, str]:
-        """The newest version of each bucket, of batches before ``before`` if given: at most ``buckets`` entries."""
+        """The version of each bucket that was written last, by batches before ``before`` if given: at most ``buckets`` entries."""
         entries = self.manifest()
         if before is not None:
             entries = entries.where(F.col("batch") < before)
-        newest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("batch"), F.desc("written"), "version"))
-        return {r["bucket"]: r["version"] for r in entries.withColumn("n", newest).where("n = 1").collect()}
+        return {r["bucket"]: r["version"] for r in entries.groupBy("bucket").agg(F.max_by("version", "written").alias("version")).collect()}
 
     def read(self, table: str, schema: str, versions: dict[int, str]) -> DataFrame:
         """The rows of ``table`` in the given versions of buckets."""
@@ -65,6 +64,6 @@ class BucketStore:
         version = f"{batch}-{uuid.uuid4().hex}"
         for name, rows in tables.items():
             rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}/version={version}")
-        entries = self.spark.createDataFrame([(batch, b, version) for b in touched], "batch long, bucket int, version string")
-        entries = entries.select("batch", F.current_timestamp().alias("written"), "bucket", "version")
+        written = (self.manifest().agg(F.max("written")).first()[0] or 0) + 1
+        entries = self.spark.createDataFrame([(batch, written, b, version) for b in touched], MANIFEST)
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")

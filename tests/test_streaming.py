@@ -8,10 +8,16 @@ import os
 import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from mercato.plans.star import FACT_ORDER_ITEMS_SQL
 from mercato.sources.schemas import ORDER_ITEMS, PURCHASE_ORDERS
+from mercato.sources.tables import read_table
 from mercato.streaming.daily_kpis import daily_kpis, start_daily_kpis
+from mercato.streaming.sales_fact import refresh_sales_fact, sales_fact
 from mercato.streaming.store import BucketStore
 from mercato.streaming.upsert import current_table, read_export_stream, start_upsert
+from tests.oracle import assert_same, duck
 
 T = dt.datetime
 
@@ -100,3 +106,13 @@ def test_items_before_their_order_still_count(spark, scratch):
     assert run() == {dt.date(2022, 1, 1): (1, Decimal("10.00"))}
     drop_file(spark, [order("o2", 1), order("o3", 2)], PURCHASE_ORDERS.schema(), orders_dir, "o1", now + 1)
     assert run() == {dt.date(2022, 1, 1): (2, Decimal("17.50")), dt.date(2022, 1, 2): (1, Decimal("0.00"))}
+
+
+def test_a_late_load_gives_the_same_fact(spark, tables_dir, scratch):
+    """Thirds of the tables by order; the second arrives last."""
+    tables = [read_table(spark, tables_dir, n) for n in ("order_items", "purchase_orders", "payments", "reviews")]
+    third = F.pmod(F.xxhash64("order_id"), F.lit(3))
+    for load in (1, 3, 2):
+        assert refresh_sales_fact(spark, f"{scratch}/fact", load, *(t.where(third == load - 1) for t in tables), buckets=4)
+    assert not refresh_sales_fact(spark, f"{scratch}/fact", 2, *tables)
+    assert_same(sales_fact(spark, f"{scratch}/fact"), duck(tables_dir), FACT_ORDER_ITEMS_SQL)
