@@ -9,15 +9,18 @@ on the full sets.
 Scale: equal sets are one candidate. In a band that many texts share, all are
 first compared with the band's best-connected text only, which links nearly
 all of a group of copies; then only texts that are still in different
-components are compared with each other, by their packed bits inside the join.
-So a large group costs links in proportion to its size. Full sets are built
-only for texts that share a band with another.
+components are compared with each other, by their packed bits inside the join:
+first by the bits at hand, then by eight times as many, which tell apart texts
+that are a little too different from texts that are alike. So a large group
+gives links in proportion to its size, and few pairs to confirm. Full sets are
+built only for texts that share a band with another.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,10 @@ from mercato.llm.texts import LOWER, blocks, find_words, mix, prefix_hashes, ran
 
 BITS = 2
 SKETCH = 512
+LONG_SKETCH = 4096
 _RNG = np.random.default_rng(11)
-_FACTORS = _RNG.integers(1, 2**32, 1024, np.uint32) | np.uint32(1)
-_TERMS = _RNG.integers(0, 2**32, 1024, np.uint32)
+_FACTORS = _RNG.integers(1, 2**32, LONG_SKETCH, np.uint32) | np.uint32(1)
+_TERMS = _RNG.integers(0, 2**32, LONG_SKETCH, np.uint32)
 
 
 def band_shape(similarity: float, missed: float = 1e-5, most_hashes: int = 160) -> tuple[int, int]:
@@ -47,23 +51,29 @@ def band_shape(similarity: float, missed: float = 1e-5, most_hashes: int = 160)
     return best
 
 
-def least_estimate(similarity: float, missed: float = 1e-5) -> float:
+def least_estimate(similarity: float, missed: float = 1e-5, minima_kept: int = SKETCH) -> float:
     """What the estimate for a pair at ``similarity`` falls below with a chance of at most ``missed``: equal minima follow
     a binomial distribution."""
     chance = 2.0**-BITS
     p = chance + (1 - chance) * similarity
-    equal, below = 0, 0.0
-    while (below := below + math.comb(SKETCH, equal) * p**equal * (1 - p) ** (SKETCH - equal)) <= missed:
+    if p == 1:
+        return 1.0
+    equal, below, all_ways = 0, 0.0, math.lgamma(minima_kept + 1)
+    while True:
+        ways = all_ways - math.lgamma(equal + 1) - math.lgamma(minima_kept - equal + 1)
+        below += math.exp(ways + equal * math.log(p) + (minima_kept - equal) * math.log1p(-p))
+        if below > missed:
+            return (equal / minima_kept - chance) / (1 - chance)
         equal += 1
-    return (equal / SKETCH - chance) / (1 - chance)
 
 
 def minima(values: np.ndarray, count: int) -> np.ndarray:
     """The smallest of all ``values`` under each of ``count`` hash functions."""
     low = (values >> np.uint64(32)).astype(np.uint32)
     best = np.full(count, 2**32 - 1, np.uint32)
-    for k in range(0, len(low), 1024):
-        np.minimum(best, (_FACTORS[:count, None] * low[None, k : k + 1024] + _TERMS[:count, None]).min(1), out=best)
+    step = max(1, (1 << 19) // count)
+    for k in range(0, len(low), step):
+        np.minimum(best, (_FACTORS[:count, None] * low[None, k : k + step] + _TERMS[:count, None]).min(1), out=best)
     return best
 
 
@@ -133,6 +143,32 @@ def estimate(a: Column, b: Column, bits: int = BITS, minima_kept: int = SKETCH)
     return (1 - differ / minima_kept - chance) / (1 - chance)
 
 
+def long_sketches(texts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id``, ``shingles``) with ``long``, the packed low bits of many minima."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                bits = [pack_low_bits(minima(s.values.to_numpy(zero_copy_only=False).view(np.uint64), LONG_SKETCH)) for s in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "long"])
+
+    return texts.select("doc_id", "shingles").mapInArrow(run, "doc_id long, long array<long>")
+
+
+def estimate_long(a: Column, b: Column) -> Column:
+    """Like :func:`estimate`, for sketches too long to spell out word by word."""
+    words = LONG_SKETCH // 64
+
+    def unequal(i: Column) -> Column:
+        bits = [F.get(a, i + bit * words).bitwiseXOR(F.get(b, i + bit * words)) for bit in range(BITS)]
+        return F.bit_count(reduce(Column.bitwiseOR, bits))
+
+    chance = 2.0**-BITS
+    differ = F.aggregate(F.sequence(F.lit(0), F.lit(words - 1)), F.lit(0), lambda sum, i: sum + unequal(i))
+    return (1 - differ / LONG_SKETCH - chance) / (1 - chance)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are at least ``percent`` alike."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"), F.col("sketch").alias("sketch_a"))
@@ -177,13 +213,16 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     member = shared.join(roots, F.col("doc_id") == F.col("node"), "left")
     member = member.select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     split = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    member = member.join(split, "band").join(sets.select("doc_id", "sketch"), "doc_id").join(distinct.select("doc_id", "bands"), "doc_id")
-    member = stored(member, "split-bands")
-    one, two = (member.select(F.col("band"), *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "root", "sketch", "bands"))) for k in "ab")
+    member = stored(member.join(split, "band"), "split-bands")
+    apart = sets.join(member.select("doc_id"), "doc_id", "left_semi")
+    sketches = stored(long_sketches(apart).join(apart.select("doc_id", "sketch"), "doc_id").join(distinct.select("doc_id", "bands"), "doc_id"), "long-sketches")
+    member = member.join(sketches, "doc_id")
+    one, two = (member.select(F.col("band"), *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "root", "sketch", "long", "bands"))) for k in "ab")
     apart = (F.col("root_a") != F.col("root_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
     near = estimate(F.col("sketch_a"), F.col("sketch_b")) >= least
     first = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == one["band"]
-    pairs = one.join(two, (one["band"] == two["band"]) & apart & near & first)
+    nearer = estimate_long(F.col("long_a"), F.col("long_b")) >= least_estimate(percent / 100, minima_kept=LONG_SKETCH)
+    pairs = one.join(two, (one["band"] == two["band"]) & apart & near & first & nearer)
     pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
     more = confirmed(pairs, sets, percent, least)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm import repeated_spans
 from mercato.llm.components import components
-from mercato.llm.near_duplicates import BITS, SKETCH, band_shape, group_near_duplicates, least_estimate
+from mercato.llm.near_duplicates import BITS, LONG_SKETCH, SKETCH, band_shape, estimate_long, group_near_duplicates, least_estimate, long_sketches
 from mercato.llm.repeated_spans import GRAM, remove_repeated_spans
 from mercato.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -64,6 +64,20 @@ def test_groups_equal_all_pairs(documents, texts, size, percent):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def test_long_sketches_tell_near_copies_apart(spark):
+    """Made-up changed copies of one text, some 79% and some over 85% alike."""
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(300)]
+    numbers: dict = {}
+    sets = [{numbers.setdefault(s, rng.randrange(2**62)) for s in shingle_set(" ".join(vary(base, rng, edits)), 3)} for edits in [6] * 100 + [3] * 10]
+    texts = long_sketches(spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "doc_id long, shingles array<long>"))
+    least = least_estimate(0.85, minima_kept=LONG_SKETCH)
+    pairs = texts.alias("a").join(texts.alias("b"), F.col("a.doc_id") < F.col("b.doc_id")).where(estimate_long(F.col("a.long"), F.col("b.long")) >= least)
+    found = {tuple(r) for r in pairs.select("a.doc_id", "b.doc_id").collect()}
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in range(len(sets)) for a in range(b)}
+    assert {p for p, s in alike.items() if s >= 0.85} <= found <= {p for p, s in alike.items() if s >= 0.8}
+
+
 @pytest.mark.parametrize("similarity", [0.7, 0.8, 0.85, 0.95])
 def test_bands_rarely_miss(similarity):
     bands, rows = band_shape(similarity)
