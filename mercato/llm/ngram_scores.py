@@ -5,13 +5,16 @@ the first; a pair that no other document has falls back to a fraction of the
 word's own share. Pairs are counted in a table partitioned by pair, joined to
 the pairs of each document, and summed by document.
 
-Scale: every word and pair is counted, and the counts stay in tables. Only
-common words, those that make up at least ``common_share`` of all words, also
-go to every task; there are at most ``1 / common_share`` of them however large
-the corpus is. They make most pairs short and spare them a join, and don't
-change the scores: other words' counts are joined. A document's equal pairs
-are one row. All sums aggregate partially first, and adaptive execution splits
-pairs that many documents have.
+Scale: every word and pair is counted, and the counts stay in tables. Pairs are
+shuffled once, by pair: the rows of a pair get their count where they meet, and
+a document's equal pairs are one row. Only common words, those that make up at
+least ``common_share`` of all words, also go to every task with their counts;
+there are at most ``1 / common_share`` of them however large the corpus is. They
+make most pairs short and spare them a join, and don't change the scores:
+other words' counts are joined. Very frequent pairs would all meet in one task.
+A sample of documents tells which may be frequent; the first pass counts
+these in all documents, so that they need no shuffle. Any that the sample
+misses are counted like all others.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
@@ -36,16 +39,57 @@ def lower_case_words(column: pa.Array) -> Iterator[tuple[int, Words, np.ndarray]
         yield block.first, words, hashes.view(np.int64) | np.iinfo(np.int64).min
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``word_n`` over all texts."""
+def neighbours(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each pair of neighbouring words, and the place of its first word."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
+    inside = np.flatnonzero(text[1:] == text[:-1])
+    return text[inside], inside
+
+
+def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before * np.int64(0x2545F4914F6CDD1D) ^ word) | np.iinfo(np.int64).min
+
+
+def frequent_pairs(docs: DataFrame, sampled: int = 2000, share: float = 1e-3) -> np.ndarray:
+    """Hashes of the pairs that make up at least ``share`` of all pairs in about ``sampled`` documents, sorted."""
+    rows = docs.count()
+    some = docs.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * rows < sampled)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, hashes in lower_case_words(batch.column(0)):
+                at = neighbours(words, hashes)[1]
+                pair, n = np.unique(pair_hashes(hashes[at], hashes[at + 1]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+
+    counts = stored(some.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "sampled-pairs")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return np.sort(counts.where(F.col("n") >= max(2, total * share)).toPandas()["pair"].to_numpy(np.int64))
+
+
+def places_in(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` stand in the sorted ``known``, and whether they do."""
+    if not len(known):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return at, known[at] == values
+
+
+def word_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``word`` (a hash) and ``word_n`` over all texts, and the same for the ``frequent`` pairs, marked by ``is_pair``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, hashes in lower_case_words(batch.column(0)):
+            for _, words, hashes in lower_case_words(batch.column(0)):
                 word, n = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+                at = neighbours(words, hashes)[1]
+                place, known = places_in(frequent, pair_hashes(hashes[at], hashes[at + 1]))
+                times = np.bincount(place[known], minlength=len(frequent))
+                columns = np.r_[word, frequent], np.r_[n, times], np.r_[np.zeros(len(word), bool), np.ones(len(frequent), bool)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["word", "n", "is_pair"])
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("word_n"))
+    counts = docs.select("text").mapInArrow(run, "word long, n long, is_pair boolean")
+    return counts.groupBy("is_pair", "word").agg(F.sum("n").alias("word_n"))
 
 
 @dataclass
@@ -57,10 +101,8 @@ class CommonWords:
 
     def short(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers of common words; other hashes as they are."""
-        if not len(self.words):
-            return hashes
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, hashes)
+        at, known = places_in(self.words, hashes)
+        return np.where(known, at, hashes)
 
 
 def common_words(counts: DataFrame, least: float) -> CommonWords:
@@ -70,26 +112,33 @@ def common_words(counts: DataFrame, least: float) -> CommonWords:
     return CommonWords(words[order], n[order])
 
 
-def pair_table(docs: DataFrame, common: CommonWords) -> DataFrame:
-    """``doc_id``, ``before``, ``word`` and ``n``, once for each pair of neighbouring words of a document.
-    Common words are given by number, others by hash."""
+def pair_table(docs: DataFrame, common: CommonWords, frequent: CommonWords) -> DataFrame:
+    """``doc_id``, ``before``, ``word`` and ``n``, once for each pair of neighbouring words of a document, and
+    ``everywhere``, the count of ``frequent`` pairs in the corpus. Common words are given by number, others by hash;
+    two common words as one number in ``word``, with -1 in ``before``."""
+    many = max(1, len(common.words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, hashes in lower_case_words(batch.column(1)):
                 distinct, place = np.unique(hashes, return_inverse=True)
-                text = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
-                inside = np.flatnonzero(text[1:] == text[:-1])
+                text, at = neighbours(words, hashes)
                 # A block is small or a single text, so a text and two of its words fit one integer.
                 size = max(1, len(distinct))
-                rows, n = np.unique((text[inside] * size + place[inside]) * size + place[inside + 1], return_counts=True)
+                rows, n = np.unique((text * size + place[at]) * size + place[at + 1], return_counts=True)
                 rows, after = np.divmod(rows, size)
                 text, before = np.divmod(rows, size)
                 names = common.short(distinct)
-                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (names[before], names[after], n.astype(np.int32)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n"])
+                found, known = places_in(frequent.words, pair_hashes(distinct[before], distinct[after]))
+                everywhere = pa.array(frequent.counts[found] if known.any() else np.zeros(len(n), np.int64), mask=~known)
+                before, after = names[before], names[after]
+                both = (before >= 0) & (after >= 0)
+                before, after = np.where(both, -1, before), np.where(both, before * many + after, after)
+                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (before, after, n.astype(np.int32))), everywhere]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n", "everywhere"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, before long, word long, n int")
+    schema = "doc_id long, before long, word long, n int, everywhere long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float = 0.4) -> DataFrame:
@@ -101,13 +150,15 @@ def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float
     a NULL score; rows that repeat a ``doc_id`` are one document; an empty
     table gives an empty result.
     """
-    words = stored(word_counts(docs), "word-counts")
+    counted = stored(word_counts(docs, frequent_pairs(docs)), "word-counts")
+    words = counted.where("not is_pair").select("word", "word_n")
     total = words.agg(F.coalesce(F.sum("word_n"), F.lit(1))).first()[0]
-    common = common_words(words, total * common_share)
-    pairs = pair_table(docs, common)
-    counts = pairs.groupBy("before", "word").agg(F.sum("n").alias("everywhere")).where("everywhere > 1")
-    elsewhere = F.coalesce(F.col("everywhere") - F.col("n"), F.lit(0))
-    counted = pairs.join(counts, ["before", "word"], "left").select("doc_id", "before", "word", "n", elsewhere.alias("elsewhere"))
+    common, frequent = common_words(words, total * common_share), common_words(counted.where("is_pair"), 0)
+    many = max(1, len(common.words))
+    # Frequent pairs have their count and may go anywhere.
+    spread = F.when(F.col("everywhere").isNotNull(), F.xxhash64("doc_id")).otherwise(0)
+    everywhere = F.coalesce("everywhere", F.sum("n").over(Window.partitionBy("before", "word", spread)))
+    counted = pair_table(docs, common, frequent).select("doc_id", "before", "word", "n", (everywhere - F.col("n")).alias("elsewhere"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums by document, and the words whose counts are still to join: ``times`` their logarithm."""
@@ -115,6 +166,8 @@ def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float
         for batch in batches:
             doc = batch.column(0)
             before, word, n, elsewhere = (c.to_numpy() for c in batch.columns[1:])
+            both = before == -1
+            before, word = np.where(both, word // many, before), np.where(both, word % many, word)
             seen = elsewhere > 0
             word = np.where(seen, before, word)
             known = word >= 0
