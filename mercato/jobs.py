@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import constraints, keys, profiles, rules
-from mercato.plans import approx, catalog, customers, funnel, logistics, marts, payments, places, reviews, scorecards, star
+from mercato.plans import approx, catalog, customers, funnel, history, logistics, marts, payments, places, reviews, scorecards, star
 from mercato.session import new_output_dir
 from mercato.sources import ingest
 from mercato.sources.schemas import SPECS
@@ -532,6 +532,48 @@ def approx_delivery_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx.approx_delivery_quantiles(t.buyers, t.purchase_orders)
 
 
+# Changes over time, and answers that take several passes
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.price_changes(t.order_items, t.purchase_orders)
+
+
+def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.customer_moves(t.buyers, t.purchase_orders)
+
+
+def open_orders_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.open_orders_over_time(t.purchase_orders, t.buyers)
+
+
+def median_delivery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return logistics.median_delivery_time(t.buyers, t.purchase_orders)
+
+
+def delivery_promise_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return logistics.delivery_promise_by_route(t.purchase_orders, t.order_items, t.buyers, t.sellers)
+
+
+def time_to_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return funnel.time_to_close(t.leads_raw, t.deals_raw)
+
+
+def misspelled_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return places.misspelled_cities(t.buyers, t.sellers, t.geolocation)
+
+
+def review_phrases_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviews.review_phrases_by_score(_t(spark, tables_dir).reviews)
+
+
 # Loading
 
 

@@ -12,7 +12,7 @@ per origin with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import exact_mean_from_parts, fraction, label_or
@@ -362,3 +362,51 @@ m AS (
 SELECT *, CASE WHEN months > 0 THEN CAST(CAST((2 * CAST(revenue * 100 AS HUGEINT) + months) // (2 * months) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(20,2)) END AS actual_monthly_revenue
 FROM m
 """
+
+
+def time_to_close(leads_raw: DataFrame, deals_raw: DataFrame) -> DataFrame:
+    """Per lead origin and number of days at which leads closed, the share of leads still open afterwards.
+
+    Leads that are still open count as at risk up to the latest date in the two
+    tables, so they neither pass for closed nor drop out (a Kaplan-Meier
+    estimate). A lead is an id with its earliest contact; it closes with its earliest deal. Leads
+    without a contact date, whose deals have no date, or that closed before contact are left out.
+    """
+    leads, deals = normalize_leads(leads_raw), normalize_deals(deals_raw)
+    latest = leads.select(F.col("first_contact_date").alias("d")).unionByName(deals.select(F.col("won_date").alias("d"))).agg(F.max("d")).scalar()
+    # NULL origins come last, so any other origin of the same date is taken.
+    first = F.min(F.when(F.col("first_contact_date").isNotNull(), F.struct("first_contact_date", F.col("origin").isNull().alias("unknown"), "origin")))
+    contacts = leads.where("mql_id IS NOT NULL").groupBy("mql_id").agg(first.alias("first")).where("first IS NOT NULL")
+    closings = deals.where("mql_id IS NOT NULL").groupBy("mql_id").agg(F.min("won_date").alias("won"), F.lit(True).alias("has_deal"))
+    known = contacts.join(closings, "mql_id", "left").where("has_deal IS NULL OR won >= first.first_contact_date")
+    days = F.datediff(F.coalesce("won", latest), F.col("first.first_contact_date"))
+    counts = known.groupBy(label_or(F.col("first.origin"), "unknown_origin").alias("origin"), days.alias("days")).agg(
+        F.count(F.lit(1)).alias("leads"), F.count("won").alias("closed")
+    )
+    # At most one entry for each day that the tables span.
+    per_origin = counts.groupBy("origin").agg(F.sum("leads").alias("leads"), F.array_sort(F.collect_list(F.struct("days", "leads", "closed"))).alias("counts"))
+    rows = "array<struct<days:int,at_risk:bigint,closed:bigint,open_share:double>>"
+    start = F.struct(F.col("leads").alias("left"), F.lit(1.0).alias("open"), F.array().cast(rows).alias("rows"))
+
+    def step(so_far: Column, day: Column) -> Column:
+        still = so_far["open"] * (1 - day["closed"] / so_far["left"])
+        found = F.struct(day["days"].alias("days"), so_far["left"].alias("at_risk"), day["closed"].alias("closed"), still.alias("open_share"))
+        rows = F.when(day["closed"] > 0, F.array_append(so_far["rows"], found)).otherwise(so_far["rows"])
+        return F.struct((so_far["left"] - day["leads"]).alias("left"), still.alias("open"), rows.alias("rows"))
+
+    return per_origin.select("origin", F.aggregate("counts", start, step)["rows"].alias("rows")).select("origin", F.inline("rows"))
+
+
+TIME_TO_CLOSE_SQL = f"""
+WITH l AS ({NORMALIZE_LEADS_SQL}), d AS ({NORMALIZE_DEALS_SQL}),
+e AS (SELECT greatest((SELECT max(first_contact_date) FROM l), (SELECT max(won_date) FROM d)) AS latest),
+c AS (SELECT mql_id, min(first_contact_date) AS contact FROM l WHERE mql_id IS NOT NULL GROUP BY mql_id HAVING min(first_contact_date) IS NOT NULL),
+o AS (SELECT c.*, (SELECT min(origin) FROM l WHERE l.mql_id = c.mql_id AND l.first_contact_date = c.contact) AS origin FROM c),
+w AS (SELECT mql_id, min(won_date) AS won FROM d WHERE mql_id IS NOT NULL GROUP BY mql_id),
+k AS (
+  SELECT coalesce(origin, 'unknown_origin') AS origin, CAST(date_diff('day', contact, coalesce(won, latest)) AS INTEGER) AS days, won IS NOT NULL AS closed
+  FROM o LEFT JOIN w ON o.mql_id = w.mql_id, e WHERE w.mql_id IS NULL OR won >= contact),
+n AS (SELECT origin, days, count(*) AS leads, count(*) FILTER (WHERE closed) AS closed FROM k GROUP BY origin, days),
+r AS (SELECT *, CAST(sum(leads) OVER (PARTITION BY origin ORDER BY days DESC) AS BIGINT) AS at_risk FROM n)
+SELECT origin, days, at_risk, closed, CAST(product(1 - closed / at_risk) OVER (PARTITION BY origin ORDER BY days) AS DOUBLE) AS open_share FROM r WHERE closed > 0
+"""

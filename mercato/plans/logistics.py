@@ -29,7 +29,9 @@ from mercato.functions.metrics import (
     truncated_mean_from_parts,
     unscaled,
 )
-from mercato.plans.common import product_categories
+from mercato.operators.quantiles import exact_quantiles
+from mercato.plans.common import join_on_key, product_categories
+from mercato.session import stored
 
 PURCHASE = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -376,3 +378,50 @@ SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS items,
   CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE late) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS late_item_pct
 FROM d GROUP BY 1, 2 ORDER BY avg_delivery_seconds DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST
 """
+
+
+def median_delivery_time(buyers: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of purchase-to-delivery seconds per buyer state: the smallest durations that at
+    least half, or nine in ten, of the state's deliveries don't exceed."""
+    took = seconds_between(F.col(PURCHASE), F.col(DELIVERED)).alias("seconds")
+    deliveries = purchase_orders.select("customer_id", took).join(buyers.select("customer_id", "customer_state"), "customer_id")
+    found = exact_quantiles(deliveries, ["customer_state"], "seconds", [(1, 2), (9, 10)])
+    return found.select("customer_state", "n", F.get("quantiles", F.lit(0)).alias("median_seconds"), F.get("quantiles", F.lit(1)).alias("p90_seconds"))
+
+
+MEDIAN_DELIVERY_TIME_SQL = """
+SELECT customer_state, count(*) AS n, CAST(quantile_disc(s, 0.5) AS BIGINT) AS median_seconds, CAST(quantile_disc(s, 0.9) AS BIGINT) AS p90_seconds
+FROM (
+  SELECT customer_state, (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) // 1000000 AS s
+  FROM purchase_orders o JOIN buyers b ON o.customer_id = b.customer_id)
+WHERE s IS NOT NULL GROUP BY customer_state
+"""
+
+
+def delivery_promise_by_route(purchase_orders: DataFrame, order_items: DataFrame, buyers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state and buyer state the days within which nine in ten orders arrived, next to the mean days promised.
+
+    Days are calendar days from the purchase. An order counts once on each of
+    its routes; it needs a purchase, a delivery and an estimate. Unknown states are NULL.
+    """
+    dates = purchase_orders.select("order_id", "customer_id", PURCHASE, DELIVERED, ESTIMATED).dropna(subset=[PURCHASE, DELIVERED, ESTIMATED])
+    needed, promised = (F.datediff(F.to_date(end), F.to_date(PURCHASE)).alias(name) for end, name in ((DELIVERED, "needed"), (ESTIMATED, "promised")))
+    orders = dates.select("order_id", "customer_id", needed, promised).join(buyers.select("customer_id", "customer_state"), "customer_id", "left")
+    sold = order_items.select("order_id", "seller_id").distinct().join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    route = ["seller_state", "customer_state"]
+    taken = stored(sold.select("order_id", "seller_state").distinct().join(orders, "order_id").select(*route, "needed", "promised"), "routes")
+    days = exact_quantiles(taken, route, "needed", [(9, 10)]).select(*route, F.get("quantiles", F.lit(0)).cast("int").alias("needed_days"))
+    means = taken.groupBy(*route).agg(F.count(F.lit(1)).alias("orders"), rounded_ratio(F.sum("promised"), F.count("promised"), 2, 10).alias("avg_promised_days"))
+    return join_on_key(means, days, route, "inner").select(*route, "orders", "needed_days", "avg_promised_days")
+
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = """
+WITH r AS (
+  SELECT DISTINCT o.order_id, seller_state, customer_state, date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS needed,
+    date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_estimated_delivery_date AS DATE)) AS promised
+  FROM purchase_orders o JOIN order_items i ON o.order_id = i.order_id LEFT JOIN sellers s ON i.seller_id = s.seller_id LEFT JOIN buyers b ON o.customer_id = b.customer_id
+  WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS orders, CAST(quantile_disc(needed, 0.9) AS INTEGER) AS needed_days,
+  CAST(sign(sum(promised)) * CAST((200 * abs(CAST(sum(promised) AS HUGEINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS avg_promised_days
+FROM r GROUP BY seller_state, customer_state
+"""

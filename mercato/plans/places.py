@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean_from_parts, is_late, micros_between, percent, truncated_mean_from_parts
 from mercato.functions.text import plain_text
 from mercato.plans.logistics import DELIVERED, ESTIMATED, PURCHASE
+from mercato.session import stored
 
 EARTH_RADIUS_KM = 6371
 BAND_KM = 250
@@ -95,22 +96,27 @@ FROM a
 """
 
 
+def city_spellings(buyers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """``city``, each text that names one, its ``city_rows``, and ``plain``, what all spellings of one city have in common."""
+    columns = [(buyers, "customer_city"), (sellers, "seller_city"), (geolocation, "geolocation_city")]
+    rows = [table.select(F.col(column).alias("city")) for table, column in columns]
+    spellings = rows[0].unionByName(rows[1]).unionByName(rows[2]).where("city IS NOT NULL").groupBy("city").agg(F.count(F.lit(1)).alias("city_rows"))
+    return spellings.withColumn("plain", plain_text(F.col("city")))
+
+
+def standard_cities(spellings: DataFrame) -> DataFrame:
+    """``plain``, ``standard_city``, its most frequent spelling (of several the first in code point order), and all its rows."""
+    best = F.min(F.struct(-F.col("city_rows"), "city"))["city"]
+    return spellings.groupBy("plain").agg(best.alias("standard_city"), F.sum("city_rows").alias("all_rows"))
+
+
 def standardize_city_names(buyers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Every spelling of a city with its number of rows and the city's most frequent spelling.
 
-    Spellings name one city if they differ only in case, diacritic marks and
-    white space; of equally frequent ones the first in code point order is
-    the standard.
+    Spellings name one city if they differ only in case, diacritic marks and white space.
     """
-    columns = [(buyers, "customer_city"), (sellers, "seller_city"), (geolocation, "geolocation_city")]
-    rows = [table.select(F.col(column).alias("city")) for table, column in columns]
-    spellings = (
-        rows[0].unionByName(rows[1]).unionByName(rows[2]).where("city IS NOT NULL").groupBy("city").agg(F.count(F.lit(1)).alias("city_rows"))
-    )
-    spellings = spellings.withColumn("_plain", plain_text(F.col("city")))
-    best = F.min(F.struct(-F.col("city_rows"), "city"))["city"]
-    standard = spellings.groupBy("_plain").agg(best.alias("standard_city"))
-    return spellings.join(standard, "_plain").select("city", "city_rows", "standard_city")
+    spellings = city_spellings(buyers, sellers, geolocation)
+    return spellings.join(standard_cities(spellings), "plain").select("city", "city_rows", "standard_city")
 
 
 STANDARDIZE_CITY_NAMES_SQL = """
@@ -120,3 +126,48 @@ WITH c AS (
   WHERE city IS NOT NULL GROUP BY city)
 SELECT city, city_rows, first_value(city) OVER (PARTITION BY plain ORDER BY city_rows DESC, city) AS standard_city FROM c
 """
+
+
+def shortened(text: Column, prefix: int = 16) -> Column:
+    """What the start of ``text`` becomes without any two, one or none of its characters.
+
+    Two texts that one or two insertions, deletions or replacements turn into
+    each other share one of these, also if only their first ``prefix`` characters are used.
+    """
+
+    def without_one(word: Column) -> Column:
+        places = F.when(F.length(word) > 0, F.sequence(F.lit(1), F.length(word))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)))
+
+    start = F.substr(text, F.lit(1), F.lit(prefix))
+    once = without_one(start)
+    return F.array_distinct(F.concat(F.array(start), once, F.flatten(F.transform(once, without_one))))
+
+
+def misspelled_cities(buyers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Cities whose name is one or two typing errors away from that of a city with more rows, with the likeliest such city.
+
+    Names are compared without case, diacritic marks and extra white space. The
+    likeliest city has the fewest errors, then the most rows, then comes first
+    in code point order. Only names with a common shortened form are compared.
+    """
+    cities = stored(standard_cities(city_spellings(buyers, sellers, geolocation)).where("plain <> ''"), "cities")
+    forms = cities.select("*", F.explode(shortened(F.col("plain"))).alias("form"))
+    one, two = (forms.select("form", *(F.col(c).alias(f"{c}_{k}") for c in cities.columns)) for k in "ab")
+    pairs = one.join(two, "form").where("all_rows_a < all_rows_b AND abs(length(plain_a) - length(plain_b)) <= 2").drop("form").distinct()
+    errors = F.levenshtein("plain_a", "plain_b", 2)
+    likely = F.min(F.struct("errors", (-F.col("all_rows_b")).alias("rows"), F.col("standard_city_b").alias("city")))
+    found = pairs.withColumn("errors", errors).where("errors > 0").groupBy("standard_city_a", "all_rows_a").agg(likely.alias("likely"))
+    return found.select(
+        F.col("standard_city_a").alias("city"), F.col("all_rows_a").alias("city_rows"), F.col("likely.city").alias("likely_city"), (-F.col("likely.rows")).alias("likely_rows"), "likely.errors"
+    )
+
+
+MISSPELLED_CITIES_SQL = f"""
+WITH c AS (
+  SELECT standard_city AS city, CAST(sum(city_rows) AS BIGINT) AS city_rows, any_value(trim(regexp_replace(lower(strip_accents(standard_city)), '\\s+', ' ', 'g'))) AS plain
+  FROM ({STANDARDIZE_CITY_NAMES_SQL}) GROUP BY standard_city HAVING plain <> ''),
+p AS (SELECT a.city, a.city_rows, b.city AS likely_city, b.city_rows AS likely_rows, levenshtein(a.plain, b.plain) AS errors FROM c a JOIN c b ON a.city_rows < b.city_rows AND abs(length(a.plain) - length(b.plain)) <= 2)
+SELECT city, city_rows, likely_city, likely_rows, CAST(errors AS INTEGER) AS errors FROM p WHERE errors <= 2
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY errors, likely_rows DESC, likely_city) = 1
+"""

@@ -11,10 +11,11 @@ over item rows, so no pair is ever materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean, exact_mean_from_parts, is_late, mean_duration, percent
+from mercato.functions.text import without_marks
 from mercato.plans.common import CATEGORY, ENGLISH, product_categories
 from mercato.plans.logistics import items_per_order_key
 
@@ -220,3 +221,31 @@ SELECT review_score, CAST(count(*) AS BIGINT) AS reviews,
   CAST(CAST((2 * 10000 * CAST(count(*) FILTER (WHERE length(trim(review_comment_message)) > 0) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS pct_with_message
 FROM reviews GROUP BY review_score ORDER BY review_score NULLS LAST
 """
+
+
+def review_phrases_by_score(reviews: DataFrame) -> DataFrame:
+    """Every word and pair of neighbouring words in titles and messages, with its reviews and their mean score.
+
+    Case, diacritic marks and punctuation don't matter. A review counts once
+    for a phrase; reviews without a score don't count.
+    """
+
+    def phrases(text: Column) -> Column:
+        words = F.regexp_extract_all(without_marks(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+        return F.concat(words, F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+
+    texts = (F.coalesce(c, F.lit("")) for c in ("review_comment_title", "review_comment_message"))
+    rows = reviews.where("review_score IS NOT NULL").select("review_score", F.explode(F.array_distinct(F.concat(*map(phrases, texts)))).alias("phrase"))
+    return rows.groupBy("phrase").agg(F.count(F.lit(1)).alias("reviews"), exact_mean(F.col("review_score"), 0, 2, 10).alias("avg_score"))
+
+
+REVIEW_PHRASES_BY_SCORE_SQL = """
+WITH w AS (
+  SELECT r.row, review_score, regexp_extract_all(strip_accents(lower(t)), '[\\p{L}\\p{Nd}]+') AS words
+  FROM (SELECT row_number() OVER () AS row, * FROM reviews WHERE review_score IS NOT NULL) r, unnest([review_comment_title, review_comment_message]) AS u(t) WHERE t IS NOT NULL),
+p AS (SELECT row, review_score, unnest(words || list_transform(list_zip(words[:-2], words[2:]), lambda z: z[1] || ' ' || z[2])) AS phrase FROM w),
+d AS (SELECT DISTINCT * FROM p)
+SELECT phrase, count(*) AS reviews, CAST(CAST((200 * CAST(sum(review_score) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS avg_score
+FROM d GROUP BY phrase
+"""

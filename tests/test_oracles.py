@@ -9,7 +9,7 @@ import pytest
 
 from mercato import jobs
 from mercato.operators import constraints, profiles, rules
-from mercato.plans import catalog, customers, funnel, logistics, marts, payments, places, reviews, scorecards, star
+from mercato.plans import catalog, customers, funnel, history, logistics, marts, payments, places, reviews, scorecards, star
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -104,6 +104,14 @@ CASES = [
     (jobs.seller_scorecard, scorecards.SELLER_SCORECARD_SQL, False),
     (jobs.category_scorecard, scorecards.CATEGORY_SCORECARD_SQL, False),
     (jobs.state_scorecard, scorecards.STATE_SCORECARD_SQL, False),
+    (jobs.price_changes, history.PRICE_CHANGES_SQL, False),
+    (jobs.customer_moves, history.CUSTOMER_MOVES_SQL, False),
+    (jobs.open_orders_over_time, history.OPEN_ORDERS_OVER_TIME_SQL, False),
+    (jobs.median_delivery_time, logistics.MEDIAN_DELIVERY_TIME_SQL, False),
+    (jobs.delivery_promise_by_route, logistics.DELIVERY_PROMISE_BY_ROUTE_SQL, False),
+    (jobs.time_to_close, funnel.TIME_TO_CLOSE_SQL, False),
+    (jobs.misspelled_cities, places.MISSPELLED_CITIES_SQL, False),
+    (jobs.review_phrases_by_score, reviews.REVIEW_PHRASES_BY_SCORE_SQL, False),
 ]
 
 RULE_QUERIES = [r.name for r in rules.ROW_RULES] + [
