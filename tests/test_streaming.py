@@ -14,6 +14,7 @@ from mercato.plans.star import FACT_ORDER_ITEMS_SQL
 from mercato.sources.schemas import ORDER_ITEMS, PURCHASE_ORDERS
 from mercato.sources.tables import read_table
 from mercato.streaming.daily_kpis import daily_kpis, start_daily_kpis
+from mercato.streaming.overdue import EVENTS, overdue_alerts, start_overdue_alerts
 from mercato.streaming.sales_fact import refresh_sales_fact, sales_fact
 from mercato.streaming.store import BucketStore
 from mercato.streaming.upsert import current_table, read_export_stream, start_upsert
@@ -116,3 +117,31 @@ def test_a_late_load_gives_the_same_fact(spark, tables_dir, scratch):
         assert refresh_sales_fact(spark, f"{scratch}/fact", load, *(t.where(third == load - 1) for t in tables), buckets=4)
     assert not refresh_sales_fact(spark, f"{scratch}/fact", 2, *tables)
     assert_same(sales_fact(spark, f"{scratch}/fact"), duck(tables_dir), FACT_ORDER_ITEMS_SQL)
+
+
+def test_overdue_orders_are_reported_once(spark, scratch):
+    """Made-up orders with estimates at midnight of the 5th; the stream is stopped twice."""
+    estimate = T(2022, 1, 5)
+
+    def placed(oid, day, status="shipped", due=estimate):
+        return (oid, T(2022, 1, day), False, f"c-{oid}", status, due)
+
+    def delivered(oid, day, hour=0):
+        return (oid, T(2022, 1, day, hour), True, None, None, None)
+
+    days = [
+        [placed(o, 1) for o in ("in time", "late", "never", "at the minute")] + [placed("canceled", 1, "canceled"), placed("no estimate", 1, due=None), delivered("early bird", 2)],
+        [placed("early bird", 3), delivered("in time", 4), delivered("at the minute", 5), placed("other", 5, due=T(2022, 2, 1))],
+        [delivered("other", 6), placed("due before it was placed", 6)],
+        [delivered("late", 7), delivered("due before it was placed", 7, 1)],
+    ]
+    found = []
+    for k, events in enumerate(days):
+        drop_file(spark, events, EVENTS, f"{scratch}/in", f"f{k}", time.time() - 1000 + k)
+        if k == 1:
+            continue
+        start_overdue_alerts(spark.readStream.schema(EVENTS).parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
+        found.append(sorted(tuple(r) for r in overdue_alerts(spark, f"{scratch}/alerts").collect()))
+    alert = {o: (o, f"c-{o}", estimate) for o in ("late", "never", "due before it was placed")}
+    assert found[0] == []
+    assert found[1] == found[2] == [alert["due before it was placed"], alert["late"], alert["never"]]
