@@ -113,9 +113,12 @@ def common_words(counts: DataFrame, least: float) -> CommonWords:
 
 
 def pair_table(docs: DataFrame, common: CommonWords, frequent: CommonWords) -> DataFrame:
-    """``doc_id``, ``before``, ``word`` and ``n``, once for each pair of neighbouring words of a document, and
-    ``everywhere``, the count of ``frequent`` pairs in the corpus. Common words are given by number, others by hash;
-    two common words as one number in ``word``, with -1 in ``before``."""
+    """``doc_id``, ``pair`` and ``n``, once for each pair of neighbouring words of a document.
+
+    A pair of common words is given by number. Other pairs are given by hash, with their words in ``before`` and
+    ``word``: common ones by number, others by hash. ``frequent`` pairs have their count in the corpus in
+    ``everywhere``; their ``pair`` differs from row to row, so that they don't meet.
+    """
     many = max(1, len(common.words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,19 +132,22 @@ def pair_table(docs: DataFrame, common: CommonWords, frequent: CommonWords) -> D
                 rows, after = np.divmod(rows, size)
                 text, before = np.divmod(rows, size)
                 names = common.short(distinct)
-                found, known = places_in(frequent.words, pair_hashes(distinct[before], distinct[after]))
+                pair = pair_hashes(distinct[before], distinct[after])
+                found, known = places_in(frequent.words, pair)
                 everywhere = pa.array(frequent.counts[found] if known.any() else np.zeros(len(n), np.int64), mask=~known)
                 before, after = names[before], names[after]
                 both = (before >= 0) & (after >= 0)
-                before, after = np.where(both, -1, before), np.where(both, before * many + after, after)
-                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (before, after, n.astype(np.int32))), everywhere]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n", "everywhere"])
+                apart = pair_hashes(np.arange(len(n)) + (text + first) * size, pair)
+                pair = np.where(known, apart, np.where(both, before * many + after, pair))
+                named = both & ~known
+                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (pair, n.astype(np.int32))), *(pa.array(x, mask=named) for x in (before, after)), everywhere]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "n", "before", "word", "everywhere"])
 
-    schema = "doc_id long, before long, word long, n int, everywhere long"
+    schema = "doc_id long, pair long, n int, before long, word long, everywhere long"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float = 0.4) -> DataFrame:
+def score_documents(docs: DataFrame, common_share: float = 2e-7, backoff: float = 0.4) -> DataFrame:
     """How well each document's words follow from the rest of the corpus.
 
     Returns ``doc_id``, ``n_pairs`` (neighbouring words), ``n_backed_off``
@@ -155,10 +161,9 @@ def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float
     total = words.agg(F.coalesce(F.sum("word_n"), F.lit(1))).first()[0]
     common, frequent = common_words(words, total * common_share), common_words(counted.where("is_pair"), 0)
     many = max(1, len(common.words))
-    # Frequent pairs have their count and may go anywhere.
-    spread = F.when(F.col("everywhere").isNotNull(), F.xxhash64("doc_id")).otherwise(0)
-    everywhere = F.coalesce("everywhere", F.sum("n").over(Window.partitionBy("before", "word", spread)))
-    counted = pair_table(docs, common, frequent).select("doc_id", "before", "word", "n", (everywhere - F.col("n")).alias("elsewhere"))
+    everywhere = F.coalesce("everywhere", F.sum("n").over(Window.partitionBy("pair")))
+    before, word = (F.coalesce(c, number) for c, number in (("before", F.expr(f"pair div {many}")), ("word", F.expr(f"pair % {many}"))))
+    counted = pair_table(docs, common, frequent).select("doc_id", before.alias("before"), word.alias("word"), "n", (everywhere - F.col("n")).alias("elsewhere"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums by document, and the words whose counts are still to join: ``times`` their logarithm."""
@@ -166,8 +171,6 @@ def score_documents(docs: DataFrame, common_share: float = 1e-6, backoff: float
         for batch in batches:
             doc = batch.column(0)
             before, word, n, elsewhere = (c.to_numpy() for c in batch.columns[1:])
-            both = before == -1
-            before, word = np.where(both, word // many, before), np.where(both, word % many, word)
             seen = elsewhere > 0
             word = np.where(seen, before, word)
             known = word >= 0
