@@ -9,10 +9,12 @@ tables each query needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import constraints, keys, profiles, rules
-from mercato.plans import approx, catalog, customers, funnel, history, logistics, marts, payments, places, reviews, scorecards, star
+from mercato.plans import approx, catalog, customers, forecasts, funnel, history, logistics, marts, payments, places, reviews, scorecards, star
 from mercato.session import new_output_dir
 from mercato.sources import ingest
 from mercato.sources.schemas import SPECS
@@ -570,6 +572,23 @@ def misspelled_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.misspelled_cities(t.buyers, t.sellers, t.geolocation)
 
 
+def nearest_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return places.nearest_sellers(t.buyers, t.sellers, t.order_items, t.products, t.geolocation)
+
+
+def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risks of the orders bought from 2023 on, from what was delivered before."""
+    t = _t(spark, tables_dir)
+    return forecasts.late_delivery_risk(t.purchase_orders, t.order_items, t.buyers, t.sellers, dt.date(2023, 1, 1))
+
+
+def forecast_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sales of August and September 2023, from what was bought before."""
+    t = _t(spark, tables_dir)
+    return forecasts.forecast_category_sales(t.order_items, t.purchase_orders, t.products, dt.date(2023, 7, 31))
+
+
 def review_phrases_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.review_phrases_by_score(_t(spark, tables_dir).reviews)
 

@@ -1,4 +1,4 @@
-"""Where buyers and sellers are: delivery by distance, and one spelling for each city."""
+"""Where buyers and sellers are: delivery by distance, the nearest sellers, and one spelling for each city."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from mercato.functions.metrics import MICROS_PER_SECOND, exact_mean_from_parts, is_late, micros_between, percent, truncated_mean_from_parts
 from mercato.functions.text import plain_text
+from mercato.plans.common import CATEGORY, salted_join
 from mercato.plans.logistics import DELIVERED, ESTIMATED, PURCHASE
 from mercato.session import stored
 
 EARTH_RADIUS_KM = 6371
 BAND_KM = 250
+#: Sides in degrees of the cells in which nearest sellers are searched, each a part of the one before.
+CELL_DEGREES = (5, 1.25)
 
 
 def prefix_positions(geolocation: DataFrame) -> DataFrame:
@@ -96,6 +99,82 @@ FROM a
 """
 
 
+def in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``at``, the point of ``lat`` and ``lng`` on a sphere of radius 1, and ``cells``, the cell of each size that holds it."""
+    lat, lng = F.radians("lat"), F.radians("lng")
+    at = F.struct((F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"))
+    cells = F.array(*(F.concat_ws(" ", F.floor(F.col("lat") / size), F.floor(F.col("lng") / size)) for size in CELL_DEGREES))
+    return rows.select("*", at.alias("at"), cells.alias("cells"))
+
+
+def offers_by_place(order_items: DataFrame, products: DataFrame, sellers: DataFrame, positions: DataFrame) -> DataFrame:
+    """The first ``seller_id`` for each category and prefix where a seller offers it."""
+    sold = order_items.select("seller_id", "product_id").distinct().join(products.select("product_id", CATEGORY), "product_id").where(F.col(CATEGORY).isNotNull())
+    places = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("prefix")).join(positions, "prefix")
+    return sold.select("seller_id", CATEGORY).distinct().join(places, "seller_id").groupBy(CATEGORY, "prefix", "lat", "lng").agg(F.min("seller_id").alias("seller_id"))
+
+
+def nearest_sellers(buyers: DataFrame, sellers: DataFrame, order_items: DataFrame, products: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """The nearest seller of every category for every prefix where buyers live, however far; of equally near ones the first id.
+
+    Cells of buyers are compared with cells of sellers, large ones first. A cell of sellers is left out where all of it
+    is farther from all buyers of a cell than some other seller of the category. What remains is compared
+    seller by seller, so a place meets few sellers and none that could be the nearest is left out. Places and sellers
+    without a position are left out.
+    """
+    positions = stored(prefix_positions(geolocation), "positions")
+    offers = stored(in_cells(offers_by_place(order_items, products, sellers, positions)), "offers")
+    places = stored(in_cells(buyers.select(F.col("customer_zip_code_prefix").alias("prefix")).distinct().join(positions, "prefix")), "places")
+    # Few bytes become many rows, so they are spread by number, not by size.
+    tasks = int(buyers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def squared(sides: list[Column]) -> Column:
+        return sides[0] * sides[0] + sides[1] * sides[1] + sides[2] * sides[2]
+
+    def boxes(side: str) -> list[Column]:
+        return [bound(f"at.{c}").alias(f"{side}_{name}_{c}") for name, bound in (("low", F.min), ("high", F.max)) for c in "xyz"]
+
+    near = None
+    for depth in range(len(CELL_DEGREES)):
+        outer = F.col("cells")[depth - 1] if depth else F.lit("")
+        homes = places.groupBy(outer.alias("home"), F.col("cells")[depth].alias("inner_home")).agg(*boxes("home"))
+        shops = offers.groupBy(CATEGORY, outer.alias("cell"), F.col("cells")[depth].alias("inner")).agg(*boxes("shop"), F.min("at").alias("one"))
+        if near is None:  # at first, every cell of buyers meets every large cell of each category: their number is bounded by the region
+            near = salted_join(homes.withColumn("cell", F.lit("")), shops, "cell", "inner_home")
+        else:
+            near = near.join(homes, "home").repartition(tasks, "inner_home").join(shops, [CATEGORY, "cell"])
+        least = squared([F.greatest(F.col(f"shop_low_{c}") - F.col(f"home_high_{c}"), F.col(f"home_low_{c}") - F.col(f"shop_high_{c}"), F.lit(0.0)) for c in "xyz"])
+        reach = squared([F.greatest(F.col(f"one.{c}") - F.col(f"home_low_{c}"), F.col(f"home_high_{c}") - F.col(f"one.{c}")) for c in "xyz"])
+        near = near.groupBy("inner_home", CATEGORY).agg(F.min(reach).alias("reach"), F.collect_list(F.struct("inner", least.alias("least"))).alias("inner"))
+        # A little more than the reach, as both are rounded.
+        inside = F.filter("inner", lambda c: c["least"] <= F.col("reach") * (1 + 1e-9) + 1e-15)
+        near = near.select(F.col("inner_home").alias("home"), CATEGORY, F.explode(F.transform(inside, lambda c: c["inner"])).alias("cell"))
+
+    smallest = F.col("cells")[len(CELL_DEGREES) - 1]
+    homes = places.select(smallest.alias("home"), "prefix", F.col("lat").alias("home_lat"), F.col("lng").alias("home_lng"))
+    shops = offers.select(CATEGORY, smallest.alias("cell"), "lat", "lng", "seller_id")
+    found = near.join(homes, "home").repartition(tasks, "prefix").join(shops, [CATEGORY, "cell"])
+    distance = great_circle_km(F.col("home_lat"), F.col("home_lng"), F.col("lat"), F.col("lng"))
+    found = found.groupBy("prefix", CATEGORY).agg(F.min(F.struct(distance.alias("km"), "seller_id")).alias("nearest"))
+    return found.select(F.col("prefix").alias("customer_zip_code_prefix"), CATEGORY, "nearest.seller_id", F.col("nearest.km").alias("distance_km"))
+
+
+NEAREST_SELLERS_SQL = """
+WITH g AS (
+  SELECT geolocation_zip_code_prefix AS prefix, CAST(sum(geolocation_lat) AS DOUBLE) / count(*) AS lat, CAST(sum(geolocation_lng) AS DOUBLE) / count(*) AS lng
+  FROM geolocation WHERE geolocation_lat BETWEEN -34 AND 5 AND geolocation_lng BETWEEN -74 AND -34 GROUP BY 1),
+s AS (
+  SELECT p.product_category_name, g.*, min(s.seller_id) AS seller_id
+  FROM order_items i JOIN products p ON i.product_id = p.product_id JOIN sellers s ON i.seller_id = s.seller_id JOIN g ON s.seller_zip_code_prefix = g.prefix
+  WHERE p.product_category_name IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT b.prefix AS customer_zip_code_prefix, s.product_category_name, s.seller_id,
+    2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.lat - b.lat) / 2), 2) + cos(radians(b.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lng - b.lng) / 2), 2)))) AS distance_km
+  FROM g b CROSS JOIN s WHERE b.prefix IN (SELECT customer_zip_code_prefix FROM buyers))
+SELECT customer_zip_code_prefix, product_category_name, arg_min(seller_id, (distance_km, seller_id)) AS seller_id, min(distance_km) AS distance_km FROM d GROUP BY 1, 2
+"""
+
+
 def city_spellings(buyers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """``city``, each text that names one, its ``city_rows``, and ``plain``, what all spellings of one city have in common."""
     columns = [(buyers, "customer_city"), (sellers, "seller_city"), (geolocation, "geolocation_city")]

@@ -111,6 +111,7 @@ CASES = [
     (jobs.delivery_promise_by_route, logistics.DELIVERY_PROMISE_BY_ROUTE_SQL, False),
     (jobs.time_to_close, funnel.TIME_TO_CLOSE_SQL, False),
     (jobs.misspelled_cities, places.MISSPELLED_CITIES_SQL, False),
+    (jobs.nearest_sellers, places.NEAREST_SELLERS_SQL, False),
     (jobs.review_phrases_by_score, reviews.REVIEW_PHRASES_BY_SCORE_SQL, False),
 ]
 
