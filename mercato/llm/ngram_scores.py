@@ -180,7 +180,7 @@ def packed_runs(pairs: Pairs, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
-def pair_runs(docs: DataFrame, common: CommonWords, frequent: CommonWords, parts: int, run_pairs: int = 2_000_000) -> DataFrame:
+def pair_runs(docs: DataFrame, common: CommonWords, frequent: CommonWords, parts: int, run_pairs: int = 1_000_000) -> DataFrame:
     """The pairs of all documents (``doc_id``, ``text``), packed about ``run_pairs`` at a time."""
 
     def packed(waiting: list[Pairs]) -> pa.RecordBatch:
