@@ -26,18 +26,16 @@ def steps(start: Column, end: Column) -> Column:
     return F.least(F.greatest(F.floor(micros_between(start, end) / STEP_MICROS), F.lit(0)), F.lit(STEPS)).cast("int")
 
 
-def slower_than(deliveries: DataFrame, *by: str) -> DataFrame:
-    """``n`` deliveries for each ``by``, and in ``slower`` how many took longer than each number of steps.
+def slower_than(deliveries: DataFrame, promises: DataFrame, *by: str) -> DataFrame:
+    """For each ``by`` and ``promised`` of ``promises``: ``n`` deliveries, and how many of them were ``slower`` than promised.
 
-    Those of the same step count half. Deliveries are counted by step first, so a group is at most ``STEPS`` + 1 rows.
+    Those of the same step count half. Deliveries are counted by step first, so a group is at most ``STEPS`` + 1 rows, and
+    so are its promises. Groups without deliveries have no rows.
     """
     times = deliveries.groupBy(*by, "took").agg(F.count(F.lit(1)).alias("n"))
     groups = times.groupBy(*by).agg(F.sum("n").alias("n"), F.collect_list(F.struct("took", "n")).alias("times"))
-
-    def slower(promise: Column) -> Column:
-        return F.aggregate("times", F.lit(0.0), lambda total, t: total + t["n"] * F.when(t["took"] > promise, 1.0).when(t["took"] == promise, 0.5).otherwise(0.0))
-
-    return groups.select(*by, "n", F.transform(F.sequence(F.lit(0), F.lit(STEPS)), slower).alias("slower"))
+    late = F.aggregate("times", F.lit(0.0), lambda total, t: total + t["n"] * F.when(t["took"] > F.col("promised"), 1.0).when(t["took"] == F.col("promised"), 0.5).otherwise(0.0))
+    return promises.select(*by, "promised").distinct().join(groups, list(by)).select(*by, "promised", "n", late.alias("slower"))
 
 
 def late_delivery_risk(
@@ -59,22 +57,17 @@ def late_delivery_risk(
 
     past = orders.where(old).select("order_id", "to_state", steps(F.col(PURCHASE), F.col(DELIVERED)).alias("took"))
     past = stored(past.join(parts, "order_id", "left"), "past-deliveries")
-    overall = slower_than(past.withColumn("all", F.lit(0)), "all").select(F.transform("slower", lambda s: (s + 0.5) / (F.col("n") + 1)).alias("share"))
-    # One row, or none if nothing was delivered before.
-    row = overall.first()
-    share = F.lit(row["share"] if row else [0.5] * (STEPS + 1))
-    routes = stored(slower_than(past, "from_state", "to_state").select("from_state", "to_state", F.col("n").alias("route_n"), F.col("slower").alias("route_slower")), "routes")
-    speeds = stored(slower_than(past, "seller_id").select("seller_id", F.col("n").alias("seller_n"), F.col("slower").alias("seller_slower")), "seller-speeds")
-
-    def at_promise(counts: str | Column) -> Column:
-        return F.coalesce(F.get(counts, F.col("promised")), F.lit(0.0))
-
+    past = past.withColumn("all", F.lit(0))
     new = orders.where(F.col(PURCHASE) >= start).select("order_id", "to_state", steps(F.col(PURCHASE), F.col(ESTIMATED)).alias("promised"), F.col(ESTIMATED).isNotNull().alias("estimated"))
-    new = new.join(parts, "order_id", "left").join(routes, ["from_state", "to_state"], "left")
-    like_route = (at_promise("route_slower") + weight * at_promise(share)) / (F.coalesce("route_n", F.lit(0)) + weight)
-    new = salted_join(new.select("order_id", "seller_id", "promised", "estimated", like_route.alias("route_risk")), speeds, "seller_id", "order_id", how="left")
-    risk = (at_promise("seller_slower") + weight * F.col("route_risk")) / (F.coalesce("seller_n", F.lit(0)) + weight)
-    return new.groupBy("order_id").agg(F.max(F.when(F.col("estimated"), risk).otherwise(0.0)).alias("risk"))
+    risks = new = stored(new.join(parts, "order_id", "left").withColumn("all", F.lit(0)), "new-orders")
+
+    # Of all, of the same route, of the same seller: each filled up with deliveries like the ones before.
+    for by in (["all"], ["from_state", "to_state"], ["seller_id"]):
+        risks = risks.join(slower_than(past, new, *by), [*by, "promised"], "left")
+        n, slower = F.coalesce("n", F.lit(0)), F.coalesce("slower", F.lit(0.0))
+        risk = (slower + weight * F.col("risk")) / (n + weight) if by != ["all"] else (slower + 0.5) / (n + 1)
+        risks = risks.select(*new.columns, risk.alias("risk"))
+    return risks.groupBy("order_id").agg(F.max(F.when(F.col("estimated"), F.col("risk")).otherwise(0.0)).alias("risk"))
 
 
 def forecast_category_sales(order_items: DataFrame, purchase_orders: DataFrame, products: DataFrame, start: dt.date, backtests: int = 6) -> DataFrame:

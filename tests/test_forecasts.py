@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans.forecasts import forecast_category_sales, late_delivery_risk
+from mercato.plans.forecasts import forecast_category_sales, late_delivery_risk, slower_than
 from mercato.sources.tables import TableSet
 from tests.conftest import data_dir
 
@@ -58,6 +58,12 @@ def test_risk_without_history_or_estimate(spark, tables_dir):
     assert {(r["order_status"] == "delivered", r["risk"]) for r in rows} == {(True, 0.0), (False, 0.5)}
 
 
+def test_deliveries_are_counted_only_for_promises_that_occur(spark):
+    took = spark.createDataFrame([("a", 1), ("a", 5), ("a", 5), ("a", 9), ("b", 2), (None, 3)], "seller string, took int")
+    promises = spark.createDataFrame([("a", 5), ("a", 5), ("a", 480), ("c", 1), (None, 3)], "seller string, promised int")
+    assert sorted(tuple(r) for r in slower_than(took, promises, "seller").collect()) == [("a", 5, 4, 2.0), ("a", 480, 4, 0.0)]
+
+
 def test_forecast_is_as_good_as_a_plain_one(spark):
     t = TableSet(spark, data_dir("sf0.1"))
     rows = forecast_category_sales(t.order_items, t.purchase_orders, t.products, MONDAY).collect()
