@@ -1,85 +1,65 @@
 """Alerts for orders whose estimated delivery date passes without a delivery.
 
-Orders and deliveries form one stream of events. Spark keeps a state for each
-order that waits for something and a timer at its estimate; the timer runs
-on the time of the events, so an order is reported when the stream passes its
-estimate, and catching up after a stop gives the same alerts. States and the
-alerts' files share the stream's checkpoint, so nothing is lost or told twice.
+Orders and deliveries form one stream of events. Orders that still wait for
+something are stored by buckets (see ``store``), and each batch is merged into
+them. The latest event so far is the stream's time, so an order is reported
+with the batch that passes its estimate, and catching up after a stop gives the
+same alerts. A batch's alerts and what still waits after it become current
+together, so nothing is lost or told twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mercato.functions.metrics import MICROS_PER_DAY, micros_between
+from mercato.session import stored
+from mercato.streaming.store import BucketStore
+from mercato.streaming.upsert import start
 
 EVENTS = "order_id string, happened_at timestamp_ntz, delivered boolean, customer_id string, order_status string, order_estimated_delivery_date timestamp_ntz"
 ALERTS = "order_id string, customer_id string, order_estimated_delivery_date timestamp_ntz"
-#: What is known of an order: when it was delivered, and if it was placed, its buyer and estimate, and whether it was reported.
-STATE = "delivered_at long, placed boolean, customer_id string, estimate long, reported boolean"
+#: Orders without a delivery so far, and deliveries whose order hasn't come yet.
+WAITING = "order_id string, delivered_at timestamp_ntz, placed struct<at: timestamp_ntz, customer_id: string, estimate: timestamp_ntz>"
 #: How long a delivery waits for its order.
-FORGET_MICROS = 365 * MICROS_PER_DAY
-
-
-def micros(at: str) -> Column:
-    """A time as microseconds since 1970, whatever the session's time zone."""
-    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(at))
-
+FORGET = "INTERVAL 365 DAYS"
 
-def follow_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's events, or its timer, and give an alert if the estimate has passed without a delivery."""
-    delivered_at, placed, customer, estimate, reported = state.get if state.exists else (None, False, None, None, False)
-    timer = state.hasTimedOut
-    if timer and not placed:
-        state.remove()
-        return
-    latest = None
-    for frame in frames if not timer else ():
-        for event in frame.itertuples(index=False):
-            latest = event.happened if latest is None else max(latest, event.happened)
-            if event.delivered:
-                delivered_at = event.happened if delivered_at is None else min(delivered_at, event.happened)
-            elif event.order_status == "canceled" or pd.isna(event.estimate):
-                placed, estimate = True, None
-            else:
-                placed, customer, estimate = True, event.customer_id, int(event.estimate)
-    now = state.getCurrentWatermarkMs() * 1000
-    in_time = delivered_at is not None and estimate is not None and delivered_at <= estimate
-    overdue = placed and estimate is not None and not in_time and (timer or estimate < now or delivered_at is not None)
-    if overdue and not reported:
-        reported = True
-        yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "order_estimated_delivery_date": pd.to_datetime([estimate], unit="us")})
-    if placed and (delivered_at is not None or estimate is None):
-        state.remove()  # nothing more can follow from this order
-        return
-    state.update((delivered_at, placed, customer, estimate, reported))
-    if not reported:
-        wait_until = estimate if placed else latest + FORGET_MICROS
-        state.setTimeoutTimestamp(max(wait_until, now + 1000) // 1000)
 
-
-def start_overdue_alerts(events: DataFrame, alerts_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Start adding alerts to the Parquet files at ``alerts_path`` from a stream with the columns of ``EVENTS``.
+def start_overdue_alerts(events: DataFrame, alerts_path: str, checkpoint_path: str, buckets: int = 32, **trigger) -> StreamingQuery:
+    """Start adding alerts to the tables at ``alerts_path`` from a stream with the columns of ``EVENTS``.
 
     A row of ``events`` says that an order was placed or delivered; they come about in the order of ``happened_at``.
     Orders without an estimate and canceled ones are never reported.
     """
+    store = BucketStore(events.sparkSession, alerts_path, buckets)
+    estimate = F.when(~F.col("order_status").eqNullSafe("canceled"), F.col("order_estimated_delivery_date"))
+    is_delivery = F.coalesce("delivered", F.lit(False))
     rows = events.where("order_id IS NOT NULL AND happened_at IS NOT NULL").select(
-        "order_id", "delivered", "customer_id", "order_status", micros("happened_at").alias("happened"), micros("order_estimated_delivery_date").alias("estimate")
+        "order_id",
+        F.when(is_delivery, F.col("happened_at")).alias("delivered_at"),
+        F.when(~is_delivery, F.struct(F.col("happened_at").alias("at"), "customer_id", estimate.alias("estimate"))).alias("placed"),
     )
-    # Events at the very time of the latest one so far are not late yet.
-    rows = rows.withColumn("time", F.timestamp_micros("happened")).withWatermark("time", "1 millisecond")
-    alerts = rows.groupBy("order_id").applyInPandasWithState(follow_order, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint_path)
-    return writer.trigger(availableNow=True).start()
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        before = store.versions(batch)
+        times = rows.select(F.coalesce("delivered_at", "placed.at").alias("latest")).unionByName(store.read("clock", "latest timestamp_ntz", before))
+        latest = times.agg(F.max("latest")).first()[0]
+        if latest is None:
+            return
+        now = F.lit(str(latest)).cast("timestamp_ntz")
+        orders = rows.unionByName(store.read("waiting", WAITING, before)).groupBy("order_id").agg(F.min("delivered_at").alias("delivered_at"), F.max("placed").alias("placed"))
+        due = F.col("placed.estimate")
+        overdue = F.coalesce((due < now) & (F.col("delivered_at").isNull() | (F.col("delivered_at") > due)), F.lit(False))
+        waits = F.when(F.col("placed").isNull(), F.col("delivered_at") > now - F.expr(FORGET)).otherwise(F.col("delivered_at").isNull() & due.isNotNull())
+        orders = stored(orders.select("*", overdue.alias("overdue"), store.bucket("order_id").alias("bucket")).where(F.col("overdue") | waits), "open-orders")
+        alerts = orders.where("overdue").select("order_id", "placed.customer_id", due.alias("order_estimated_delivery_date"), "bucket")
+        tables = {"alerts": alerts, "waiting": orders.where("NOT overdue").drop("overdue"), "clock": orders.sparkSession.range(1).select(now.alias("latest"), F.lit(0).alias("bucket"))}
+        store.write(batch, list(range(buckets)), tables)
+
+    return start(rows, merge, checkpoint_path, **trigger)
 
 
 def overdue_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """All alerts so far."""
-    return spark.read.schema(ALERTS).parquet(alerts_path)
+    return BucketStore(spark, alerts_path).read_all("alerts", ALERTS)

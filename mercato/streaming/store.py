@@ -59,6 +59,14 @@ class BucketStore:
         current = F.concat_ws("/", "bucket", "version").isin([f"{b}/{v}" for b, v in versions.items()])
         return rows.where(current).drop("version", "bucket")
 
+    def read_all(self, table: str, schema: str) -> DataFrame:
+        """The rows that every batch wrote to ``table``, for tables to which batches only add."""
+        last = self.manifest().groupBy("batch").agg(F.max_by("version", "written").alias("version")).collect()  # one row for each batch
+        if not last:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, version string, bucket int").option("basePath", f"{self.path}/{table}")
+        return rows.parquet(*(f"{self.path}/{table}/version={r['version']}" for r in last)).drop("version", "bucket")
+
     def write(self, batch: int, touched: list[int], tables: dict[str, DataFrame]) -> None:
         """Make ``tables``, whose column ``bucket`` lies in ``touched``, the newest content of those buckets."""
         version = f"{batch}-{uuid.uuid4().hex}"

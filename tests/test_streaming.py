@@ -145,3 +145,18 @@ def test_overdue_orders_are_reported_once(spark, scratch):
     alert = {o: (o, f"c-{o}", estimate) for o in ("late", "never", "due before it was placed")}
     assert found[0] == []
     assert found[1] == found[2] == [alert["due before it was placed"], alert["late"], alert["never"]]
+
+
+def test_a_delivery_that_is_told_late_still_counts(spark, scratch):
+    """Made-up orders; the delivery of the first comes after later events."""
+    due = T(2022, 1, 9)
+    files = [
+        [(o, T(2022, 1, 1), False, "c", "shipped", due) for o in ("o1", "o2")],
+        [("o3", T(2022, 1, 8), False, "c", "shipped", T(2022, 2, 1))],
+        [("o1", T(2022, 1, 7), True, None, None, None)],
+        [("o3", T(2022, 1, 10), True, None, None, None)],
+    ]
+    for k, events in enumerate(files):
+        drop_file(spark, events, EVENTS, f"{scratch}/in", f"f{k}", time.time() - 1000 + k)
+        start_overdue_alerts(spark.readStream.schema(EVENTS).parquet(f"{scratch}/in"), f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
+    assert [tuple(r) for r in overdue_alerts(spark, f"{scratch}/alerts").collect()] == [("o2", "c", due)]
