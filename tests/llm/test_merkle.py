@@ -54,3 +54,10 @@ def test_empty_table(spark):
     table = spark.createDataFrame([], "id int, name string, leaf string")
     assert merkle.prove_rows(table, "leaf", "name", ["id"]).columns == ["id", "name", "leaf", "subroot", "root", "proof"]
     assert merkle.prove_rows(table, "leaf", "name", ["id"]).isEmpty()
+
+
+def test_each_leaf_is_stored_as_a_row_of_its_own(spark):
+    """A block's proofs together take megabytes, which readers and writers would hold many times."""
+    table = spark.range(5000).select(F.lit("a").alias("group"), F.struct("id").alias("order"), F.sha2(F.col("id").cast("string"), 256).alias("digest"), F.struct("id").alias("row"))
+    leaves, upper = merkle.trees(table)
+    assert (leaves.count(), upper.count()) == (5000, 2)
