@@ -32,6 +32,18 @@ def test_nearest_vectors_against_all(spark):
     assert np.mean(hits) > 9
 
 
+def test_queries_stream_past_many_shards(spark):
+    points = np.random.default_rng(6).normal(size=(1500, 4))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, "vec_id % 50 = 0", k=3, shard_size=20, query_block=7)
+    rows = found.collect()
+    for q in range(0, 1500, 50):
+        distance = np.linalg.norm(points - points[q], axis=1)
+        distance[q] = np.inf
+        assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] == np.argsort(distance)[:3].tolist()
+    assert "Broadcast" not in found._jdf.queryExecution().toString()  # queries times shards outgrow the driver
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [2.0, 0.0]), (6, [1.0]), (7, [float("inf"), 0.0]), (8, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
