@@ -53,21 +53,30 @@ def refresh_sales_fact(
     store = BucketStore(spark, path, buckets)
     if store.holds(load):
         return False
-    changes = order_changes(load, purchase_orders, payments, reviews)
-    items = order_items.select(*ITEM_COLUMNS)
-    touched = touched_buckets(changes.select("order_id").unionByName(items.select("order_id")).select(store.bucket("order_id").alias("bucket")))
+    # The load is read once; the steps below start from its stored rows.
+    version, key = store.new_version(load), store.bucket("order_id").alias("bucket")
+    arrived = []
+    for name, rows in (("orders", order_changes(load, purchase_orders, payments, reviews)), ("items", order_items.select(*ITEM_COLUMNS))):
+        folder = f"{path}/arrived-{name}/{version}"
+        rows.write.parquet(folder)
+        arrived.append(spark.read.schema(rows.schema).parquet(folder))
+    changes, items = arrived
+    touched = touched_buckets(changes.select(key).unionByName(items.select(key)))
     if not touched:
         return True
     before = {b: v for b, v in store.versions().items() if b in touched}
+    orders_schema = stored_schema(changes.schema)
     orders = (
-        changes.unionByName(store.read("orders", stored_schema(changes.schema), before))
+        changes.unionByName(store.read("orders", orders_schema, before))
         .groupBy("order_id")
         .agg(F.max("sale").alias("sale"), F.sum("payment_value").cast("decimal(20,2)").alias("payment_value"), F.max("review").alias("review"))
     )
+    store.write_table("orders", version, orders.select("*", key))
+    orders = store.read("orders", orders_schema, dict.fromkeys(touched, version))
     by_order = orders.select("order_id", "sale.*", "payment_value", "review.review_score")
     items = items.unionByName(store.read("fact", FACT_SCHEMA, before).select(*ITEM_COLUMNS))
-    fact = items.join(by_order, "order_id", "left").select(*FACT_COLUMNS)
-    store.write(load, touched, {name: rows.withColumn("bucket", store.bucket("order_id")) for name, rows in (("orders", orders), ("fact", fact))})
+    store.write_table("fact", version, items.join(by_order, "order_id", "left").select(*FACT_COLUMNS, key))
+    store.publish(load, touched, version)
     return True
 
 

@@ -67,11 +67,22 @@ class BucketStore:
         rows = self.spark.read.schema(f"{schema}, version string, bucket int").option("basePath", f"{self.path}/{table}")
         return rows.parquet(*(f"{self.path}/{table}/version={r['version']}" for r in last)).drop("version", "bucket")
 
-    def write(self, batch: int, touched: list[int], tables: dict[str, DataFrame]) -> None:
-        """Make ``tables``, whose column ``bucket`` lies in ``touched``, the newest content of those buckets."""
-        version = f"{batch}-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}/version={version}")
+    def new_version(self, batch: int) -> str:
+        return f"{batch}-{uuid.uuid4().hex}"
+
+    def write_table(self, name: str, version: str, rows: DataFrame) -> None:
+        """Write ``rows``, with their column ``bucket``, as a version that readers do not see before it is published."""
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}/version={version}")
+
+    def publish(self, batch: int, touched: list[int], version: str) -> None:
+        """Make ``version`` the newest content of the buckets in ``touched``."""
         written = (self.manifest().agg(F.max("written")).first()[0] or 0) + 1
         entries = self.spark.createDataFrame([(batch, written, b, version) for b in touched], MANIFEST)
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
+
+    def write(self, batch: int, touched: list[int], tables: dict[str, DataFrame]) -> None:
+        """Make ``tables``, whose column ``bucket`` lies in ``touched``, the newest content of those buckets."""
+        version = self.new_version(batch)
+        for name, rows in tables.items():
+            self.write_table(name, version, rows)
+        self.publish(batch, touched, version)

@@ -119,6 +119,19 @@ def test_a_late_load_gives_the_same_fact(spark, tables_dir, scratch):
     assert_same(sales_fact(spark, f"{scratch}/fact"), duck(tables_dir), FACT_ORDER_ITEMS_SQL)
 
 
+def test_sales_fact_reads_a_load_once(spark, scratch, tables_dir):
+    items, *others = (read_table(spark, tables_dir, n) for n in ("order_items", "purchase_orders", "payments", "reviews"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert refresh_sales_fact(spark, f"{scratch}/fact", 1, items.mapInArrow(counted, items.schema), *others, buckets=4)
+    assert read.value == sales_fact(spark, f"{scratch}/fact").count() == items.count()
+
+
 def test_overdue_orders_are_reported_once(spark, scratch):
     """Made-up orders with estimates at midnight of the 5th; the stream is stopped twice."""
     estimate = T(2022, 1, 5)
