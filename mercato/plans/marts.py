@@ -42,8 +42,11 @@ def mart_marketplace_kpis(
     )
     people = buyers.select("customer_id", "customer_unique_id", "customer_state", F.lit(True).alias("m_state"))
     categories = products.select("product_id", "product_category_name", F.lit(True).alias("m_category"))
+    # Each row is repeated for its levels below; with a fixed number of tasks, Spark does not pack them by their size before that.
+    tasks = int(order_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sold = (
         order_items.join(categories, "product_id", "left")
+        .repartition(tasks, "order_id")
         .groupBy("order_id", "seller_id", "m_category", "product_category_name")
         .agg(F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), F.count(F.lit(1)).alias("units"))
         .join(orders.join(people, "customer_id", "left"), "order_id", "left")

@@ -60,3 +60,7 @@ def test_item_rows_are_aggregated_before_joining(spark, tables_dir):
     plan = plan_text(jobs.seller_ratings(spark, tables_dir))
     # Partial aggregation on both sides of the order join, then per seller.
     assert plan.count("HashAggregate") >= 6
+
+
+def test_rows_are_repeated_for_kpi_levels_in_small_tasks(spark, tables_dir):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.mart_marketplace_kpis(spark, tables_dir))
