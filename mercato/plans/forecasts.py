@@ -56,8 +56,7 @@ def late_delivery_risk(
     parts = salted_join(parts, sellers.select("seller_id", F.col("seller_state").alias("from_state")), "seller_id", "order_id", how="left")
 
     past = orders.where(old).select("order_id", "to_state", steps(F.col(PURCHASE), F.col(DELIVERED)).alias("took"))
-    past = stored(past.join(parts, "order_id", "left"), "past-deliveries")
-    past = past.withColumn("all", F.lit(0))
+    past = stored(past.join(parts, "order_id", "left").withColumn("all", F.lit(0)), "past-deliveries")
     new = orders.where(F.col(PURCHASE) >= start).select("order_id", "to_state", steps(F.col(PURCHASE), F.col(ESTIMATED)).alias("promised"), F.col(ESTIMATED).isNotNull().alias("estimated"))
     risks = new = stored(new.join(parts, "order_id", "left").withColumn("all", F.lit(0)), "new-orders")
 
