@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from functools import partial
 
@@ -117,6 +118,16 @@ def test_suffix_arrays_equal_sorting():
             assert shared[b] == n
 
 
+@pytest.mark.parametrize("period", [1, 2])
+def test_periodic_texts_are_sorted_quickly(period):
+    """Suffixes that stay equal for long must not be told apart one symbol at a time."""
+    n = 600_000
+    began = time.process_time()
+    order = suffix_array(np.arange(n) % period, period)
+    assert time.process_time() - began < 6
+    assert order.tolist() == [i for first in range(period) for i in range(n - period + first, -1, -period)]
+
+
 def assert_equals_counting(documents, texts, length, **options):
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
