@@ -70,7 +70,7 @@ def test_long_sketches_tell_near_copies_apart(spark):
     rng = random.Random(8)
     base = [f"b{i}" for i in range(300)]
     numbers: dict = {}
-    sets = [{numbers.setdefault(s, rng.randrange(2**62)) for s in shingle_set(" ".join(vary(base, rng, edits)), 3)} for edits in [6] * 100 + [3] * 10]
+    sets = [{numbers.setdefault(s, rng.randrange(2**62)) for s in sorted(shingle_set(" ".join(vary(base, rng, edits)), 3))} for edits in [6] * 100 + [3] * 10]
     texts = long_sketches(spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "doc_id long, shingles array<long>"))
     least = least_estimate(0.85, minima_kept=LONG_SKETCH)
     pairs = texts.alias("a").join(texts.alias("b"), F.col("a.doc_id") < F.col("b.doc_id")).where(estimate_long(F.col("a.long"), F.col("b.long")) >= least)
