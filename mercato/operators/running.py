customer_moves: follow each person's orders in one pass

Symptom: customer_moves read 12 rows for each order. It put all orders in sequence twice, once to find the previous address and once to number the periods, stored them four times on the way, and joined the periods to themselves to find their ends.
Evidence: Over 360,000 orders and 360,000 buyers it read 4,320,000 rows, shuffled 388 MB, used 0.26 GB of disk and 654 CPU seconds a GB.
Fix: with_running now also numbers runs of equal values, so one pass gives both, and it stores the rows once. What goes on across partitions comes from their last rows, without grouping the whole table again. A period's end comes from the order that starts the next one, in the same aggregate.
Effect: at 1 GB of input CPU 689 -> 371 s, shuffle 3.89 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.69 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 2001 -> 968 s, shuffle 24.76 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 4.15 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 738 -> 329 s, shuffle 3.99 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -1,11 +1,10 @@
-"""Running sums and previous values in groups of any size.
+"""Running sums, previous values and runs of equal rows in groups of any size.
 
 A window over a whole group would put the group into one task. Here rows are
 range-partitioned by group and order, so that a large group lies in several
 neighbouring partitions; a window sees one partition's part of a group. What
-comes from the parts before it is added at the end: only the first and the last
-group of a partition can go on in another, so that table has at most two rows
-for each partition.
+comes from the parts before it is added at the end: only the last group of a
+partition can go on in the next, so that table has one row for each partition.
 """
 
 from __future__ import annotations
@@ -18,40 +17,44 @@ from pyspark.sql import functions as F
 from mercato.session import stored
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], previous: Sequence[str] = (), sums: Mapping[str, Column] | None = None) -> DataFrame:
+def with_running(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], previous: Sequence[str] = (), sums: Mapping[str, Column] | None = None, runs: str | None = None
+) -> DataFrame:
     """``rows`` with ``previous_<column>`` of the row before in its group, and running sums up to and with each row.
 
     Groups are the distinct values of ``by``, NULL included; rows follow
     ``order_by``, NULL first. Rows equal in all of ``order_by`` follow each
     other in some order. ``sums`` names long expressions that aren't NULL. The first row of a
-    group has NULL as its previous values. An empty table gives an empty result.
+    group has NULL as its previous values. ``runs`` names a column that numbers each group's runs
+    of rows with equal ``previous`` columns from 1. An empty table gives an empty result.
     """
     sums = dict(sums or {})
-    before = F.struct(F.lit(True).alias("any"), *(F.col(c) for c in previous))
-    totals = F.struct(F.lit(0).alias("none"), *(v.cast("long").alias(name) for name, v in sums.items()))
-    keyed = rows.select(F.struct(F.lit(0), *by).alias("g"), F.struct(F.lit(0), *order_by).alias("o"), before.alias("before"), totals.alias("add"), F.struct("*").alias("row"))
-    ranged = stored(keyed.repartitionByRange("g", "o").sortWithinPartitions("g", "o").withColumn("part", F.spark_partition_id()), "in-order")
-
-    # The parts of groups at the edges of partitions, in order: what each hands on to the next.
-    added = F.struct(F.lit(0).alias("none"), *(F.sum(f"add.{name}").alias(name) for name in sums))
-    ends = ranged.groupBy("part", "g").agg(F.max_by("before", "o").alias("before"), added.alias("add"))
-    edges = ends.groupBy("part").agg(F.min("g").alias("low"), F.max("g").alias("high")).withColumnRenamed("part", "p")
-    ends = ends.join(edges, (F.col("part") == F.col("p")) & ((F.col("g") == F.col("low")) | (F.col("g") == F.col("high"))))
-    earlier = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    handed = F.struct(F.lit(0).alias("none"), *(F.sum(f"add.{name}").over(earlier).alias(name) for name in sums))
-    carried = ends.select(F.col("part").alias("p"), F.col("g").alias("of"), F.last("before").over(earlier).alias("carried"), handed.alias("handed")).where("carried IS NOT NULL")
-
-    part = Window.partitionBy("part", "g").orderBy("o")
+    group, values = F.struct(F.lit(0), *by), F.struct(F.lit(True).alias("any"), *previous)
+    part = Window.partitionBy("_part", *by).orderBy(*order_by)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ranged.select("part", "g", "row", F.lag("before").over(part).alias("before"), *(F.sum(f"add.{name}").over(so_far).alias(f"_{name}") for name in sums))
-    # At most two rows for each partition.
-    found = running.join(F.broadcast(carried), (F.col("part") == F.col("p")) & (F.col("g") == F.col("of")), "left")
-    last = F.coalesce("before", "carried")
-    return stored(
-        found.select(
-            "row.*",
-            *(last[c].alias(f"previous_{c}") for c in previous),
-            *((F.col(f"_{name}") + F.coalesce(f"handed.{name}", F.lit(0))).alias(name) for name in sums),
-        ),
-        "running",
+    ranged = rows.repartitionByRange(*by, *order_by).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.withColumns({"_place": F.row_number().over(part), "_before": F.lag(values).over(part)})
+    if runs:
+        sums[runs] = F.coalesce(F.col("_before") != values, F.lit(False))
+    totals = F.struct(F.lit(0).alias("none"), *(F.sum(v.cast("long")).over(so_far).alias(name) for name, v in sums.items()))
+    running = stored(ranged.withColumn("_sums", totals), "running")
+
+    # What each partition's last row hands on to the next partition; one row for each partition.
+    row, place = F.struct(group.alias("of"), values.alias("values"), F.col("_sums").alias("sums")), F.struct(group, "_place")
+    ends = running.groupBy("_part").agg(F.min_by(row, place).alias("first"), F.max_by(row, place).alias("last"))
+    ends = ends.select("_part", "last", *(F.lead(c).over(Window.orderBy("_part")).alias(f"next_{c}") for c in ("_part", "first")))
+    handed = {name: F.col("last.sums")[name] for name in sums}
+    if runs:
+        # A run may also end between two partitions.
+        handed[runs] += F.when((F.col("next_first.of") == F.col("last.of")) & (F.col("next_first.values") != F.col("last.values")), 1).otherwise(0)
+    earlier = Window.partitionBy("last.of").orderBy("_part")
+    handed = F.struct(F.lit(0).alias("none"), *(F.sum(v).over(earlier).alias(name) for name, v in handed.items()))
+    carried = stored(ends.select(F.col("next__part").alias("_next"), F.col("last.of").alias("_of"), F.col("last.values").alias("_carried"), handed.alias("_handed")), "carried")
+
+    found = running.join(F.broadcast(carried), (F.col("_part") == F.col("_next")) & (group == F.col("_of")), "left")
+    last = F.coalesce("_before", "_carried")
+    return found.select(
+        *rows.columns,
+        *(last[c].alias(f"previous_{c}") for c in previous),
+        *((F.col("_sums")[name] + F.coalesce(F.col("_handed")[name], F.lit(0)) + int(name == runs)).alias(name) for name in sums),
     )

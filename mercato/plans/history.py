@@ -46,16 +46,20 @@ def customer_moves(buyers: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     place = ["customer_zip_code_prefix", "customer_city", "customer_state"]
     people = buyers.select("customer_id", "customer_unique_id", *place).dropna(subset=["customer_unique_id", "customer_zip_code_prefix"])
     orders = purchase_orders.select("customer_id", "order_id", F.col(PURCHASE).alias("at")).where("at IS NOT NULL").join(people, "customer_id").drop("customer_id")
-    orders = with_running(orders, ["customer_unique_id"], ["at", "order_id"], ["customer_zip_code_prefix"])
-    moved = F.coalesce(F.col("customer_zip_code_prefix") != F.col("previous_customer_zip_code_prefix"), F.lit(True))
-    orders = with_running(orders, ["customer_unique_id"], ["at", "order_id"], sums={"period": moved.cast("long")})
-    last = F.max_by(F.struct("customer_city", "customer_state"), F.struct("at", "order_id"))
-    periods = orders.groupBy("customer_unique_id", F.col("period").cast("int").alias("period"), "customer_zip_code_prefix").agg(
-        last.alias("last"), F.min("at").alias("valid_from"), F.count(F.lit(1)).alias("orders")
-    )
-    following = periods.select("customer_unique_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
-    return periods.join(following, ["customer_unique_id", "period"], "left").select(
-        "customer_unique_id", "period", "customer_zip_code_prefix", "last.customer_city", "last.customer_state", "valid_from", "valid_to", "orders"
+    orders = with_running(orders, ["customer_unique_id"], ["at", "order_id"], ["customer_zip_code_prefix"], runs="period")
+    # The first order to a new address also ends the period before, so it counts there once more, as its end.
+    moved = F.col("customer_zip_code_prefix") != F.col("previous_customer_zip_code_prefix")
+    orders = orders.withColumn("ends", F.explode(F.when(moved, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    own = F.col("ends") == 0
+    return (
+        orders.groupBy("customer_unique_id", (F.col("period") - F.col("ends")).cast("int").alias("period"))
+        .agg(
+            F.max_by(F.struct(*place), F.when(own, F.struct("at", "order_id"))).alias("last"),
+            F.min(F.when(own, F.col("at"))).alias("valid_from"),
+            F.max(F.when(~own, F.col("at"))).alias("valid_to"),
+            F.count_if(own).alias("orders"),
+        )
+        .select("customer_unique_id", "period", "last.*", "valid_from", "valid_to", "orders")
     )
 
 

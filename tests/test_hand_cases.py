@@ -346,3 +346,20 @@ def test_items_of_unknown_distance_form_their_own_band(spark):
     places = spark.createDataFrame(samples, "geolocation_zip_code_prefix int, geolocation_lat decimal(10,6), geolocation_lng decimal(10,6)")
     got = {r["distance_km"]: tuple(r)[1:] for r in delivery_by_distance(items, orders, buyers, sellers, places).collect()}
     assert got == {250: (1, D("3.00"), 86400, D("100.00")), None: (2, D("4.01"), None, None)}
+
+
+def test_periods_of_an_address_follow_each_other(spark):
+    """Made-up orders: there and back again, one row twice, and some without person, prefix, buyer or time."""
+    from mercato.plans.history import customer_moves
+
+    buyers = [("c1", "x", 1, "Aa", "SP"), ("c2", "x", 2, "B", None), ("c3", "x", 1, "AA", "SP"), ("c4", "y", 1, None, "SP"), ("c5", None, 1, "A", "SP"), ("c6", "x", None, "A", "SP")]
+    days = [("c1", 1), ("c1", 2), ("c2", 3), ("c2", 3), ("c3", 5), ("c4", 1), ("c5", 1), ("c6", 4), ("c9", 1), (None, 1)]
+    orders = [order(f"o{c}{d}", c, purchase=T(2022, 1, d)) for c, d in days] + [order("o0", "c1", purchase=None)]
+    b, o = frame(spark, "buyers", buyers), frame(spark, "purchase_orders", orders)
+    assert sorted(map(tuple, customer_moves(b, o).collect())) == [
+        ("x", 1, 1, "Aa", "SP", T(2022, 1, 1), T(2022, 1, 3), 2),
+        ("x", 2, 2, "B", None, T(2022, 1, 3), T(2022, 1, 5), 2),
+        ("x", 3, 1, "AA", "SP", T(2022, 1, 5), None, 1),
+        ("y", 1, 1, None, "SP", T(2022, 1, 1), None, 1),
+    ]
+    assert customer_moves(b, o.limit(0)).collect() == []

@@ -64,3 +64,9 @@ def test_item_rows_are_aggregated_before_joining(spark, tables_dir):
 
 def test_rows_are_repeated_for_kpi_levels_in_small_tasks(spark, tables_dir):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.mart_marketplace_kpis(spark, tables_dir))
+
+
+def test_address_periods_come_from_one_pass_over_the_orders(spark, tables_dir):
+    plan = plan_text(jobs.customer_moves(spark, tables_dir))
+    # The orders in sequence, and what their partitions hand on.
+    assert plan.count("ReadSchema: ") == 2 and "SortMergeJoin" not in plan
