@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -107,14 +107,20 @@ def _breach(column: str, rule: str, param: object):
     raise ValueError(rule)
 
 
-def column_contract(df: DataFrame, spec: TableSpec, table_name: str | None = None) -> DataFrame:
+def breach_counts(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """Aggregates that count the breaches of every column rule of ``spec``, for :func:`column_contract`."""
+    return [F.count_if(_breach(c, r, p)).alias(f"{c}\u0001{r}") for c, r, p in column_rules(spec) if c in df.columns]
+
+
+def column_contract(df: DataFrame, spec: TableSpec, table_name: str | None = None, counted: Mapping[str, int] | None = None) -> DataFrame:
     """``table_name``, ``column_name``, ``rule``, ``breaches`` for every column
     rule of ``spec`` (0 when none), from one aggregate over one scan. NULLs
-    break only ``not_null``."""
-    rules = [(c, r, p) for c, r, p in column_rules(spec) if c in df.columns]
-    if not rules:
+    break only ``not_null``. ``counted`` may give the values of
+    :func:`breach_counts` if they were observed before; then nothing is scanned."""
+    counts = breach_counts(df, spec)
+    if not counts:
         return df.sparkSession.createDataFrame([], "table_name string, column_name string, rule string, breaches bigint")
-    wide = df.agg(*[F.count_if(_breach(c, r, p)).alias(f"{c}\u0001{r}") for c, r, p in rules])
+    wide = df.agg(*counts) if counted is None else df.sparkSession.range(1).select(*(F.lit(n).alias(c) for c, n in counted.items() if "\u0001" in c))
     long = wide.unpivot([], wide.columns, "check", "breaches")
     parts = F.split(F.col("check"), "\u0001")
     return long.select(
@@ -166,11 +172,13 @@ def check_batch(
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
     ignore_warnings: bool = True,
+    counted: Mapping[str, int] | None = None,
 ) -> BatchCheck:
     """Check a batch against its key (within itself and against ``stored``),
     its references (``parents`` by table name) and its column rules.
 
     One aggregate per check; only the counts come back to the driver.
+    ``counted``: see :func:`column_contract`.
     """
     key = list(spec.key)
     null_keys = repeated = existing = 0
@@ -191,7 +199,7 @@ def check_batch(
             continue
         n_orphans += int(orphan_count(batch, ref.column, parents[ref.parent], ref.parent_column).first()[0])
     # NULL keys are already counted above; count the remaining column rules.
-    contract = column_contract(batch, spec).where(~((F.col("rule") == "not_null") & F.col("column_name").isin(*key)))
+    contract = column_contract(batch, spec, counted=counted).where(~((F.col("rule") == "not_null") & F.col("column_name").isin(*key)))
     totals = contract.agg(
         F.coalesce(F.sum(F.when(F.col("rule") == "not_null", F.col("breaches"))), F.lit(0)).alias("null_required"),
         F.coalesce(F.sum(F.when(F.col("rule") != "not_null", F.col("breaches"))), F.lit(0)).alias("other"),

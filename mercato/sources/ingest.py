@@ -23,11 +23,11 @@ import os
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.constraints import check_batch
+from mercato.operators.constraints import breach_counts, check_batch
 from mercato.operators.keys import assign_review_key
 from mercato.sources.schemas import DEALS, LEADS, MARKETPLACE_SPECS
 from mercato.sources.staging import normalize_deals, normalize_leads
@@ -142,7 +142,8 @@ def ingest_marketplace(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
     ``<out_dir>/<table>``; return ``table_name``, ``rows_stored``, ``violations``.
 
     Each table is parsed and written once, checked, and then either moved to
-    its place or removed. ``violations`` counts repeated or missing key
+    its place or removed. Its rows and breaches of column rules are counted as
+    it is written. ``violations`` counts repeated or missing key
     values, missing required values, unknown references, and values that
     are too long; the last alone don't reject a table.
     """
@@ -154,12 +155,13 @@ def ingest_marketplace(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
         batch = read_csv_export(spark, os.path.join(csv_dir, spec.name), delivered, spec.name in MULTILINE_TABLES)
         if spec.name == "reviews":
             batch = assign_review_key(batch)
-        batch = stage(batch, f"{staging}/{spec.name}")
-        result = check_batch(batch, spec, parents=stored)
+        written = Observation()
+        batch = stage(batch.observe(written, F.count(F.lit(1)).alias("rows"), *breach_counts(batch, spec)), f"{staging}/{spec.name}")
+        result = check_batch(batch, spec, parents=stored, counted=written.get)
         rows = 0
         if result.accepted:
             stored[spec.name] = publish(spark, f"{staging}/{spec.name}", os.path.join(out_dir, spec.name))
-            rows = stored[spec.name].count()
+            rows = written.get["rows"]
         else:
             # Nothing of a rejected table is stored, so its children find no parents.
             stored[spec.name] = spark.createDataFrame([], batch.schema)

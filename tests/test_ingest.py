@@ -142,3 +142,36 @@ def test_length_breaches_are_counted_but_null_required_columns_reject(spark):
     )
     result = check_batch(no_id, REVIEWS)
     assert not result.accepted and result.null_required == 1
+
+
+def test_exports_are_counted_as_they_are_stored(spark, scratch):
+    """Made-up exports: a state that is too long, a repeated review, a review without order id, and tables without rows."""
+    from mercato.sources.ingest import ingest_marketplace
+    from mercato.sources.schemas import MARKETPLACE_SPECS
+
+    rows = {
+        "sellers": "s1,1,town,LONGSTATE\ns2,,,\n",
+        "buyers": "c1,u1,1,town,SP\n",
+        "purchase_orders": "o1,c1,delivered,2022-01-01 00:00:00,,,,\n",
+        "payments": "o1,1,card,1,2.00\n,,,,\n",
+    }
+    review = "r1,o1,5,,,2022-01-01 00:00:00,\n"
+    for run, reviews, want in (("kept", 2 * review, (2, 0)), ("rejected", review + "r2,,5,,,2022-01-01 00:00:00,\n", (0, 1)), ("empty", "", (0, 0))):
+        for spec in MARKETPLACE_SPECS:
+            header = ",".join(c for c in spec.column_names if c != "review_key")
+            write_text(f"{scratch}/{run}/{spec.name}", f"{header}\n{reviews if spec.name == 'reviews' else rows.get(spec.name, '')}")
+        report = {r[0]: r[1:] for r in ingest_marketplace(spark, f"{scratch}/{run}", f"{scratch}/{run}-stored").collect()}
+        known = {"sellers": (2, 1), "buyers": (1, 0), "purchase_orders": (1, 0), "payments": (2, 0), "reviews": want}
+        assert report == {s.name: known.get(s.name, (0, 0)) for s in MARKETPLACE_SPECS}
+
+
+def test_observed_breaches_are_not_counted_again(spark, tables_dir):
+    from pyspark.sql import Observation
+
+    from mercato.operators.constraints import breach_counts, column_contract
+
+    reviews, spec, seen = read_table(spark, tables_dir, "reviews").withColumn("order_id", F.lit(None).cast("string")), SPECS["reviews"], Observation()
+    reviews.observe(seen, *breach_counts(reviews, spec)).write.format("noop").mode("overwrite").save()
+    found = column_contract(reviews, spec, counted=seen.get)
+    assert sorted(found.collect()) == sorted(column_contract(reviews, spec).collect())
+    assert not found.inputFiles()
