@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.plans.star import FACT_COLUMNS, order_dates, order_payment_totals
@@ -53,15 +53,16 @@ def refresh_sales_fact(
     store = BucketStore(spark, path, buckets)
     if store.holds(load):
         return False
-    # The load is read once; the steps below start from its stored rows.
+    # The load is read once; the steps below start from its stored rows and the buckets seen on the way.
     version, key = store.new_version(load), store.bucket("order_id").alias("bucket")
-    arrived = []
+    arrived, seen = [], []
     for name, rows in (("orders", order_changes(load, purchase_orders, payments, reviews)), ("items", order_items.select(*ITEM_COLUMNS))):
         folder = f"{path}/arrived-{name}/{version}"
-        rows.write.parquet(folder)
+        seen.append(Observation())
+        rows.observe(seen[-1], F.collect_set(key).alias("buckets")).write.parquet(folder)
         arrived.append(spark.read.schema(rows.schema).parquet(folder))
     changes, items = arrived
-    touched = touched_buckets(changes.select(key).unionByName(items.select(key)))
+    touched = touched_buckets(seen)
     if not touched:
         return True
     before = {b: v for b, v in store.versions().items() if b in touched}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +36,11 @@ def start(stream: DataFrame, merge, checkpoint_path: str, available_now: bool =
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def touched_buckets(rows: DataFrame) -> list[int]:
-    return sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+def touched_buckets(rows: DataFrame | Sequence[Observation]) -> list[int]:
+    """The values of ``bucket`` in ``rows``, or in what was observed as ``buckets`` while rows were written."""
+    if isinstance(rows, DataFrame):
+        return sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+    return sorted({bucket for written in rows for bucket in written.get["buckets"]})
 
 
 def stored_schema(schema: T.StructType) -> str:

@@ -8,16 +8,17 @@ import os
 import time
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mercato.plans.star import FACT_ORDER_ITEMS_SQL
-from mercato.sources.schemas import ORDER_ITEMS, PURCHASE_ORDERS
+from mercato.sources.schemas import ORDER_ITEMS, PURCHASE_ORDERS, REVIEWS, SPECS
 from mercato.sources.tables import read_table
 from mercato.streaming.daily_kpis import daily_kpis, start_daily_kpis
 from mercato.streaming.overdue import EVENTS, overdue_alerts, start_overdue_alerts
 from mercato.streaming.sales_fact import refresh_sales_fact, sales_fact
 from mercato.streaming.store import BucketStore
-from mercato.streaming.upsert import current_table, read_export_stream, start_upsert
+from mercato.streaming.upsert import current_table, read_export_stream, start_upsert, touched_buckets
 from tests.oracle import assert_same, duck
 
 T = dt.datetime
@@ -132,6 +133,26 @@ def test_sales_fact_reads_a_load_once(spark, scratch, tables_dir):
     assert read.value == sales_fact(spark, f"{scratch}/fact").count() == items.count()
 
 
+def test_buckets_are_seen_while_a_load_is_stored(spark, scratch):
+    """Made-up order ids, one of them missing."""
+    rows = spark.createDataFrame([(o,) for o in ("a", "b", "b", None)], "order_id string")
+    bucket, seen = BucketStore(spark, scratch, 1000).bucket("order_id").alias("bucket"), [Observation(), Observation()]
+    for part, written in zip((rows, rows.limit(0)), seen, strict=True):
+        part.observe(written, F.collect_set(bucket).alias("buckets")).write.parquet(f"{scratch}/{seen.index(written)}")
+    assert touched_buckets(seen) == touched_buckets(rows.select(bucket))
+    assert len(touched_buckets(seen)) == 3
+
+
+def test_a_load_without_rows_changes_nothing(spark, scratch):
+    """Made-up rows: an item without an order, a payment without an order id and repeated payments."""
+    schemas = [ORDER_ITEMS.schema(), PURCHASE_ORDERS.schema(), SPECS["payments"].schema(), REVIEWS.schema(exclude=("review_key",))]
+    rows = [[(o, 1, "p", "s", None, Decimal("5.00"), None) for o in ("o1", "o2")], [order("o1", 1)], [(o, 1, "card", 1, Decimal("2.00")) for o in ("o1", "o1", None)], []]
+    for load, tables in enumerate(([[]] * 4, rows, [[]] * 4)):
+        assert refresh_sales_fact(spark, f"{scratch}/fact", load, *map(spark.createDataFrame, tables, schemas))
+        found = {r.order_id: (r.payment_value, r.purchase_date) for r in sales_fact(spark, f"{scratch}/fact").collect()}
+        assert found == ({"o1": (Decimal("4.00"), dt.date(2022, 1, 1)), "o2": (None, None)} if load else {})
+
+
 def test_overdue_orders_are_reported_once(spark, scratch):
     """Made-up orders with estimates at midnight of the 5th; the stream is stopped twice."""
     estimate = T(2022, 1, 5)
